@@ -1,13 +1,16 @@
 """What the text of a CSV line means.
 
 Spark's CSV reader binds types by position, knows a single null token, repairs stray quotes and
-accepts spellings such as ``" 3"`` or ``"1d"``. The loaders need none of that leniency, and must be
-able to name the line and column at fault, so they read lines and apply these expressions. Each
-takes a column name and is written as one SQL fragment, because a plan holds dozens of them.
+accepts spellings such as ``" 3"`` or ``"1d"``. The loaders want none of that leniency, and must be
+able to name the line and column at fault. So they read lines: one regular expression per header
+recognises the good records, and only those are split and cast.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,88 +42,107 @@ MISSING_TOKENS = (
 # The types an undeclared column can take, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
 
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 through ``limit``, with any leading zeros."""
+    digits = str(limit)
+    smaller = [
+        rf"{digits[:n]}[0-{int(digit) - 1}]\d{{{len(digits) - n - 1}}}"
+        for n, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return rf"(?:\d{{1,{len(digits) - 1}}}+|0*(?:{'|'.join([*smaller, digits])}))"
+
+
+_INTEGER = rf"(?:[+-]?{_digits_up_to(2**63 - 1)}|-0*{2**63})"
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+
 _SPELLING = {
-    "bigint": r"[+-]?\d++(?:\.0)?",
+    "bigint": rf"{_INTEGER}(?:\.0)?",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "timestamp_ntz": rf"{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
+_MISSING = "|".join(map(re.escape, MISSING_TOKENS))
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_ANY_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _FIELD_WITHOUT_ESCAPES = r'(?:"[^",]*+"|[^",]*+)'
 
 
-def split_fields(name: str) -> Column:
-    """A line's unquoted fields, or null if it uses a quote other than to wrap a field.
+def is_good_record(line: str, types: Sequence[str]) -> Column:
+    """Whether a line's fields are, in order, missing or of these types. It may end early."""
+    return _with_final_comma(line).rlike(rf"\A{_leading_good_fields(types)}\z")
+
+
+def has_good_shape(line: str, max_fields: int) -> Column:
+    """Whether a line uses quotes only to wrap fields, and has at most this many."""
+    return _with_final_comma(line).rlike(rf"\A(?:{_ANY_FIELD},){{0,{max_fields}}}+\z")
+
+
+def first_malformed(line: str, types: Sequence[str]) -> Column:
+    """The position, from 0, of the first field that keeps a line from being a good record."""
+    good_part = F.regexp_extract(line, rf"\A{_leading_good_fields(types)}", 0)
+    return F.regexp_count(good_part, F.lit(f"{_ANY_FIELD},"))
+
+
+def split_fields(line: str) -> Column:
+    """The unquoted fields of a line that has a good shape.
 
     Most lines need only a split on commas. In the rest, separating commas are first turned into
     line feeds, the one character that no line contains.
     """
-    line = identifier(name)
-    separated = f"regexp_replace(',' || {line}, {string_literal(',' + _FIELD)}, '\\n$1$2')"
+    text = identifier(line)
+    no_escapes = string_literal(rf"\A{_FIELD_WITHOUT_ESCAPES}(?:,{_FIELD_WITHOUT_ESCAPES})*+\z")
+    separated = f"regexp_replace(',' || {text}, {string_literal(',' + _ANY_FIELD)}, '\\n$1$2')"
     return F.expr(f"""
         CASE
-            WHEN NOT contains({line}, '"') THEN split({line}, ',')
-            WHEN {_is_list_of(line, _FIELD_WITHOUT_ESCAPES)} THEN split(replace({line}, '"'), ',')
-            WHEN {_is_list_of(line, _FIELD)}
-                THEN split(replace(substring({separated}, 2), '""', '"'), '\\n')
+            WHEN NOT contains({text}, '"') THEN split({text}, ',')
+            WHEN {text} RLIKE {no_escapes} THEN split(replace({text}, '"'), ',')
+            ELSE split(replace(substring({separated}, 2), '""', '"'), '\\n')
         END""")
 
 
-def is_missing(name: str) -> Column:
-    """Whether a field is a missing-value token, or absent (null) because its line is short."""
-    return F.expr(_is_missing(identifier(name)))
+def is_missing(field: str) -> Column:
+    """Whether a field, given as SQL, is a missing-value token or absent from its line."""
+    return F.expr(f"coalesce({_is_token(field)}, true)")
 
 
-def is_malformed(name: str, data_type: str) -> Column:
-    """Whether a field is neither missing nor a strict spelling of a number or time of that type."""
-    field = identifier(name)
-    return F.expr(f"NOT ({_is_missing(field)} OR {_spells(field, data_type)})")
-
-
-def parse_field(name: str, data_type: str) -> Column:
-    """The value of a field that is not malformed; null if it is missing."""
-    field = identifier(name)
-    return F.expr(f"IF({_is_missing(field)}, NULL, {_value(field, data_type)})")
+def parse_field(field: str, data_type: str) -> Column:
+    """The value of a good record's field, given as SQL; null if it is missing."""
+    text = f"substring_index({field}, '.', 1)" if data_type == "bigint" else field
+    return F.expr(f"IF({_is_token(field)}, NULL, try_cast({text} AS {data_type}))")
 
 
-def narrowest_type(name: str) -> Column:
+def narrowest_type(field: str) -> Column:
     """The position in ``INFERRED_TYPES`` of the narrowest column type that can hold a field.
 
     An undeclared column is only an integer column if no value is missing or written as ``1.0``.
     """
-    field = identifier(name)
-    return F.expr(f"""
-        CASE
-            WHEN {_is_missing(field)} THEN 1
-            WHEN {_spells(field, "bigint")} AND NOT contains({field}, '.') THEN 0
-            WHEN {_spells(field, "double")} THEN 1
-            ELSE 2
-        END""")
+    text = F.expr(field)
+    is_double = is_missing(field) | text.rlike(rf"\A{_SPELLING['double']}\z")
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), 0).when(is_double, 1).otherwise(2)
 
 
-def _matches(text: str, pattern: str) -> str:
-    whole = rf"\A{pattern}\z"
-    return f"{text} RLIKE {string_literal(whole)}"
+def _with_final_comma(line: str) -> Column:
+    return F.concat(line, F.lit(","))
 
 
-def _is_list_of(line: str, field_pattern: str) -> str:
-    return _matches(line, f"{field_pattern}(?:,{field_pattern})*+")
+def _leading_good_fields(types: Sequence[str]) -> str:
+    """A pattern for as many of a line's first fields, each with its comma, as fit their types."""
+    pattern = ""
+    for data_type in reversed(types):
+        if data_type == "string":
+            field = _ANY_FIELD
+        else:
+            value = f"{_SPELLING[data_type]}|{_MISSING}"
+            field = f'(?:"(?:{value})"|{value})'
+        pattern = f"(?:(?>{field},){pattern})?+"
+    return pattern
 
 
-def _is_missing(field: str) -> str:
-    tokens = ", ".join(map(string_literal, MISSING_TOKENS))
-    return f"({field} IS NULL OR {field} IN ({tokens}))"
-
-
-def _spells(field: str, data_type: str) -> str:
-    spelled = _matches(field, _SPELLING[data_type])
-    if data_type == "double":
-        return spelled
-    # The cast rejects what the pattern lets through: more than 64 bits, or a 30th of February.
-    return f"({spelled} AND {_value(field, data_type)} IS NOT NULL)"
-
-
-def _value(field: str, data_type: str) -> str:
-    text = f"substring_index({field}, '.', 1)" if data_type == "bigint" else field
-    return f"try_cast({text} AS {data_type})"
+def _is_token(field: str) -> str:
+    return f"{field} IN ({', '.join(map(string_literal, MISSING_TOKENS))})"

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def identifier(name: str) -> str:
     """A column name that may hold dots, blanks or backticks."""
@@ -11,3 +16,9 @@ def identifier(name: str) -> str:
 def string_literal(text: str) -> str:
     """A text constant that may hold quotes or backslashes."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def array_literal(values: Iterable[str | int], element_type: str) -> Column:
+    """A constant array, which has its type even when it is empty."""
+    elements = (string_literal(value) if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")

@@ -8,12 +8,13 @@ from urllib.parse import quote
 
 from pyspark.sql import functions as F
 
-from flagfall.loading.ingest import Outcome, absent, loaded, refused
-from flagfall.operators.csv_records import typed_records
+from flagfall.loading.ingest import Outcome, absent, judged
+from flagfall.operators.csv_records import header_columns, with_file_months
 from flagfall.schemas import YELLOW
 from flagfall.sinks.parquet import ParquetTable
 from flagfall.sources.csv_lines import read_csv_lines
-from flagfall.sources.files import inspect_files, read_parquet, united_types
+from flagfall.sources.csv_verdicts import Verdict, column_types, judge_files, united_types
+from flagfall.sources.files import read_parquet
 from flagfall.sources.naming import monthly_path
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -40,21 +41,12 @@ def backfill_csv_months(
 
     with Scratch(base.spark) as scratch:
         archive = read_csv_lines([base / paths[month] for month in months], YELLOW, scratch)
-        inspections = inspect_files(archive)
-        accepted = {n: found for n, found in inspections.items() if not found.refusal}
-        if accepted:
-            leading = [
-                F.get(F.lit(months), F.col("file_id").cast("int")).alias("file_month"),
-                F.col("line_id").alias("index"),
-            ]
-            types = united_types(accepted.values())
-            rows = typed_records(archive.only(list(accepted)), types, leading)
-            empty = [{"file_month": months[n]} for n in accepted if accepted[n].records == 0]
-            table.replace_partitions(rows, emptied=empty)
-
-    for n, month in enumerate(months):
-        refusal = inspections[n].refusal
-        outcomes[month] = refused(paths[month], refusal) if refusal else loaded(paths[month])
+        verdicts = dict(zip(months, judge_files(archive), strict=True))
+        accepted = {month: verdict for month, verdict in verdicts.items() if not verdict.refusal}
+        _write_months(archive, accepted, table)
+
+    for month, verdict in verdicts.items():
+        outcomes[month] = judged(paths[month], verdict.refusal)
     return dict(sorted(outcomes.items()))
 
 
@@ -75,6 +67,18 @@ def resume_parquet_months(files: Mapping[str, Location], table: ParquetTable) ->
     return newly_loaded
 
 
+def _write_months(archive: CsvArchive, months: Mapping[str, Verdict], table: ParquetTable) -> None:
+    filled = {verdict.file: month for month, verdict in months.items() if verdict.records}
+    if filled:
+        archive = archive.only(filled)
+        records = with_file_months(archive.records(), filled)
+        leading = ["file_month", F.col("line_id").alias("index")]
+        types = united_types(column_types(archive))
+        table.replace_partitions(header_columns(records, archive, leading, types))
+    for month in months.keys() - filled.values():
+        table.empty_partition(month)
+
+
 def _monthly_paths(first_month: date, last_month: date) -> dict[str, str]:
     first, last = (day.year * 12 + day.month - 1 for day in (first_month, last_month))
     months = ((number // 12, number % 12 + 1) for number in range(first, last + 1))

@@ -27,22 +27,19 @@ class Outcome:
     reason: str | None = None
 
 
-def loaded(path: str) -> Outcome:
-    """Report a file as loaded."""
-    logger.info("loaded %s", path)
-    return Outcome(path, "loaded")
-
-
 def absent(path: str) -> Outcome:
     """Report a file as absent."""
     logger.warning("%s has not been delivered", path)
     return Outcome(path, "absent")
 
 
-def refused(path: str, reason: str) -> Outcome:
-    """Report a file as refused."""
-    logger.warning("refused %s: %s", path, reason)
-    return Outcome(path, "refused", reason)
+def judged(path: str, refusal: str | None) -> Outcome:
+    """Report a file as refused if there is a reason to, and else as loaded."""
+    if refusal:
+        logger.warning("refused %s: %s", path, refusal)
+        return Outcome(path, "refused", refusal)
+    logger.info("loaded %s", path)
+    return Outcome(path, "loaded")
 
 
 def ingest(
@@ -65,6 +62,6 @@ def ingest(
         except FileNotFoundError:
             return absent(path)
         except RefusedFileError as error:
-            return refused(path, str(error))
+            return judged(path, refusal=str(error))
         write(rows)
-    return loaded(path)
+    return judged(path, refusal=None)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -69,28 +69,32 @@ def run_requests(
     nothing. ``row_count`` is the target's size after a load, and ``is_current`` marks the load that
     each target now holds. Loads of different targets cannot affect each other, so they overlap.
     """
+    requests = dict(sorted(requests.items()))
     queues = defaultdict(list)
-    for request_id in sorted(requests):
-        queues[requests[request_id].target_table.lower()].append(request_id)
+    for request_id, request in requests.items():
+        queues[request.target_table.lower()].append(request_id)
 
-    def run(request_id: int) -> dict[str, object]:
-        request = requests[request_id]
+    def run(request: LoadRequest) -> tuple[str, int | None]:
         outcome = load(request, base, store) if request.path in delivered else absent(request.path)
-        is_loaded = outcome.status == "loaded"
-        return {
-            "request_id": request_id,
-            "path": request.path,
-            "file_format": naming.format_of(request.path),
-            "profile": request.profile.name,
-            "target_table": request.target_table,
-            "status": outcome.status,
-            "row_count": store.table(request.target_table).read().count() if is_loaded else None,
-        }
-
-    logs = map_concurrently(base.spark, lambda queue: list(map(run, queue)), queues.values())
-    entries = [entry for log in logs for entry in log]
-    current = {entry["target_table"]: entry for entry in entries if entry["status"] == "loaded"}
-    for entry in entries:
-        entry["is_current"] = current.get(entry["target_table"]) is entry
-    entries.sort(key=lambda entry: entry["request_id"])
-    return local_frame(base.spark, entries, _LOG_SCHEMA)
+        if outcome.status != "loaded":
+            return outcome.status, None
+        return outcome.status, store.table(request.target_table).read().count()
+
+    def run_in_order(request_ids: list[int]) -> dict[int, tuple[str, int | None]]:
+        return {request_id: run(requests[request_id]) for request_id in request_ids}
+
+    results = ChainMap(*map_concurrently(base.spark, run_in_order, queues.values()))
+    last_loaded = {r.target_table: n for n, r in requests.items() if results[n][0] == "loaded"}
+    log = [
+        (
+            request_id,
+            request.path,
+            naming.format_of(request.path),
+            request.profile.name,
+            request.target_table,
+            *results[request_id],
+            last_loaded.get(request.target_table) == request_id,
+        )
+        for request_id, request in requests.items()
+    ]
+    return local_frame(base.spark, log, _LOG_SCHEMA)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from flagfall import defaults
+from flagfall.concurrency import run_concurrently
 from flagfall.loading.ingest import ingest
 from flagfall.operators.columns import conform, with_common_names
 from flagfall.plans.questions import answer_questions
@@ -34,12 +35,15 @@ def load_and_answer(
     If the zone file is not loaded, the two questions about zones have null answers.
     """
     trip_table, zone_table = store.table(trips_table), store.table(ZONE_TABLE)
-    outcome = ingest(base, trips_path, trip_table)
-    if outcome.status != "loaded":
-        raise ValueError(f"there are no trips to report on: {trips_path} is {outcome.status}")
-    has_zones = ingest(base, ZONE_LOOKUP_PATH, zone_table, ZONES).status == "loaded"
+    trip_load, zone_load = run_concurrently(
+        base.spark,
+        lambda: ingest(base, trips_path, trip_table),
+        lambda: ingest(base, ZONE_LOOKUP_PATH, zone_table, ZONES),
+    )
+    if trip_load.status != "loaded":
+        raise ValueError(f"there are no trips to report on: {trips_path} is {trip_load.status}")
 
     trips = with_common_names(trip_table.read())
-    zones = zone_table.read() if has_zones else base.spark.range(0)
+    zones = zone_table.read() if zone_load.status == "loaded" else base.spark.range(0)
     zones = conform(zones, TABLE_SCHEMAS["taxi_zones"])
     return answer_questions(trips, zones, start, end, day, pickup_zone)

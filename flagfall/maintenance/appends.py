@@ -23,13 +23,5 @@ def append_unseen_months(table: ParquetTable, files: Iterable[tuple[str, DataFra
         append_unseen(table, with_pickup_partitions(without_nans(trips), table.partition_by))
         inserted = table.read().count() - table_rows
         table_rows += inserted
-        log.append(
-            {
-                "load_no": load_no,
-                "file_month": file_month,
-                "inserted": inserted,
-                "skipped": trips.count() - inserted,
-                "table_rows": table_rows,
-            }
-        )
+        log.append((load_no, file_month, inserted, trips.count() - inserted, table_rows))
     return local_frame(table.location.spark, log, _LOG_SCHEMA)

@@ -60,7 +60,9 @@ class RouteRevenueReport:
             "trips",
             from_hundredths("total_amount_cents").alias("total_amount"),
         )
-        self.report.replace_partitions(days.hint("rebalance", "pickup_date"))
+        # A day has at most one row per route, so it makes one file, and days are written in parallel.
+        tasks = days.sparkSession.sparkContext.defaultParallelism
+        self.report.replace_partitions(days.repartition(tasks, "pickup_date"))
 
 
 def _ledger_entries(arrival: str, rows: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.partitioning import spread_if_small
 from flagfall.storage import Location
+from flagfall.workspace import checkpoint
 
 # Hashing fixes a model's size and needs no pass to list the categories. A null category has no
 # effect, and an unseen one the small effect of its slot.
@@ -24,6 +24,9 @@ HASH_SLOTS = 1_024
 # Every effect is pulled towards zero as if this many more trips had shown none.
 PRIOR_TRIPS = 3
 
+# Numbers are logarithms, so the trips in one training cell differ by about 5% at most.
+CELL_WIDTH = 0.05
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
@@ -41,19 +44,37 @@ class LinearModel(ABC):
     numbers: Mapping[str, str]
 
     def fit(self, rows: DataFrame, location: Location) -> None:
-        """Learn from the rows, and save the model at a location that does not exist yet."""
-        count = rows.count()
-        if count == 0:
+        """Learn from the rows, and save the model at a location that does not exist yet.
+
+        The rows are read once and reduced to weighted cells of equal categories and nearly equal
+        numbers. MLlib's passes then cost the same however many trips fall in a cell.
+        """
+        steps = [F.floor(F.col(name) / CELL_WIDTH) for name in self.numbers]
+        cells = checkpoint(
+            self._with_inputs(rows)
+            .groupBy(*self.categories, *steps)
+            .agg(
+                F.count("*").alias("weight"),
+                F.avg(self._label()).alias("label"),
+                *(F.avg(name).alias(name) for name in self.numbers),
+            )
+            .select(*self.categories, *self.numbers, "weight", "label")
+        )
+        (count,) = cells.agg(F.sum("weight")).first()
+        if not count:
             raise NoTrainingRowsError(f"no rows to learn {self.target} from")
-        examples = self._with_features(rows).select("features", self._label().alias("label"))
-        self._estimator(PRIOR_TRIPS / count).fit(examples).save(location.path)
+        self._fit_cells(self._with_features(cells), PRIOR_TRIPS / count).save(location.path)
 
     def predict(self, rows: DataFrame, location: Location) -> DataFrame:
         """The rows with the ``prediction`` of the model saved at a location."""
-        return self._apply(self._with_features(rows), location).select(*rows.columns, "prediction")
+        examples = self._with_features(self._with_inputs(rows))
+        return self._apply(examples, location).select(*rows.columns, "prediction")
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        inputs = {**self.categories, **self.numbers}
+        return rows.withColumns({name: F.expr(sql) for name, sql in inputs.items()})
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        inputs = {name: F.expr(sql) for name, sql in {**self.categories, **self.numbers}.items()}
+    def _with_features(self, inputs: DataFrame) -> DataFrame:
         categories = list(self.categories)
         hasher = FeatureHasher(
             numFeatures=HASH_SLOTS, inputCols=categories, categoricalCols=categories
@@ -61,30 +82,34 @@ class LinearModel(ABC):
         assembler = VectorAssembler(
             inputCols=[hasher.getOutputCol(), *self.numbers], outputCol="features"
         )
-        return assembler.transform(hasher.transform(spread_if_small(rows).withColumns(inputs)))
+        return assembler.transform(hasher.transform(inputs))
 
     @abstractmethod
-    def _label(self) -> Column: ...
+    def _label(self) -> Column:
+        """The number to learn, per row."""
 
     @abstractmethod
-    def _estimator(self, penalty: float) -> Estimator: ...
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+        """A model of cells with ``features``, a ``weight`` and their rows' mean ``label``."""
 
     @abstractmethod
-    def _apply(self, examples: DataFrame, location: Location) -> DataFrame: ...
+    def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
+        """Add the saved model's ``prediction`` to rows with ``features``."""
 
 
 class AmountModel(LinearModel):
     """Predicts a positive amount as a product of effects, by least squares on its logarithm.
 
-    The logarithm keeps predictions positive and faulty meters from dominating the fit, and the
-    normal equations need no iteration over the trips.
+    The logarithm keeps predictions positive and faulty meters from dominating the fit.
     """
 
     def _label(self) -> Column:
         return F.log(self.target)
 
-    def _estimator(self, penalty: float) -> Estimator:
-        return LinearRegression(solver="normal", regParam=penalty, standardization=False)
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+        return LinearRegression(
+            solver="normal", weightCol="weight", regParam=penalty, standardization=False
+        ).fit(cells)
 
     def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
         scored = LinearRegressionModel.load(location.path).transform(examples)
@@ -97,10 +122,11 @@ class ChanceModel(LinearModel):
     def _label(self) -> Column:
         return F.col(self.target).cast("double")
 
-    def _estimator(self, penalty: float) -> Estimator:
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+        by_outcome = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
         return LogisticRegression(
-            family="binomial", regParam=penalty, standardization=False, maxIter=15
-        )
+            family="binomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=15
+        ).fit(cells.selectExpr("features", by_outcome).where("weight > 0"))
 
     def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
         scored = LogisticRegressionModel.load(location.path).transform(examples)

@@ -6,13 +6,12 @@ spread. Medians and quartiles are used, so the faults themselves do not shift wh
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.amounts import nan_to_null, unexplained_cents
+from flagfall.functions.amounts import unexplained_cents
 from flagfall.functions.wallclock import trip_seconds
+from flagfall.operators.columns import without_nans
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import histogram_percentiles
 from flagfall.schemas import ROUTE
@@ -29,43 +28,33 @@ MIN_PEERS = 10
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-
-@dataclass(frozen=True)
-class _Measure:
-    value: Column
-    peers: list[Column | str]
-
-    def step(self) -> Column:
-        return (F.asinh(self.value) * STEPS_PER_LOG).cast("int")
-
-    def peer_group(self) -> Column:
-        return F.xxhash64(*(F.coalesce(key, F.lit(-1)) for key in self.peers))
-
-
-def _measures(trips: DataFrame) -> dict[str, _Measure]:
-    miles, fare = nan_to_null("trip_distance"), nan_to_null("fare_amount")
-    similar_miles, similar_fare = (F.ceil(4 * F.asinh(value)) for value in (miles, fare))
-    return {
-        "distance": _Measure(miles, [*ROUTE]),
-        "duration": _Measure(trip_seconds() / 60, [similar_miles]),
-        "fare": _Measure(fare, ["ratecodeid", similar_miles]),
-        "total": _Measure(nan_to_null("total_amount"), [similar_fare]),
-        "unexplained_charge": _Measure(unexplained_cents(trips.columns) / 1_000, ["vendorid"]),
-    }
+# For every measure, what a trip's peers have in common with it. 12 steps are about a quarter.
+_PEERS = {
+    "distance": ROUTE,
+    "duration": ["ceil(distance_step / 12)"],
+    "fare": ["ratecodeid", "ceil(distance_step / 12)"],
+    "total": ["ceil(fare_step / 12)"],
+    "unexplained_charge": ["vendorid"],
+}
+
+_SHOWN = (
+    "service",
+    "vendorid",
+    "pickup_at",
+    "dropoff_at",
+    *ROUTE,
+    "trip_distance",
+    "fare_amount",
+    "total_amount",
+)
 
 
 def learn_baselines(trips: DataFrame) -> DataFrame:
-    """The ``median`` and ``spread`` per ``measure`` and group of ``peers``; null means all trips."""
-    observations = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            measure.peer_group().alias("peers"),
-            measure.step().alias("step"),
-        )
-        for name, measure in _measures(trips).items()
-    ]
+    """The ``median`` and ``spread`` per ``measure`` and group of ``peers``, null for all trips."""
+    observations = ", ".join(f"'{name}', {name}_peers, {name}_step" for name in _PEERS)
     histogram = (
-        trips.select(F.inline(F.array(*observations)))
+        _measured(trips)
+        .selectExpr(f"stack({len(_PEERS)}, {observations}) AS (measure, peers, step)")
         .where(F.col("step").isNotNull())
         .groupBy("measure", "peers", "step")
         .agg(F.count("*").alias("n"))
@@ -83,35 +72,42 @@ def learn_baselines(trips: DataFrame) -> DataFrame:
 
 
 def score_trips(trips: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Every trip with its ``score``, and the measure that adds most to it as its ``reason``.
+    """Every trip with its ``score``, the largest deviation from the stored baselines.
 
-    The score is the length of the vector of deviations from stored baselines: about 2 for an
-    ordinary trip, and above 10 for one worth reviewing. A missing value adds nothing.
+    ``reason`` names the measure that deviates most. An ordinary trip scores below 3, and one above
+    10 is worth a review. A missing value deviates by nothing.
     """
     overall = {row.measure: row for row in baselines.where(F.isnull("peers")).collect()}
-    measures = {name: measure for name, measure in _measures(trips).items() if name in overall}
-    deviations = {"none": F.lit(0.0)}
-    for name, measure in measures.items():
-        peers = baselines.where(F.col("measure") == name).drop("measure")
-        median = F.coalesce("median", F.lit(overall[name].median))
-        spread = F.coalesce("spread", F.lit(overall[name].spread))
-        deviation = F.coalesce(F.abs(measure.step() - median) / spread, F.lit(0.0))
-        trips = (
-            join_lookup(trips.withColumn("peers", measure.peer_group()), peers, ["peers"], "left")
-            .withColumn(f"{name}_deviation", deviation)
-            .drop("peers", "median", "spread")
+    scored = _measured(trips).withColumns({"score": F.lit(0.0), "reason": F.lit("none")})
+    for name, of_all_trips in sorted(overall.items()):
+        peers = baselines.where(F.col("measure") == name).select(
+            F.col("peers").alias(f"{name}_peers"), "median", "spread"
         )
-        deviations[name] = F.col(f"{name}_deviation")
-
-    values = F.array(*deviations.values())
-    largest = F.array_position(values, F.array_max(values)).cast("int")
-    return trips.select(
-        "service",
-        "vendorid",
-        "pickup_at",
-        "dropoff_at",
-        *ROUTE,
-        *(nan_to_null(name).alias(name) for name in ("trip_distance", "fare_amount", "total_amount")),
-        F.sqrt(sum(deviation * deviation for deviation in deviations.values())).alias("score"),
-        F.element_at(F.lit(list(deviations)), largest).alias("reason"),
-    )
+        median = F.coalesce("median", F.lit(of_all_trips.median))
+        spread = F.coalesce("spread", F.lit(of_all_trips.spread))
+        deviation = F.abs(F.col(f"{name}_step") - median) / spread
+        reason = F.when(deviation > F.col("score"), name).otherwise(F.col("reason"))
+        scored = (
+            join_lookup(scored, peers, [f"{name}_peers"], "left")
+            .withColumns({"score": F.greatest("score", deviation), "reason": reason})
+            .drop("median", "spread")
+        )
+    return scored.select(*_SHOWN, "score", "reason")
+
+
+def _measured(trips: DataFrame) -> DataFrame:
+    """The trips with ``<measure>_step`` and the hash ``<measure>_peers`` for every measure."""
+    values = {
+        "distance": F.col("trip_distance"),
+        "duration": trip_seconds() / 60,
+        "fare": F.col("fare_amount"),
+        "total": F.col("total_amount"),
+        "unexplained_charge": unexplained_cents(trips.columns) / 1_000,
+    }
+    steps = {f"{name}_step": F.asinh(value) * STEPS_PER_LOG for name, value in values.items()}
+    peers = {
+        f"{name}_peers": F.xxhash64(*(F.expr(f"coalesce({key}, -1)") for key in keys))
+        for name, keys in _PEERS.items()
+    }
+    whole_steps = {name: step.cast("int") for name, step in steps.items()}
+    return without_nans(trips).withColumns(whole_steps).withColumns(peers)

@@ -1,5 +1,6 @@
 """The city as a graph of zones.
 
-Trips are reduced once to one weighted edge per pair of zones. The iterations then run as joins and
-aggregations on checkpoints, so they never read the trips again and survive lost executors.
+Trips are reduced once to a stored edge per pair of zones, so iterations never read them again and
+survive lost executors. Edges always stay on the cluster. As with MLlib's models, the application
+holds only what is being solved for: one value per zone of the lookup.
 """

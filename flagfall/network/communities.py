@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flagfall.network.edges import trip_flows
 from flagfall.operators.ranking import first_per_key
+from flagfall.sources.local import local_frame, local_lookup
 from flagfall.workspace import checkpoint
 
 # A move that raises modularity by less than this is not worth another pass.
 MIN_GAIN = 5e-5
 
+ByZone = Mapping[int, int]
+
 
 def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each linked zone's ``linked_trips`` and ``community``, named after its smallest zone id.
@@ -22,87 +28,82 @@ def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     flows = trip_flows(trips, zones).where("source != target")
     links = checkpoint(flows.union(flows.select("target", "source", "trips")))
-    strengths = links.groupBy(F.col("source").alias("locationid")).agg(
-        F.sum("trips").alias("linked_trips")
-    )
-    members = checkpoint(_named_by_smallest(strengths.join(zones, "locationid"), "borough"))
-    (total,) = members.agg(F.sum("linked_trips")).first()
-
-    unit = "locationid"
-    while total:
-        members = checkpoint(_move(members.withColumn("unit", F.col(unit)), links, total))
-        if not members.where("moved").isEmpty():
-            unit = "locationid"
-        elif unit == "locationid":
-            unit = "community"
-        else:
-            break
-    return _named_by_smallest(members, "community")
-
-
-def _named_by_smallest(members: DataFrame, group: str) -> DataFrame:
-    smallest = F.min("locationid").over(Window.partitionBy(group))
-    return members.select("locationid", "linked_trips", smallest.alias("community"))
-
-
-def _move(members: DataFrame, links: DataFrame, total: int) -> DataFrame:
-    """One pass in which each ``unit``, a zone or a whole community, may change its community."""
-    moves = _compatible(_best_moves(members, links, total), total)
-    return members.join(moves, "unit", "left").select(
-        "locationid",
-        "linked_trips",
-        F.coalesce("destination", "community").alias("community"),
-        F.col("destination").isNotNull().alias("moved"),
+    strength = dict(links.groupBy("source").sum("trips").collect())
+    borough = dict(zones.select("locationid", "borough").collect())
+
+    community = _named_by_smallest({zone: borough[zone] for zone in strength})
+    single_zones = {zone: zone for zone in strength}
+    while better := (
+        _regroup(links, strength, community, single_zones)
+        or _regroup(links, strength, community, community)
+    ):
+        community = better
+
+    rows = [(zone, strength[zone], name) for zone, name in _named_by_smallest(community).items()]
+    schema = "locationid bigint, linked_trips bigint, community bigint"
+    return local_frame(trips.sparkSession, rows, schema)
+
+
+def _named_by_smallest(groups: Mapping[int, object]) -> ByZone:
+    smallest: dict[object, int] = {}
+    return {zone: smallest.setdefault(groups[zone], zone) for zone in sorted(groups)}
+
+
+def _regroup(links: DataFrame, strength: ByZone, community: ByZone, unit: ByZone) -> ByZone | None:
+    """The communities after one pass that moves zones in whole units, or None if no move helps."""
+    unit_weight, community_weight = Counter(), Counter()
+    for zone, weight in strength.items():
+        unit_weight[unit[zone]] += weight
+        community_weight[community[zone]] += weight
+    members = local_lookup(
+        links.sparkSession,
+        [
+            (zone, unit[zone], unit_weight[unit[zone]], home, community_weight[home])
+            for zone, home in community.items()
+        ],
+        "source bigint, unit bigint, weight bigint, home bigint, home_weight bigint",
     )
+    moves = _best_moves(links, members, community_weight.total()).collect()
+    destination = _compatible(moves, community_weight)
+    if not destination:
+        return None
+    return {zone: destination.get(unit[zone], home) for zone, home in community.items()}
 
 
-def _best_moves(members: DataFrame, links: DataFrame, total: int) -> DataFrame:
+def _best_moves(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Per unit, the ``destination`` that would raise modularity most if no other unit moved."""
-    weighed = members.withColumns(
-        {
-            "home_weight": F.sum("linked_trips").over(Window.partitionBy("community")),
-            "weight": F.sum("linked_trips").over(Window.partitionBy("community", "unit")),
-        }
-    )
-    near = weighed.selectExpr("locationid AS source", "unit", "weight", "community", "home_weight")
-    far = weighed.selectExpr(
-        "locationid AS target",
-        "unit AS other_unit",
-        "community AS destination",
-        "home_weight AS destination_weight",
-    )
+    neighbours = members.toDF("target", "other", "other_weight", "destination", "destination_weight")
     ties = (
-        links.join(near, "source")
-        .join(far, "target")
-        .where("unit != other_unit")
-        .groupBy("unit", "weight", "community", "home_weight", "destination", "destination_weight")
+        links.join(members, "source")
+        .join(neighbours, "target")
+        .where("unit != other")
+        .groupBy("unit", "weight", "home", "home_weight", "destination", "destination_weight")
         .agg(F.sum("trips").alias("tie"))
     )
-    is_home = F.col("destination") == F.col("community")
-    home_tie = F.sum(F.when(is_home, F.col("tie")).otherwise(0)).over(Window.partitionBy("unit"))
+    home_tie = F.expr("sum(IF(destination = home, tie, 0))").over(Window.partitionBy("unit"))
     by_chance = F.col("weight") / total * F.expr("destination_weight - (home_weight - weight)")
-    options = ties.withColumn("gain", (F.col("tie") - home_tie - by_chance) * 2 / total)
-    worthwhile = options.where(~is_home & (F.col("gain") > MIN_GAIN))
-    return first_per_key(worthwhile, ["unit"], [F.desc("gain"), "destination"])
+    options = (
+        ties.withColumn("tie_gain", F.col("tie") - home_tie)
+        .withColumn("gain", (F.col("tie_gain") - by_chance) * 2 / total)
+        .where(f"destination != home AND gain > {MIN_GAIN}")
+    )
+    return first_per_key(options, ["unit"], [F.desc("gain"), "destination"])
 
 
-def _compatible(moves: DataFrame, total: int) -> DataFrame:
-    """Moves that are sure to raise modularity when made together; the best is always among them.
+def _compatible(moves: Sequence[Row], community_weight: Counter[int]) -> dict[int, int]:
+    """By unit, the destinations of moves that are sure to raise modularity when made together.
 
-    A community either gains or loses units in a pass, whichever the best move that touches it does.
-    Links between the movers can then only add to their gains. What subtracts is the weight that
-    better moves bring to, or take from, the same community, and that is charged to each move here.
+    A community either gains or loses units in one pass, so links between the movers can only add
+    to their gains. Each move is checked again against the weights that better ones leave behind.
     """
-    ends = moves.select(
-        "*", F.posexplode(F.array("community", "destination")).alias("role", "touched")
-    )
-    best_first = Window.partitionBy("touched").orderBy(F.desc("gain"), "unit")
-    weight_ahead = F.sum("weight").over(best_first) - F.col("weight")
-    return (
-        ends.withColumn("agrees", F.col("role") == F.first("role").over(best_first))
-        .withColumn("loss", F.col("weight") / total * weight_ahead * 2 / total)
-        .groupBy("unit", "destination", "gain")
-        .agg(F.every("agrees").alias("agrees"), F.sum("loss").alias("loss"))
-        .where("agrees AND gain > loss")
-        .select("unit", "destination")
-    )
+    weights, total = community_weight.copy(), community_weight.total()
+    destinations, left, joined = {}, set(), set()
+    for move in sorted(moves, key=lambda move: (-move.gain, move.unit)):
+        crowding = weights[move.destination] - (weights[move.home] - move.weight)
+        still_gains = move.tie_gain * total > move.weight * crowding
+        if still_gains and move.home not in joined and move.destination not in left:
+            destinations[move.unit] = move.destination
+            weights.update({move.home: -move.weight, move.destination: move.weight})
+            left.add(move.home)
+            joined.add(move.destination)
+    return destinations

@@ -3,189 +3,122 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import csv_text
-from flagfall.functions.quoting import string_literal
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.schemas import PROFILES, ZONES, common_name
+from flagfall.functions.codegen import unfused
+from flagfall.functions.quoting import array_literal
+from flagfall.schemas import DECLARED_TYPES
+from flagfall.sources.csv_archive import CsvArchive, CsvFile, Layout
+from flagfall.sources.local import local_lookup
 
-# Every column that some profile declares, by common name.
-_DECLARED_TYPES = {
-    common_name(name): data_type
-    for profile in PROFILES.values()
-    for name, data_type in profile.types.items()
-}
+Leading = Sequence[Column | str]
 
-# Stands for a fault of the whole line where the position of a faulty field is expected.
-_WHOLE_LINE = -1
 
+def is_good(archive: CsvArchive) -> Column:
+    """Whether a record has a good shape and no malformed value in a declared column."""
+    return archive.per_layout(lambda layout: csv_text.is_good_record("line", layout.declared_types))
 
-@dataclass(frozen=True)
-class CsvArchive:
-    """CSV files held as two tables.
 
-    ``files`` has one row per file, with ``file_id``, ``path``, ``profile`` and ``header_line``.
-    ``lines`` has what follows the headers: ``file_id``, ``line`` and a ``line_id`` that rises in
-    file order. It may be a stream.
-    """
-
-    files: DataFrame
-    lines: DataFrame
-
-    def where(self, condition: Column) -> CsvArchive:
-        """Only the files that meet a condition."""
-        return CsvArchive(self.files.where(condition), self.lines)
-
-    def trip_files(self) -> CsvArchive:
-        """All files but zone lookups."""
-        return self.where(F.col("profile") != ZONES.name)
-
-    def only(self, file_ids: Sequence[int]) -> CsvArchive:
-        """Only these files. Unlike ``where``, this lets the scan skip other files' lines."""
-        is_chosen = F.col("file_id").isin(list(file_ids))
-        return CsvArchive(self.files.where(is_chosen), self.lines.where(is_chosen))
-
-
-def with_header(files: DataFrame) -> DataFrame:
-    """Add the header's ``names``, and ``header_ok``: whether it has the profile's time columns."""
-    names = F.coalesce(csv_text.split_fields("header_line"), F.array().cast("array<string>"))
-    lacks_time_column = " OR ".join(
-        f"(profile = '{profile.name}' AND NOT array_contains(names, '{name}'))"
-        for profile in PROFILES.values()
-        for name in profile.time_columns
-    )
-    return files.withColumn("names", names).withColumn("header_ok", ~F.expr(lacks_time_column))
+def good_records(archive: CsvArchive) -> DataFrame:
+    """The records that are good."""
+    return archive.records().where(is_good(archive))
 
 
-def judge_records(archive: CsvArchive) -> DataFrame:
-    """One row per non-empty line, with its file's columns, its ``fields`` and a judgement.
+def bad_records(archive: CsvArchive) -> DataFrame:
+    """The other records, with a ``reason``: ``bad_shape``, or ``bad_value`` in ``bad_column``.
 
-    ``outcome`` is ``bad_shape`` for a stray quote or more fields than names, else ``bad_value`` if
-    a declared field is malformed (``bad_column`` names the leftmost), else ``good``. Good records
-    also carry their declared columns, typed and under common names.
+    A bad shape is a stray quote or more fields than names. Of several bad values, the leftmost is
+    named.
     """
-    files = with_header(archive.files)
-    records = _with_fields(files, archive.lines, {c: _header_name(c) for c in _DECLARED_TYPES})
-
-    malformed_positions = [
-        F.when(csv_text.is_malformed(name, data_type), F.expr(f"{name}_position"))
-        for name, data_type in _DECLARED_TYPES.items()
-        if data_type != "string"
-    ]
-    fits_header = F.array_size("fields") <= F.array_size("names")
-    fault = F.when(fits_header, F.least(*malformed_positions)).otherwise(_WHOLE_LINE)
-    # Filters are not pushed through a generator. Without one, a filter on the outcome would be
-    # rewritten in terms of the line, and split it again for every field.
-    judged = records.withColumn("fault", F.explode(F.array(fault)))
-
-    is_good = F.col("fault").isNull()
-    return judged.select(
-        *files.columns,
-        "line_id",
-        "line",
-        "fields",
-        F.when(is_good, "good")
-        .when(F.col("fault") == _WHOLE_LINE, "bad_shape")
-        .otherwise("bad_value")
-        .alias("outcome"),
-        F.get("names", "fault").alias("bad_column"),
-        *(
-            F.when(is_good, csv_text.parse_field(name, data_type)).alias(name)
-            for name, data_type in _DECLARED_TYPES.items()
-        ),
-    )
 
+    def leftmost(layout: Layout) -> Column:
+        position = csv_text.first_malformed("line", layout.declared_types)
+        return F.get(array_literal(layout.names, "string"), position)
 
-def good_records(archive: CsvArchive) -> DataFrame:
-    """The rows of ``judge_records`` whose outcome is good."""
-    return judge_records(archive).where(F.col("outcome") == "good")
+    is_shaped = _is_shaped(archive)
+    return archive.records().where(~is_good(archive)).select(
+        "*",
+        F.when(is_shaped, "bad_value").otherwise("bad_shape").alias("reason"),
+        F.when(is_shaped, archive.per_layout(leftmost)).alias("bad_column"),
+    )
 
 
-def file_verdicts(archive: CsvArchive) -> DataFrame:
-    """One row per file, with its counts of records and bad lines and whether it is ``refused``."""
-    outcome = F.col("outcome")
-    counts = (
-        judge_records(archive)
+def record_counts(archive: CsvArchive) -> DataFrame:
+    """Per file that has records, their number, the bad ones by kind, and the first bad line."""
+    outcome = F.when(is_good(archive), "good").when(_is_shaped(archive), "value").otherwise("shape")
+    return (
+        archive.records()
+        .withColumn("outcome", outcome)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(outcome == "bad_shape").alias("bad_shape"),
-            F.count_if(outcome == "bad_value").alias("bad_value"),
-            F.min(F.when(outcome != "good", F.col("line_id"))).alias("first_bad_line_id"),
+            F.expr("count_if(outcome = 'shape') AS bad_shape"),
+            F.expr("count_if(outcome = 'value') AS bad_value"),
+            F.expr("min(IF(outcome = 'good', NULL, line_id)) AS first_bad_line_id"),
         )
     )
-    return (
-        with_header(archive.files)
-        .join(counts, "file_id", "left")
-        .fillna(0, ["records", "bad_shape", "bad_value"])
-        .withColumn("refused", ~F.col("header_ok") | F.col("first_bad_line_id").isNotNull())
-    )
 
 
 def undeclared_types(archive: CsvArchive) -> DataFrame:
-    """The ``data_type`` of every undeclared ``name`` per ``file_id``, inferred from all records.
-
-    Files without records have no rows.
-    """
-    declared = F.array_compact(F.array(*map(_header_name, _DECLARED_TYPES)))
-    files = (
-        with_header(archive.files)
-        .withColumn("undeclared", F.array_except("names", declared))
-        .where(F.array_size("undeclared") > 0)
+    """The ``data_type`` at every undeclared ``position`` per file, inferred from all records."""
+    positions = archive.per_layout(
+        lambda layout: array_literal(map(layout.position, layout.undeclared_names), "int")
     )
-    widest = F.max(csv_text.narrowest_type("field"))
+    widest = F.max(csv_text.narrowest_type("get(fields, position)"))
     return (
-        _with_fields(files, archive.lines, {})
-        .withColumn("name", F.explode("undeclared"))
-        .withColumn("field", F.get("fields", _position_of(F.col("name"))))
-        .groupBy("file_id", "name")
-        .agg(F.get(F.lit(list(csv_text.INFERRED_TYPES)), widest).alias("data_type"))
+        with_fields(archive.records())
+        .withColumn("position", F.explode(positions))
+        .groupBy("file_id", "position")
+        .agg(F.get(array_literal(csv_text.INFERRED_TYPES, "string"), widest).alias("data_type"))
     )
 
 
-def typed_records(
-    archive: CsvArchive, types: Mapping[str, str], leading: Sequence[Column | str] = ()
-) -> DataFrame:
-    """The records of accepted files: the ``leading`` columns, then one per header name in ``types``.
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of records that have a good shape."""
+    return records.withColumn("fields", csv_text.split_fields("line"))
 
-    Columns bind by name, and are null for a file that lacks them. Nothing is validated again.
-    """
-    aliases = {name: f"_field_{position}" for position, name in enumerate(types)}
-    header_names = {alias: F.lit(name) for name, alias in aliases.items()}
-    return _with_fields(with_header(archive.files), archive.lines, header_names).select(
-        *leading,
-        *(csv_text.parse_field(aliases[name], types[name]).alias(name) for name in types),
-    )
 
+def with_file_months(records: DataFrame, months: Mapping[CsvFile, str | None]) -> DataFrame:
+    """Add the ``file_month`` that each record's file was delivered for."""
+    rows = [(file.file_id, month) for file, month in months.items()]
+    lookup = local_lookup(records.sparkSession, rows, "file_id bigint, file_month string")
+    return records.join(lookup, "file_id")
 
-def _header_name(column: str) -> Column:
-    """How a file's profile spells a declared column; null if it does not declare it."""
-    cases = " ".join(
-        f"WHEN '{profile.name}' THEN {string_literal(name)}"
-        for profile in PROFILES.values()
-        for name in profile.types
-        if common_name(name) == column
+
+def declared_columns(
+    records: DataFrame, archive: CsvArchive, leading: Leading, names: Sequence[str]
+) -> DataFrame:
+    """The ``leading`` columns of good records, then these declared columns under common names."""
+    types = {name: DECLARED_TYPES[name] for name in names}
+    positions = archive.per_layout(
+        lambda layout: array_literal(map(layout.declared_position, names), "int")
     )
-    return F.expr(f"CASE profile {cases} END")
+    return _typed(records, leading, types, positions)
 
 
-def _position_of(header_name: Column) -> Column:
-    """Where a name stands in its file's header, from 0; -1 if it is absent."""
-    return (F.array_position("names", header_name) - 1).cast("int")
+def header_columns(
+    records: DataFrame, archive: CsvArchive, leading: Leading, types: Mapping[str, str]
+) -> DataFrame:
+    """The ``leading`` columns of good records, then one typed column per header name."""
+    positions = archive.per_layout(lambda layout: array_literal(map(layout.position, types), "int"))
+    return _typed(records, leading, types, positions)
 
 
-def _with_fields(files: DataFrame, lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Split every record, and pick the text under each header name into the column given for it."""
-    layouts = files.select(
-        "*", *(_position_of(name).alias(f"{alias}_position") for alias, name in columns.items())
-    )
-    return (
-        lines.where(F.col("line") != "")
-        .join(broadcast_if_small(layouts), "file_id")
-        .withColumn("fields", csv_text.split_fields("line"))
-        .selectExpr("*", *(f"get(fields, {alias}_position) AS {alias}" for alias in columns))
-    )
+def _typed(
+    records: DataFrame, leading: Leading, types: Mapping[str, str], positions: Column
+) -> DataFrame:
+    """Cast the fields at ``positions``; a column that a file lacks stands at -1 and is null."""
+    values = [
+        csv_text.parse_field(f"get(fields, get(positions, {n}))", data_type)
+        for n, data_type in enumerate(types.values())
+    ]
+    values[:1] = map(unfused, values[:1])
+    named = [value.alias(name) for name, value in zip(types, values, strict=True)]
+    return with_fields(records.withColumn("positions", positions)).select(*leading, *named)
+
+
+def _is_shaped(archive: CsvArchive) -> Column:
+    return archive.per_layout(lambda layout: csv_text.has_good_shape("line", len(layout.names)))

@@ -17,14 +17,6 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_SALTS = 512
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if the files it reads are small; else leave the plan to Spark.
-
-    The lookup must not have more rows than those files: a projection, filter or aggregate of them.
-    """
-    return F.broadcast(lookup) if stored_within(lookup, MAX_BROADCAST_BYTES) else lookup
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,4 +1,4 @@
-"""How rows are divided among a table's folders and a job's tasks."""
+"""Derive the partition columns of trip tables, and prune by them."""
 
 from __future__ import annotations
 
@@ -9,21 +9,10 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import day_of, month_label
 from flagfall.operators.columns import own_names
-from flagfall.storage import stored_within
 
 BY_PICKUP_MONTH = ("pickup_month",)
 BY_PICKUP_DATE = ("pickup_date",)
 
-# Spark does not split a scan more finely than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly work, if their files are too small to be split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = stored_within(rows, cores // 2 * _SMALLEST_SPLIT_BYTES)
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
 
 def with_pickup_partitions(trips: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Add whichever of ``pickup_month`` and ``pickup_date`` a table is partitioned by.

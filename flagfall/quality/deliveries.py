@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.csv_text import is_missing
-from flagfall.operators.csv_records import CsvArchive, file_verdicts, good_records, judge_records
+from flagfall.functions.quoting import array_literal
+from flagfall.operators.csv_records import (
+    declared_columns,
+    good_records,
+    is_good,
+    record_counts,
+    with_fields,
+)
 from flagfall.operators.ranking import first_per_key
 from flagfall.schemas import DECLARED_TRIP_COLUMNS, ROUTE
+from flagfall.sources.csv_archive import CsvArchive
+from flagfall.sources.local import local_frame, local_lookup
 
 _PREVIEW_COLUMNS = ("pickup_at", "dropoff_at", *ROUTE, "trip_distance", "total_amount")
 
 
 def validate_files(archive: CsvArchive) -> DataFrame:
     """Per file, whether a load would refuse it, how many lines are bad and which is the first."""
-    return file_verdicts(archive).select(
-        "file_id",
-        "path",
-        "profile",
-        "header_ok",
-        "records",
-        "bad_shape",
-        "bad_value",
-        "first_bad_line_id",
-        "refused",
+    files = local_frame(
+        archive.lines.sparkSession,
+        [
+            (file.file_id, file.path, file.layout.profile.name, file.layout.has_time_columns)
+            for file in archive.files
+        ],
+        "file_id bigint, path string, profile string, header_ok boolean",
+    )
+    return (
+        files.join(record_counts(archive), "file_id", "left")
+        .fillna(0, ["records", "bad_shape", "bad_value"])
+        .withColumn("refused", ~F.col("header_ok") | F.col("first_bad_line_id").isNotNull())
     )
 
 
 def preview_trip_files(archive: CsvArchive, n: int = 5) -> DataFrame:
-    """The first ``n`` records of every trip file, typed. No other line is parsed."""
-    records = archive.lines.where(F.col("line") != "")
-    leading = first_per_key(records, ["file_id"], ["line_id"], n).select(
-        "file_id", (F.col("place") - 1).cast("bigint").alias("line_id"), "line"
-    )
-    return judge_records(CsvArchive(archive.files, leading).trip_files()).select(
-        "file_id",
-        F.col("line_id").alias("index"),
-        (F.col("outcome") == "good").alias("is_good"),
-        *_PREVIEW_COLUMNS,
+    """The first ``n`` records of every trip file, typed if they are good. No other is parsed."""
+    archive = archive.trip_files()
+    records = (
+        first_per_key(archive.records(), ["file_id"], ["line_id"], n)
+        .withColumn("is_good", is_good(archive))
+        .withColumn("line", F.when(F.col("is_good"), F.col("line")))
     )
+    leading = ["file_id", (F.col("place") - 1).cast("bigint").alias("index"), "is_good"]
+    return declared_columns(records, archive, leading, _PREVIEW_COLUMNS)
 
 
 def missing_value_census(archive: CsvArchive) -> DataFrame:
     """How often each column of each file uses each missing-value token, in good records."""
+    names = archive.per_layout(lambda layout: array_literal(layout.names, "string"))
     return (
-        good_records(archive)
-        .select("file_id", "fields", F.posexplode("names").alias("position", "column_name"))
+        with_fields(good_records(archive))
+        .select("file_id", "fields", F.posexplode(names).alias("position", "column_name"))
         .withColumn("token", F.coalesce(F.get("fields", "position"), F.lit("")))
         .where(is_missing("token"))
         .groupBy("file_id", "column_name", "token")
@@ -59,25 +71,21 @@ def diff_resent_files(archive: CsvArchive) -> DataFrame:
 
     Both files' records are counted in one aggregation, so copies of a record are never paired up.
     """
-    files = archive.trip_files().files.where(F.col("file_month").isNotNull())
-    arrival = F.struct("arrived_at", "file_id")
-    pairs = (
-        files.groupBy("profile", "file_month")
-        .agg(
-            F.min_by("file_id", arrival).alias("old_file_id"),
-            F.max_by("file_id", arrival).alias("new_file_id"),
-        )
-        .where(F.col("old_file_id") != F.col("new_file_id"))
-    )
-    is_old = F.col("file_id") == F.col("old_file_id")
-    is_new = F.col("file_id") == F.col("new_file_id")
-    compared = files.join(pairs, ["profile", "file_month"]).where(is_old | is_new)
+    deliveries = defaultdict(list)
+    for file in archive.trip_files().files:
+        if file.file_month is not None:
+            deliveries[file.layout.profile.name, file.file_month].append(file)
+    pairs = {month: (files[0], files[-1]) for month, files in deliveries.items() if len(files) > 1}
 
-    in_both = F.least("old", "new")
+    spark = archive.lines.sparkSession
+    old_ids = [(file.file_id, pair[0].file_id) for pair in pairs.values() for file in pair]
+    compared = archive.only(file for pair in pairs.values() for file in pair)
+    is_old, in_both = F.col("file_id") == F.col("old_file_id"), F.least("old", "new")
     changes = (
-        good_records(CsvArchive(compared, archive.lines))
-        .groupBy(*DECLARED_TRIP_COLUMNS, "old_file_id")
-        .agg(F.count_if(is_old).alias("old"), F.count_if(is_new).alias("new"))
+        declared_columns(good_records(compared), compared, ["file_id"], DECLARED_TRIP_COLUMNS)
+        .join(local_lookup(spark, old_ids, "file_id bigint, old_file_id bigint"), "file_id")
+        .groupBy("old_file_id", *DECLARED_TRIP_COLUMNS)
+        .agg(F.count_if(is_old).alias("old"), F.count_if(~is_old).alias("new"))
         .groupBy("old_file_id")
         .agg(
             F.sum(in_both).alias("unchanged"),
@@ -85,10 +93,10 @@ def diff_resent_files(archive: CsvArchive) -> DataFrame:
             F.sum(F.col("new") - in_both).alias("added"),
         )
     )
-    return pairs.join(changes, "old_file_id", "left").select(
-        F.col("profile").alias("service"),
-        "file_month",
-        "old_file_id",
-        "new_file_id",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("unchanged", "removed", "added")),
+    months = local_frame(
+        spark,
+        [(*month, old.file_id, new.file_id) for month, (old, new) in pairs.items()],
+        "service string, file_month string, old_file_id bigint, new_file_id bigint",
     )
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("unchanged", "removed", "added")]
+    return months.join(changes, "old_file_id", "left").select(*months.columns, *counts)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import run_concurrently
 from flagfall.functions.amounts import from_hundredths, hundredths
 from flagfall.functions.wallclock import DAY_SECONDS, trip_seconds
 from flagfall.limits import IMPLAUSIBLE_MILES
@@ -15,47 +16,45 @@ from flagfall.operators.zones import with_route
 from flagfall.schemas import ROUTE
 from flagfall.sinks.table import Table
 
+RULES = ("missing_time", "bad_duration", "bad_distance", "bad_total", "unknown_zone")
+
 # Quartiles of fewer trips say nothing about a route.
 MIN_ROUTE_TRIPS = 5
 
 
-def _rules() -> dict[str, Column]:
-    """By rule name, the condition under which a labelled trip without NaN breaks it."""
+def with_broken_rules(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips with null for NaN, and for each of ``RULES`` whether they break it."""
     distance, total = F.col("trip_distance"), F.col("total_amount")
-    return {
-        "missing_time": F.isnull("pickup_at") | F.isnull("dropoff_at"),
-        "bad_duration": ~trip_seconds().between(1, DAY_SECONDS),
+    has_times = F.col("pickup_at").isNotNull() & F.col("dropoff_at").isNotNull()
+    broken = {
+        "missing_time": ~has_times,
+        "bad_duration": has_times & ~trip_seconds().between(1, DAY_SECONDS),
         "bad_distance": distance.isNull() | (distance <= 0) | (distance >= IMPLAUSIBLE_MILES),
         "bad_total": total.isNull() | (total < 0),
         "unknown_zone": F.isnull("pickup_loc") | F.isnull("dropoff_loc"),
     }
-
-
-def with_broken_rules(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips, with null for NaN and the names of the rules they break in ``broken_rules``."""
-    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in _rules().items())))
     labelled = with_route(without_nans(trips), zones, "left")
-    return labelled.select(*trips.columns, broken.alias("broken_rules"))
+    return labelled.withColumns(broken).select(*trips.columns, *RULES)
 
 
 def screen_trips(trips: DataFrame, zones: DataFrame, clean: Table, quarantine: Table) -> None:
     """Replace ``clean`` with the trips that break no rule, and ``quarantine`` with the others."""
     checked = with_broken_rules(trips, zones)
-    is_clean = F.array_size("broken_rules") == 0
-    clean.replace(checked.where(is_clean).drop("broken_rules"))
-    quarantine.replace(checked.where(~is_clean))
+    breaks_any = F.expr(" OR ".join(RULES))
+    run_concurrently(
+        trips.sparkSession,
+        lambda: clean.replace(checked.where(~breaks_any).drop(*RULES)),
+        lambda: quarantine.replace(checked.where(breaks_any)),
+    )
 
 
 def violation_counts(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per monthly file, the trips that break each rule, from the tables of ``screen_trips``."""
     return (
-        clean.unionByName(quarantine, allowMissingColumns=True)
+        clean.withColumn("clean", F.lit(True))
+        .unionByName(quarantine, allowMissingColumns=True)
         .groupBy("service", "file_month")
-        .agg(
-            F.count("*").alias("trips"),
-            *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in _rules()),
-            F.count_if(F.isnull("broken_rules")).alias("clean"),
-        )
+        .agg(F.count("*").alias("trips"), *(F.count_if(c).alias(c) for c in (*RULES, "clean")))
     )
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import from_hundredths, hundredths
 from flagfall.functions.labels import zone_label
-from flagfall.operators.csv_records import CsvArchive, good_records
+from flagfall.operators.csv_records import declared_columns, good_records
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import first_per_key
 from flagfall.operators.zones import per_side
 from flagfall.schemas import ROUTE, ZONES
+from flagfall.sources.csv_archive import CsvArchive, Layout
 
 
 def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -26,12 +29,15 @@ def unmatched_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def delivered_zones(archive: CsvArchive, path: str) -> DataFrame:
     """The zones in the good records of one lookup file; of a repeated id, the last record."""
-    named = archive.files.where(F.col("path") == path).withColumn("profile", F.lit(ZONES.name))
-    file_ids = [row.file_id for row in named.select("file_id").collect()]
-    records = good_records(CsvArchive(named, archive.lines).only(file_ids))
-    with_id = records.where(F.col("locationid").isNotNull())
-    latest = first_per_key(with_id, ["locationid"], [F.desc("line_id")])
-    return latest.select("locationid", "borough", "zone", "service_zone")
+    lookup = archive.only(
+        replace(file, layout=Layout(ZONES, file.layout.names))
+        for file in archive.files
+        if file.path == path
+    )
+    columns = ["locationid", "borough", "zone", "service_zone"]
+    zones = declared_columns(good_records(lookup), lookup, ["line_id"], columns)
+    latest = first_per_key(zones, ["locationid"], [F.desc("line_id")])
+    return latest.where(F.col("locationid").isNotNull()).select(columns)
 
 
 def lookup_change_impact(trips: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

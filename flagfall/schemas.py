@@ -34,7 +34,7 @@ _ZONE_TYPES = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Profile:
     """What one kind of CSV file declares. Its time columns are required, the others optional."""
 
@@ -51,7 +51,6 @@ class Profile:
 YELLOW = Profile("yellow", _TRIP_TYPES, ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
 GREEN = Profile("green", _TRIP_TYPES, ("lpep_pickup_datetime", "lpep_dropoff_datetime"))
 ZONES = Profile("zones", _ZONE_TYPES)
-PROFILES = {profile.name: profile for profile in (YELLOW, GREEN, ZONES)}
 
 # Each service prefixes its two times differently; reports use one pair of names for both.
 COMMON_TIME_NAMES = {
@@ -66,6 +65,13 @@ def common_name(name: str) -> str:
     return COMMON_TIME_NAMES.get(name.lower(), name.lower())
 
 
+# The type of every column that some profile declares, by common name.
+DECLARED_TYPES = {
+    common_name(name): data_type
+    for profile in (YELLOW, GREEN, ZONES)
+    for name, data_type in profile.types.items()
+}
+
 # The 18 declared columns of a trip file, in the order that typed trip tables keep them.
 DECLARED_TRIP_COLUMNS = tuple(dict.fromkeys(["vendorid", *map(common_name, YELLOW.types)]))
 

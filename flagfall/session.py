@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, files are small and opening one is cheap, so scans are split more finely.
+_LOCAL_SETTINGS = {"spark.sql.files.openCostInBytes": str(2**20)}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -20,6 +23,6 @@ def build_session(
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` local threads."""
     builder = SparkSession.builder.appName("flagfall").config(map=_SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.quoting import identifier
 from flagfall.operators.columns import conform
 from flagfall.operators.joins import join_lookup
 from flagfall.sinks.parquet import ParquetTable
@@ -50,11 +49,11 @@ def _not_among(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFram
     Both sides are large, but they rarely overlap much. So only 8-byte fingerprints are shuffled,
     and the few stored rows that share one with an offered row are then compared in full.
     """
-    columns = [identifier(name) for name in rows.columns]
-    fingerprint = F.xxhash64(*columns).alias("_fingerprint")
-    stored = conform(stored, rows.schema)
-    offered, held = (side.select(fingerprint).distinct() for side in (rows, stored))
-    shared = scratch.store(offered.join(held, "_fingerprint", "left_semi"))
-    suspects = join_lookup(stored.select("*", fingerprint), shared, ["_fingerprint"], "left_semi")
-    seen = scratch.store(suspects.select(columns).distinct())
-    return join_lookup(rows, seen, rows.columns, "left_anti", nulls_match=True)
+    offered, held = (
+        side.selectExpr("xxhash64(*) AS fingerprint", "struct(*) AS row")
+        for side in (rows, conform(stored, rows.schema))
+    )
+    offered_prints, held_prints = (side.select("fingerprint").distinct() for side in (offered, held))
+    shared = scratch.store(held_prints.join(offered_prints, "fingerprint", "left_semi"))
+    seen = scratch.store(join_lookup(held, shared, ["fingerprint"], "left_semi").distinct())
+    return join_lookup(offered, seen, ["fingerprint", "row"], "left_anti").select("row.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -67,16 +67,20 @@ class ParquetTable:
         self.finish_stopped_rewrite()
         self._write(self._admit(rows), "append")
 
-    def replace_partitions(
-        self, rows: DataFrame, emptied: Iterable[Mapping[str, object]] = ()
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those listed in ``emptied``."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, and no others."""
         self.finish_stopped_rewrite()
         self._overwrite_partitions(rows)
-        for partition in emptied:
-            folder = self._partition_folder(partition)
-            if folder.exists():
-                rows.drop(*self.partition_by).limit(0).write.parquet(folder.path, mode="overwrite")
+
+    def empty_partition(self, *values: str | None) -> None:
+        """Replace the partition that has these values by one without rows."""
+        self.finish_stopped_rewrite()
+        folder = self.location
+        for name, value in zip(self.partition_by, values, strict=True):
+            escaped = _ESCAPED_IN_PARTITION.sub(lambda match: f"%{ord(match[0]):02X}", value or "")
+            folder /= f"{name}={escaped or _NULL_PARTITION}"
+        if folder.exists():
+            ParquetTable(folder).replace(self.read().drop(*self.partition_by).limit(0))
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that were derived from this very table.
@@ -129,14 +133,6 @@ class ParquetTable:
     def _note_schema(self, schema: StructType) -> None:
         (self.location / _SCHEMA_NOTE).write_text(schema.toNullable().json())
 
-    def _partition_folder(self, partition: Mapping[str, object]) -> Location:
-        folder = self.location
-        for name in self.partition_by:
-            text = "" if partition[name] is None else str(partition[name])
-            escaped = _ESCAPED_IN_PARTITION.sub(lambda match: f"%{ord(match[0]):02X}", text)
-            folder /= f"{name}={escaped or _NULL_PARTITION}"
-        return folder
-
 
 @dataclass(frozen=True)
 class ParquetStore:

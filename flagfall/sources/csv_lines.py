@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flagfall.operators.csv_records import CsvArchive
 from flagfall.schemas import Profile
+from flagfall.sources.csv_archive import CsvArchive, CsvFile, Layout
 from flagfall.sources.local import local_lookup
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -50,12 +50,11 @@ def read_csv_lines(files: Sequence[Location], profile: Profile, scratch: Scratch
         .where(F.col("position") >= F.col("first"))
         .select("file_id", (F.col("position") + F.col("shift")).alias("line_id"), "line")
     )
-    catalog = [
-        {"file_id": n, "path": file.path, "profile": profile.name, "header_line": headers.get(n)}
-        for n, file in enumerate(files)
+    described = [
+        CsvFile(file_id, file.path, Layout.of(profile, headers.get(file_id)))
+        for file_id, file in enumerate(files)
     ]
-    catalog_schema = "file_id bigint, path string, profile string, header_line string"
-    return CsvArchive(local_lookup(spark, catalog, catalog_schema), lines)
+    return CsvArchive(described, lines)
 
 
 def _scan(files: Sequence[Location]) -> DataFrame:
@@ -75,7 +74,7 @@ def _scan(files: Sequence[Location]) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
-def _headers_and_offsets(splits: Sequence[Row]) -> tuple[dict[int, str], list[dict[str, object]]]:
+def _headers_and_offsets(splits: Sequence[Row]) -> tuple[dict[int, str], list[tuple]]:
     """Each file's header, and per split its first record's position and the shift to its index."""
     headers: dict[int, str] = {}
     records_before: Counter[int] = Counter()
@@ -85,6 +84,6 @@ def _headers_and_offsets(splits: Sequence[Row]) -> tuple[dict[int, str], list[di
         header_lines = int(split.split_start == 0 and split.first_line == header)
         first = split.first_position + header_lines
         shift = records_before[split.file_id] - first
-        offsets.append({**{key: split[key] for key in _SPLIT}, "first": first, "shift": shift})
+        offsets.append((split.file_id, split.part, split.split_start, first, shift))
         records_before[split.file_id] += split.lines - header_lines
     return headers, offsets

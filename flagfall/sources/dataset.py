@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.columns import with_common_names
-from flagfall.operators.csv_records import CsvArchive
-from flagfall.operators.partitioning import spread_if_small
-from flagfall.sources.naming import is_csv_column, profile_column
+from flagfall.sources.csv_archive import CsvArchive, CsvFile, Layout
+from flagfall.sources.naming import format_of, profile_of
 from flagfall.storage import Location
 
 # Columns that say which monthly file a trip came in, as opposed to describing the trip.
@@ -82,8 +81,21 @@ class Dataset:
         months = self.table(f"{service}_trips").select("file_month").distinct().collect()
         return {month: self.monthly_file(service, month) for (month,) in sorted(months)}
 
+    def csv_files(self) -> list[CsvFile]:
+        """The delivered CSV files in order of arrival, each under the profile it selects."""
+        deliveries = self.table("source_files").collect()
+        deliveries.sort(key=lambda row: (row.arrived_at, row.file_id))
+        return [
+            CsvFile(
+                row.file_id,
+                row.path,
+                Layout.of(profile_of(row.path, row.is_zones), row.header_line),
+                row.file_month,
+            )
+            for row in deliveries
+            if format_of(row.path) == "csv"
+        ]
+
     def csv_archive(self) -> CsvArchive:
-        """The delivered CSV files, each with the profile that its path and flag select."""
-        files = self.table("source_files").where(is_csv_column())
-        lines = spread_if_small(self.table("csv_lines"))
-        return CsvArchive(files.withColumn("profile", profile_column()), lines)
+        """The delivered CSV files with their lines."""
+        return CsvArchive(self.csv_files(), self.table("csv_lines"))

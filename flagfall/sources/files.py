@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.csv_text import INFERRED_TYPES
 from flagfall.operators.columns import without_nans
-from flagfall.operators.csv_records import (
-    CsvArchive,
-    file_verdicts,
-    typed_records,
-    undeclared_types,
-)
-from flagfall.schemas import PROFILES, YELLOW, ZONES, Profile
+from flagfall.operators.csv_records import header_columns
+from flagfall.schemas import YELLOW, ZONES, Profile
 from flagfall.sources.csv_lines import read_csv_lines
+from flagfall.sources.csv_verdicts import column_types, judge_files
 from flagfall.sources.naming import DEFAULT_MONTH, DEFAULT_YEAR, format_of, monthly_path
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -32,16 +24,6 @@ class RefusedFileError(ValueError):
     """A delivered file is damaged or breaks the rules of its profile."""
 
 
-@dataclass(frozen=True)
-class Inspection:
-    """What checking one CSV file found: why it is refused, or else its columns' types."""
-
-    profile: Profile
-    records: int
-    refusal: str | None
-    types: dict[str, str]
-
-
 def read_csv(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     """A CSV file's records: ``index``, then the header's columns in their own order and spelling.
 
@@ -49,10 +31,11 @@ def read_csv(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     """
     _require(file)
     archive = read_csv_lines([file], profile, scratch)
-    (inspection,) = inspect_files(archive).values()
-    if inspection.refusal:
-        raise RefusedFileError(inspection.refusal)
-    return typed_records(archive, inspection.types, [F.col("line_id").alias("index")])
+    (verdict,) = judge_files(archive)
+    if verdict.refusal:
+        raise RefusedFileError(verdict.refusal)
+    (types,) = column_types(archive)
+    return header_columns(archive.records(), archive, [F.col("line_id").alias("index")], types)
 
 
 def read_parquet(file: Location) -> DataFrame:
@@ -90,50 +73,6 @@ def read_source(file: Location, profile: Profile, scratch: Scratch) -> DataFrame
     return rows
 
 
-def inspect_files(archive: CsvArchive) -> dict[int, Inspection]:
-    """Check every file of an archive and derive the accepted ones' column types, by ``file_id``."""
-    verdicts = file_verdicts(archive).collect()
-    with_undeclared = [
-        verdict.file_id
-        for verdict in verdicts
-        if not verdict.refused and set(verdict.names) - set(PROFILES[verdict.profile].types)
-    ]
-    found = undeclared_types(archive.only(with_undeclared)).collect() if with_undeclared else []
-    inferred = {(row.file_id, row.name): row.data_type for row in found}
-
-    def inspection(verdict: Row) -> Inspection:
-        profile = PROFILES[verdict.profile]
-        if verdict.refused:
-            return Inspection(profile, verdict.records, describe_refusal(verdict), {})
-        types = {
-            name: profile.types.get(name) or inferred.get((verdict.file_id, name), "string")
-            for name in verdict.names
-        }
-        return Inspection(profile, verdict.records, None, types)
-
-    return {verdict.file_id: inspection(verdict) for verdict in sorted(verdicts)}
-
-
-def united_types(inspections: Iterable[Inspection]) -> dict[str, str]:
-    """The columns of several files by name; where files with records differ, the widest type."""
-    united: dict[str, str] = {}
-    for inspection in sorted(inspections, key=lambda inspection: inspection.records == 0):
-        for name, data_type in inspection.types.items():
-            if united.setdefault(name, data_type) != data_type and inspection.records:
-                united[name] = max(united[name], data_type, key=INFERRED_TYPES.index)
-    return united
-
-
-def describe_refusal(verdict: Row) -> str:
-    """Why a row of ``file_verdicts`` is refused, in words."""
-    if not verdict.header_ok:
-        return f"the header lacks a time column of the {verdict.profile} profile"
-    return (
-        f"{verdict.bad_shape} lines have a bad shape and {verdict.bad_value} a bad value;"
-        f" the first has line id {verdict.first_bad_line_id}"
-    )
-
-
 def _require(file: Location) -> None:
     if not file.exists():
         raise FileNotFoundError(file.path)

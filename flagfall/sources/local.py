@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from flagfall.operators.joins import MAX_BROADCAST_BYTES
 
-Rows = Iterable[Mapping[str, object]]
+Rows = Iterable[Sequence[object]]
 
 
 def local_frame(spark: SparkSession, rows: Rows, schema: str) -> DataFrame:
@@ -28,4 +28,6 @@ def local_lookup(spark: SparkSession, rows: Rows, schema: str) -> DataFrame:
 
 
 def _arrow_table(rows: Rows, schema: str) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))

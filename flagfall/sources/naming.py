@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from flagfall.schemas import GREEN, YELLOW, ZONES, Profile
 
 DEFAULT_YEAR = 2021
@@ -29,17 +26,3 @@ def profile_of(path: str, is_zones: bool = False) -> Profile:
     if is_zones:
         return ZONES
     return GREEN if GREEN.name in path.lower() else YELLOW
-
-
-def is_csv_column(path: str = "path") -> Column:
-    """``format_of`` for a table of files: whether each one is a CSV file."""
-    return ~F.lower(path).endswith(".parquet")
-
-
-def profile_column(path: str = "path", is_zones: str = "is_zones") -> Column:
-    """``profile_of`` for a table of files: the name of each one's profile."""
-    return (
-        F.when(F.col(is_zones), ZONES.name)
-        .when(F.lower(path).contains(GREEN.name), GREEN.name)
-        .otherwise(YELLOW.name)
-    )

@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.amounts import sum_amount
-from flagfall.functions.wallclock import HOUR_SECONDS, epoch_seconds, hour_start, month_label
+from flagfall.functions.wallclock import hour_start, month_label
 from flagfall.operators.columns import without_nans
 from flagfall.sinks.parquet import ParquetStore
 from flagfall.streaming.progress import Progress
 from flagfall.streaming.tables import BY_BATCH, append_batch
 
-_ZONE_HOUR = ["pulocationid", "hour_start"]
-
 
 class ClosedHourTotals:
     """The tables ``closed`` and ``late``, and the hours that are still open.
 
-    An hour closes once a pickup more than ``grace`` after its end has been seen. A trip goes to
+    An hour closes once a pickup at least ``grace`` after its end has been seen. A trip goes to
     ``late`` with the reason ``hour_closed`` if it comes in a later batch than that, ``no_pickup``
     if it has no pickup time, and ``clock_ahead`` if it claims to start after the month its file was
     published for; such a clock never closes an hour. Every trip is counted in exactly one place.
@@ -46,51 +44,50 @@ class ClosedHourTotals:
     def write_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Divert the batch's late trips, add the others to their hours, and publish what closed."""
         before = self._states[(batch_id - 1) % 2].read() if batch_id else None
-        was_closed = F.lit(False) if before is None else self._is_closed(before)
-        reason = (
+        open_from = F.lit(None) if before is None else self._first_open_hour(before)
+        trips = without_nans(trips).withColumn(
+            "reason",
             F.when(F.isnull("pickup_at"), "no_pickup")
             .when(month_label("pickup_at") > F.col("file_month"), "clock_ahead")
-            .when(was_closed, "hour_closed")
+            .when(F.col("pickup_at") < open_from, "hour_closed"),
         )
-        trips = without_nans(trips).withColumn("hour_start", hour_start("pickup_at"))
-        trips = trips.withColumn("reason", reason)
         append_batch(self.late, trips.where(F.col("reason").isNotNull()), batch_id)
 
-        pending = trips.where(F.isnull("reason")).select(
-            *_ZONE_HOUR, F.lit(1).alias("trips"), "total_amount", "pickup_at"
-        )
+        pending = trips.where(F.isnull("reason")).withColumn("trips", F.lit(1))
         if before is not None:
-            pending = pending.unionByName(before.where(~was_closed))
+            still_open = before.where(F.col("hour_start") >= open_from)
+            pending = pending.unionByName(still_open, allowMissingColumns=True)
         state = self._states[batch_id % 2]
-        state.replace(
-            pending.groupBy(*_ZONE_HOUR).agg(
-                F.sum("trips").alias("trips"),
-                sum_amount("total_amount"),
-                F.max("pickup_at").alias("pickup_at"),
-            )
-        )
+        state.replace(_hourly_totals(pending))
 
         hours = state.read()
-        append_batch(self.closed, hours.where(self._is_closed(hours)).drop("pickup_at"), batch_id)
+        newly_closed = hours.where(F.col("hour_start") < self._first_open_hour(hours))
+        append_batch(self.closed, newly_closed.drop("pickup_at"), batch_id)
         self._last_batch_note.write_text(str(batch_id))
 
     def account(self) -> DataFrame:
         """Trips and revenue per zone, hour and ``status``: closed, open, or why they are late."""
         hours = self._states[int(self._last_batch_note.read_text()) % 2].read()
-        columns = [*_ZONE_HOUR, "trips", "total_amount"]
-        closed = self.closed.read().select(F.lit("closed").alias("status"), *columns)
-        still_open = hours.where(~self._is_closed(hours)).select(F.lit("open"), *columns)
-        late = (
-            self.late.read()
-            .groupBy("reason", *_ZONE_HOUR)
-            .agg(F.count("*").alias("trips"), sum_amount("total_amount"))
+        still_open = hours.where(F.col("hour_start") >= self._first_open_hour(hours))
+        late = _hourly_totals(self.late.read().withColumn("trips", F.lit(1)), "reason")
+        columns = ["pulocationid", "hour_start", "trips", "total_amount"]
+        return (
+            self.closed.read()
+            .select(F.lit("closed").alias("status"), *columns)
+            .union(still_open.select(F.lit("open"), *columns))
+            .union(late.select("reason", *columns))
         )
-        return closed.union(still_open).union(late)
-
-    def _is_closed(self, hours: DataFrame) -> Column:
-        """Whether ``hour_start`` is closed, given a state; its newest hour is always still open."""
-        (newest,) = hours.agg(epoch_seconds(F.max("pickup_at"))).first()
-        if newest is None:
-            return F.lit(False)
-        hour_end = epoch_seconds("hour_start") + HOUR_SECONDS
-        return hour_end < newest - int(self.grace.total_seconds())
+
+    def _first_open_hour(self, hours: DataFrame) -> Column:
+        """The hour that lies ``grace`` before the newest pickup of a state; null if it is empty."""
+        (first,) = hours.agg(hour_start(F.max("pickup_at") - self.grace).cast("string")).first()
+        return F.lit(first).cast("timestamp_ntz")
+
+
+def _hourly_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum trips, or earlier totals, per zone and hour; ``pickup_at`` becomes the newest pickup."""
+    return rows.groupBy(*keys, "pulocationid", hour_start("pickup_at").alias("hour_start")).agg(
+        F.sum("trips").alias("trips"),
+        sum_amount("total_amount"),
+        F.max("pickup_at").alias("pickup_at"),
+    )
