@@ -1,4 +1,4 @@
-"""The periods and places that the jobs report on unless they are told otherwise."""
+"""The periods and places that the jobs report on; the functions they call take any."""
 
 from datetime import date
 

@@ -7,30 +7,32 @@ tables, and from the shared steps in ``sql_steps/``, which are put in front of i
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 from types import ModuleType
 
 import flagfall
 
-_STEPS = Path(flagfall.__file__).parent / "sql_steps"
-
 
 def sql_definitions(package: ModuleType = flagfall) -> dict[str, str]:
     """A self-contained statement for every job that has one in the package's subpackages."""
-    steps = {path.stem: path.read_text(encoding="utf-8") for path in _STEPS.glob("*.sql")}
-    files = sorted(Path(package.__file__).parent.glob("*/sql/*.sql"))
-    return {path.stem: with_steps(path.read_text(encoding="utf-8"), steps) for path in files}
+    return {name: with_steps(text) for name, text in _read(package, "*/sql/*.sql").items()}
 
 
-def with_steps(statement: str, steps: dict[str, str]) -> str:
+def with_steps(statement: str) -> str:
     """The statement behind a ``WITH`` clause of the steps that it uses, directly or not."""
-    used = dict.fromkeys(_steps_used(statement, steps))
-    if not used:
-        return statement
+    steps = _read(flagfall, "sql_steps/*.sql")
+
+    def used_by(text: str) -> list[str]:
+        names = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text) if name in steps]
+        return [step for name in names for step in (*used_by(steps[name]), name)]
+
+    used = dict.fromkeys(used_by(statement))
     clauses = ",\n".join(f"{name} AS (\n{steps[name]})" for name in used)
-    return f"WITH {clauses}\nSELECT * FROM (\n{statement})"
+    return f"WITH {clauses}\nSELECT * FROM (\n{statement})" if clauses else statement
 
 
-def _steps_used(statement: str, steps: dict[str, str]) -> list[str]:
-    names = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", statement) if name in steps]
-    return [step for name in names for step in (*_steps_used(steps[name], steps), name)]
+@cache
+def _read(package: ModuleType, pattern: str) -> dict[str, str]:
+    files = sorted(Path(package.__file__).parent.glob(pattern))
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}

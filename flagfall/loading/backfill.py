@@ -12,9 +12,10 @@ from flagfall.loading.ingest import Outcome, absent, judged
 from flagfall.operators.csv_records import header_columns, with_file_months
 from flagfall.schemas import YELLOW
 from flagfall.sinks.parquet import ParquetTable
+from flagfall.sources.csv_archive import CsvArchive
 from flagfall.sources.csv_lines import read_csv_lines
 from flagfall.sources.csv_verdicts import Verdict, column_types, judge_files, united_types
-from flagfall.sources.files import read_parquet
+from flagfall.sources.files import index_name, read_parquet
 from flagfall.sources.naming import monthly_path
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -72,8 +73,8 @@ def _write_months(archive: CsvArchive, months: Mapping[str, Verdict], table: Par
     if filled:
         archive = archive.only(filled)
         records = with_file_months(archive.records(), filled)
-        leading = ["file_month", F.col("line_id").alias("index")]
         types = united_types(column_types(archive))
+        leading = ["file_month", F.col("line_id").alias(index_name(types))]
         table.replace_partitions(header_columns(records, archive, leading, types))
     for month in months.keys() - filled.values():
         table.empty_partition(month)

@@ -45,7 +45,13 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 
 def unified_trips(trips: DataFrame) -> DataFrame:
-    """Trips of any service, led by the service and the month in which they were picked up."""
+    """Trips of any service, led by the service and the month in which they were picked up.
+
+    Nearly all trips lie in their file's month and can be written where they are read. Only the
+    strays are shuffled, as every task would otherwise write a tiny file for each stray month.
+    """
     rows = with_pickup_partitions(without_nans(trips), BY_SERVICE_AND_PICKUP_MONTH).drop("file_id")
+    is_stray = F.col("pickup_month") != F.col("file_month")
+    strays = rows.where(is_stray).hint("rebalance", *BY_SERVICE_AND_PICKUP_MONTH)
     others = [name for name in rows.columns if name not in BY_SERVICE_AND_PICKUP_MONTH]
-    return rows.select(*BY_SERVICE_AND_PICKUP_MONTH, *others)
+    return rows.where(~is_stray).union(strays).select(*BY_SERVICE_AND_PICKUP_MONTH, *others)

@@ -30,13 +30,13 @@ class RouteRevenueReport:
 
     def add_trips(self, arrival: str, trips: DataFrame) -> None:
         """Take in a monthly file, under a name that no other file has."""
-        entries = _ledger_entries(arrival, trips.select(*TRIP_KEY, "total_amount"))
+        entries = _ledger_entries(arrival, trips)
         self.trips.replace_partitions(entries)
         self._refresh(entries)
 
     def add_resends(self, arrival: str, resends: DataFrame) -> None:
         """Take in corrections; each trip key's newest one replaces all trips with that key."""
-        entries = _ledger_entries(arrival, resends.select(*TRIP_KEY, "total_amount", *VERSION_TYPES))
+        entries = _ledger_entries(arrival, resends, *VERSION_TYPES)
         self.resends.replace_partitions(entries)
         self._refresh(entries)
 
@@ -60,11 +60,11 @@ class RouteRevenueReport:
             "trips",
             from_hundredths("total_amount_cents").alias("total_amount"),
         )
-        # A day has at most one row per route, so it makes one file, and days are written in parallel.
+        # A day has at most one row per route, so one task can write it as one file.
         tasks = days.sparkSession.sparkContext.defaultParallelism
         self.report.replace_partitions(days.repartition(tasks, "pickup_date"))
 
 
-def _ledger_entries(arrival: str, rows: DataFrame) -> DataFrame:
-    dated = with_pickup_partitions(rows, ["pickup_date", "pickup_month"])
-    return dated.withColumn("arrival", F.lit(arrival))
+def _ledger_entries(arrival: str, rows: DataFrame, *more_columns: str) -> DataFrame:
+    entries = rows.select(F.lit(arrival).alias("arrival"), *TRIP_KEY, "total_amount", *more_columns)
+    return with_pickup_partitions(entries, ["pickup_date", "pickup_month"])

@@ -21,7 +21,8 @@ def weekly_pattern(history: DataFrame) -> DataFrame:
     share of the city, times how much that share differs on the weekday.
     """
     days = history.withColumn("weekday", F.weekday("pickup_date"))
-    city = (
+    # One row per weekday.
+    city = F.broadcast(
         days.groupBy("weekday", "pickup_date")
         .agg(F.sum("pickups").alias("pickups"))
         .groupBy("weekday")

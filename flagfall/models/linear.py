@@ -125,7 +125,11 @@ class ChanceModel(LinearModel):
     def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
         by_outcome = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
         return LogisticRegression(
-            family="binomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=15
+            family="binomial",
+            weightCol="weight",
+            regParam=penalty,
+            standardization=False,
+            maxIter=15,
         ).fit(cells.selectExpr("features", by_outcome).where("weight > 0"))
 
     def _apply(self, examples: DataFrame, location: Location) -> DataFrame:

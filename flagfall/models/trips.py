@@ -24,7 +24,10 @@ _PLACE_AND_TIME = {
 }
 
 # The two together can bend from a fixed cost on short trips to a cost per mile on long ones.
-_DISTANCE = {"log_miles": "ln(greatest(trip_distance, 0.01))", "log1p_miles": "log1p(trip_distance)"}
+_DISTANCE = {
+    "log_miles": "ln(greatest(trip_distance, 0.01))",
+    "log1p_miles": "log1p(trip_distance)",
+}
 
 FARE = AmountModel(
     "fare_amount",

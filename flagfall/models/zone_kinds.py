@@ -46,10 +46,11 @@ def cluster_profiles(profiles: DataFrame, kinds: int = 4) -> DataFrame:
     else:
         assigned = profiles.withColumn("mean", F.col("profile"))
 
+    # At most ``kinds`` rows.
     names = assigned.groupBy("mean").agg(F.min("pulocationid").alias("cluster_id"))
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(names, "mean").select(
+    return assigned.join(F.broadcast(names), "mean").select(
         "pulocationid", "trips", "cluster_id", distance.alias("distance")
     )
 
@@ -59,7 +60,7 @@ def _k_means(profiles: DataFrame, kinds: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=kinds, seed=seed, tol=0, maxIter=MAX_ITERATIONS).fit(points)
+        return KMeans(k=kinds, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS).fit(points)
 
     models = map_concurrently(profiles.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

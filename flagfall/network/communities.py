@@ -72,10 +72,10 @@ def _regroup(links: DataFrame, strength: ByZone, community: ByZone, unit: ByZone
 
 def _best_moves(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Per unit, the ``destination`` that would raise modularity most if no other unit moved."""
-    neighbours = members.toDF("target", "other", "other_weight", "destination", "destination_weight")
+    far_ends = members.toDF("target", "other", "other_weight", "destination", "destination_weight")
     ties = (
         links.join(members, "source")
-        .join(neighbours, "target")
+        .join(far_ends, "target")
         .where("unit != other")
         .groupBy("unit", "weight", "home", "home_weight", "destination", "destination_weight")
         .agg(F.sum("trips").alias("tie"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.quoting import identifier
-from flagfall.storage import stored_within
+from flagfall.storage import Location
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 100_000
 
 # A key with more than this share of the rows is hot, and is spread over this many join keys.
 HOT_KEY_SHARE = 0.001
@@ -24,15 +27,15 @@ def join_lookup(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many, possibly skewed rows to a stored lookup that has few rows per key.
+    """Join many, possibly skewed rows to a lookup that has few rows per key.
 
-    A lookup whose files are small is broadcast. A larger one is shuffled, and the hot keys of
-    ``rows`` are salted so that no task receives all rows of one key. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``; the keys appear once in the result.
+    The lookup must be a projection, filter or aggregate of one table. If that is measured to be
+    small, it is broadcast. Otherwise it is shuffled, and the hot keys of ``rows`` are salted so
+    that no task receives all rows of one key. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``; the keys appear once in the result.
     """
     right_keys = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    is_small = stored_within(lookup, MAX_BROADCAST_BYTES)
-    if is_small:
+    if _is_small(lookup):
         lookup = F.broadcast(lookup)
     elif not rows.isStreaming:
         rows, lookup = _salt_hot_keys(rows, lookup, keys)
@@ -44,6 +47,15 @@ def join_lookup(
     return joined.drop("_salt", *right_keys.values())
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    """Whether the lookup's files are small or, if it does not come from files, its rows few."""
+    files = lookup.inputFiles()
+    if not files:
+        return lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    sizes = (Location(lookup.sparkSession, unquote(uri)).size() for uri in files)
+    return all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+
+
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -48,7 +48,7 @@ def daily_zone_series(
     last_day: date,
     measures: Mapping[str, Column],
 ) -> DataFrame:
-    """Aggregates per ``locationid`` and ``pickup_date`` of a period, with 0 where nothing counts."""
+    """Aggregates per ``locationid`` and ``pickup_date`` of a period, 0 without trips."""
     observed = (
         trips.where(on_days("pickup_at", first_day, last_day))
         .groupBy(

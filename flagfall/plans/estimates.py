@@ -81,4 +81,5 @@ def busiest_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     )
     services = routes.groupBy("service").agg(F.sum("estimated_trips").alias("service_trips"))
     is_notable = F.col("estimated_trips") >= min_share * F.col("service_trips")
-    return routes.join(services, "service").where(is_notable)
+    # One row per service.
+    return routes.join(F.broadcast(services), "service").where(is_notable)

@@ -66,7 +66,7 @@ def top_pickup_zone(trips: DataFrame, zones: DataFrame, day: date) -> DataFrame:
 def daily_route_tips(
     trips: DataFrame, zones: DataFrame, pickup_loc: str, first_day: date, last_day: date
 ) -> DataFrame:
-    """Revenue and tips from one pickup label per day and dropoff label, highest summed tip first."""
+    """Revenue and tips from one pickup label per day and dropoff label, most tips first."""
     in_time = trips.where(on_days("pickup_at", first_day, last_day))
     chosen = with_zone(in_time, zones.where(zone_label() == pickup_loc), "pickup", "left_semi")
     return (

@@ -92,7 +92,7 @@ def weekday_hour_demand(trips: DataFrame, first_day: date, last_day: date) -> Da
 
 
 def hourly_zone_balance(trips: DataFrame) -> DataFrame:
-    """Departures and arrivals per zone id and hour, and arrivals minus departures since midnight."""
+    """Departures and arrivals per zone id and hour, and the net arrivals since midnight."""
 
     def movement(zone_id: str, time: str, is_arrival: bool) -> Column:
         return F.struct(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import defaults
-from flagfall.quality import billing, completeness, deliveries, plausibility, zones
+from flagfall.operators.columns import with_common_names
+from flagfall.quality import billing, completeness, deliveries, keys, plausibility, zones
 from flagfall.sinks.parquet import ParquetStore, store_as_table
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.naming import ZONE_LOOKUP_PATH
@@ -73,6 +74,17 @@ def match_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.match_reversed_trips(Dataset(spark, data_dir).trips("yellow"))
 
 
+def trip_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often the trip key repeats, and how often its rows then differ."""
+    return keys.trip_key_conflicts(Dataset(spark, data_dir).all_trips())
+
+
+def preview_resend_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what merging the green resends would insert and correct, without writing anything."""
+    data = Dataset(spark, data_dir)
+    return keys.resend_effects(data.trips("green"), with_common_names(data.table("green_resends")))
+
+
 def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trips and revenue that zone reports drop because an id has no zone."""
     data = Dataset(spark, data_dir)

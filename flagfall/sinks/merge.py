@@ -1,11 +1,10 @@
-"""Row-level changes to a partitioned table. Both can be repeated after a stop without harm."""
+"""Changes inside a partitioned table. Each can be repeated after a stop without harm."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flagfall.operators.columns import conform
 from flagfall.operators.joins import join_lookup
@@ -43,6 +42,20 @@ def append_unseen(table: ParquetTable, rows: DataFrame, keep_copies: bool = True
         table.append(rows if keep_copies else rows.distinct())
 
 
+def compact(table: ParquetTable, **partition: object) -> None:
+    """Rewrite the small files that many appends leave as few well-sized ones.
+
+    Keyword arguments, such as ``pickup_month="2025-11"``, limit this to some partitions.
+    """
+    table.finish_stopped_rewrite()
+    rows = table.read()
+    for name, value in partition.items():
+        if name not in table.partition_by:
+            raise ValueError(f"{name} is not a partition column")
+        rows = rows.where(rows[name].eqNullSafe(value))
+    table.rewrite_partitions(rows.hint("rebalance", *table.partition_by))
+
+
 def _not_among(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that equal no stored row.
 
@@ -53,7 +66,7 @@ def _not_among(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFram
         side.selectExpr("xxhash64(*) AS fingerprint", "struct(*) AS row")
         for side in (rows, conform(stored, rows.schema))
     )
-    offered_prints, held_prints = (side.select("fingerprint").distinct() for side in (offered, held))
-    shared = scratch.store(held_prints.join(offered_prints, "fingerprint", "left_semi"))
+    new, old = (side.select("fingerprint").distinct() for side in (offered, held))
+    shared = scratch.store(old.join(new, "fingerprint", "left_semi"))
     seen = scratch.store(join_lookup(held, shared, ["fingerprint"], "left_semi").distinct())
     return join_lookup(offered, seen, ["fingerprint", "row"], "left_anti").select("row.*")

@@ -149,9 +149,8 @@ class ParquetStore:
         self, name: str, partition_by: Sequence[str] = (), *, batch_size: int = DEFAULT_BATCH_SIZE
     ) -> ParquetTable:
         """The table of that name. Any name maps to a folder of its own directly in the store."""
-        if not name:
-            raise ValueError("a table needs a name")
-        return ParquetTable(self.folder / quote(name, safe="").replace(".", "%2E"), partition_by)
+        escaped = quote(name, safe="").replace(".", "%2E") or "%"
+        return ParquetTable(self.folder / escaped, partition_by)
 
 
 def store_as_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -22,7 +22,7 @@ _SPLIT = ["file_id", "part", "split_start"]
 
 
 def read_csv_lines(files: Sequence[Location], profile: Profile, scratch: Scratch) -> CsvArchive:
-    """An archive in which ``file_id`` is the position in ``files`` and ``line_id`` the record index.
+    """An archive whose ``file_id`` is the position in ``files``, and ``line_id`` a record index.
 
     The index counts a file's non-empty lines below the header from 0, without gaps. A folder
     stands for one file delivered in parts: they follow in name order, and each may start with the
@@ -80,8 +80,9 @@ def _headers_and_offsets(splits: Sequence[Row]) -> tuple[dict[int, str], list[tu
     records_before: Counter[int] = Counter()
     offsets = []
     for split in sorted(splits):
+        opens_part = split.split_start == 0 or split.file_id not in headers
         header = headers.setdefault(split.file_id, split.first_line)
-        header_lines = int(split.split_start == 0 and split.first_line == header)
+        header_lines = int(opens_part and split.first_line == header)
         first = split.first_position + header_lines
         shift = records_before[split.file_id] - first
         offsets.append((split.file_id, split.part, split.split_start, first, shift))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -16,8 +18,8 @@ from flagfall.sources.naming import DEFAULT_MONTH, DEFAULT_YEAR, format_of, mont
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
 
-# Spark's error conditions for a file that is not, or not wholly, Parquet.
-_UNREADABLE_PARQUET = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
+# Spark's error conditions for a file that is cut short, damaged or in another format.
+_UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
 
 
 class RefusedFileError(ValueError):
@@ -32,10 +34,14 @@ def read_csv(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     _require(file)
     archive = read_csv_lines([file], profile, scratch)
     (verdict,) = judge_files(archive)
+    names = verdict.file.layout.names
     if verdict.refusal:
         raise RefusedFileError(verdict.refusal)
+    if not names or len({name.lower() for name in names}) < len(names):
+        raise RefusedFileError("the header is missing or repeats a name")
     (types,) = column_types(archive)
-    return header_columns(archive.records(), archive, [F.col("line_id").alias("index")], types)
+    index = F.col("line_id").alias(index_name(names))
+    return header_columns(archive.records(), archive, [index], types)
 
 
 def read_parquet(file: Location) -> DataFrame:
@@ -59,18 +65,23 @@ def read_zones(file: Location, scratch: Scratch) -> DataFrame:
 def read_source(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     """A file in the format that its name ends in. Parquet files ignore the profile.
 
-    The whole file is checked first, so that damage is found before a load clears its target.
+    The whole file is decoded first, so that damage is found before a load clears its target.
     """
-    if format_of(file.name) == "csv":
-        return read_csv(file, profile, scratch)
     try:
+        if format_of(file.name) == "csv":
+            return read_csv(file, profile, scratch)
         rows = read_parquet(file)
         rows.write.format("noop").mode("append").save()
+        return rows
     except (Py4JJavaError, PySparkException) as error:
-        if any(condition in str(error) for condition in _UNREADABLE_PARQUET):
-            raise RefusedFileError("the file cannot be read as Parquet") from error
+        if any(condition in str(error) for condition in _UNREADABLE):
+            raise RefusedFileError(f"it cannot be read as {format_of(file.name)}") from error
         raise
-    return rows
+
+
+def index_name(header_names: Iterable[str]) -> str:
+    """What the record index is called: ``index``, or ``level_0`` if the file uses that name."""
+    return "level_0" if "index" in map(str.lower, header_names) else "index"
 
 
 def _require(file: Location) -> None:

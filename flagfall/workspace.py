@@ -38,7 +38,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 class Scratch:
     """A new, uniquely named folder for intermediate tables; a ``with`` block removes it on exit.
 
-    Such folders are the only thing the library ever deletes.
+    The library deletes nothing else; replacing a table is left to Spark's own overwrite.
     """
 
     def __init__(self, spark: SparkSession, parent: Location | None = None) -> None:
