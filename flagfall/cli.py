@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +39,7 @@ def _parser() -> ArgumentParser:
     store.add_argument("--jdbc-url", help="keep the table in this relational database")
     loader.add_argument("--year", type=int, help="the year of the yellow file to load")
     loader.add_argument("--month", type=int, help="the month of the yellow file to load")
-    loader.add_argument("--url", help="load this path below the delivery folder instead")
+    loader.add_argument("--url", help="load this path, relative to the delivery folder, instead")
     loader.add_argument("--is-zones", action="store_true", help="read a CSV as a zone lookup")
     loader.add_argument("--target-table", help="the table to load")
     loader.add_argument("--batch-size", type=int, help="rows per batch sent to a database")
@@ -48,6 +49,7 @@ def _parser() -> ArgumentParser:
     runner.set_defaults(command=_run)
     runner.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
     runner.add_argument("data_dir", help="the folder that holds the tables")
+    runner.add_argument("--warehouse", help="the folder for the tables that the job keeps, if any")
     runner.add_argument("--output", help="store the result as a table here instead of showing it")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -73,7 +75,10 @@ def _store(spark: SparkSession, options: Namespace) -> Store:
 
 def _run(options: Namespace) -> int:
     spark = build_session()
-    result = all_jobs()[options.job](spark, options.data_dir)
+    job = all_jobs()[options.job]
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=options.warehouse)
+    result = job(spark, options.data_dir)
     if options.output:
         ParquetTable(Location(spark, options.output)).replace(result)
     else:

@@ -32,7 +32,8 @@ def backfill_csv_months(
 
     Every accepted file replaces its own month; a refused or absent one stops no other. Columns
     are united by name, so headers may drift. All months share one pass to read, one to check and
-    one to write, which keeps the cluster busy although a gzip file cannot be split.
+    one to write, which keeps the cluster busy although a gzip file cannot be split. One that
+    cannot even be decompressed therefore fails the run, before anything is written.
     """
     paths = _monthly_paths(first_month, last_month)
     outcomes = {month: absent(path) for month, path in paths.items() if not (base / path).exists()}

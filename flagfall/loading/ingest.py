@@ -49,7 +49,7 @@ def ingest(
     profile: Profile | None = None,
     mode: Mode = "replace",
 ) -> Outcome:
-    """Load the CSV or Parquet file at ``path`` below the delivery folder ``base``.
+    """Load the CSV or Parquet file at ``path``, relative to the delivery folder ``base``.
 
     Unless given, the profile follows from ``path`` alone. Replacing leaves one copy however often
     it runs; appending removes nothing, so a second run doubles the rows. An absent or refused file
@@ -58,7 +58,7 @@ def ingest(
     write = {"replace": target.replace, "append": target.append}[mode]
     with Scratch(base.spark) as scratch:
         try:
-            rows = read_source(base / path, profile or profile_of(path), scratch)
+            rows = read_source(base.resolve(path), profile or profile_of(path), scratch)
         except FileNotFoundError:
             return absent(path)
         except RefusedFileError as error:

@@ -51,7 +51,7 @@ def unified_trips(trips: DataFrame) -> DataFrame:
     strays are shuffled, as every task would otherwise write a tiny file for each stray month.
     """
     rows = with_pickup_partitions(without_nans(trips), BY_SERVICE_AND_PICKUP_MONTH).drop("file_id")
-    is_stray = F.col("pickup_month") != F.col("file_month")
+    is_stray = ~F.col("pickup_month").eqNullSafe(F.col("file_month"))
     strays = rows.where(is_stray).hint("rebalance", *BY_SERVICE_AND_PICKUP_MONTH)
     others = [name for name in rows.columns if name not in BY_SERVICE_AND_PICKUP_MONTH]
     return rows.where(~is_stray).union(strays).select(*BY_SERVICE_AND_PICKUP_MONTH, *others)

@@ -1,4 +1,7 @@
-"""Table upkeep over a data folder. Each job writes new tables and returns what it reads back."""
+"""Table upkeep over a data folder.
+
+Each job writes below ``output_dir``, by default a new shared folder, and returns the stored rows.
+"""
 
 from __future__ import annotations
 
@@ -8,42 +11,51 @@ from flagfall.maintenance import derived, resends
 from flagfall.maintenance.route_revenue import RouteRevenueReport
 from flagfall.operators.columns import with_common_names
 from flagfall.operators.partitioning import BY_PICKUP_MONTH
-from flagfall.sinks.parquet import ParquetStore, store_as_table
+from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import FILE_COLUMNS, Dataset
 
 
-def trips_with_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the yellow trips with their pickup and dropoff zones attached, for reporting."""
     data = Dataset(spark, data_dir)
     labelled = derived.labelled_trips(data.trips("yellow"), data.zones())
-    return store_as_table(labelled, "trips_with_routes")
+    return ParquetStore.at(spark, output_dir).save("trips_with_routes", labelled)
 
 
-def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each yellow trip once, however often it was sent or appended."""
     trips = Dataset(spark, data_dir).table("yellow_trips")
-    return store_as_table(derived.distinct_trips(trips), "distinct_trips")
+    return ParquetStore.at(spark, output_dir).save("distinct_trips", derived.distinct_trips(trips))
 
 
-def unify_trip_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_trip_services(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store yellow and green trips in one table, divided by service and pickup month."""
     unified = derived.unified_trips(Dataset(spark, data_dir).all_trips())
-    return store_as_table(unified, "unified_trips", derived.BY_SERVICE_AND_PICKUP_MONTH)
+    store = ParquetStore.at(spark, output_dir)
+    return store.save("unified_trips", unified, derived.BY_SERVICE_AND_PICKUP_MONTH)
 
 
-def upsert_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_resent_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the green trips, then merge their corrections in by the trips' natural key."""
     data = Dataset(spark, data_dir)
-    table = ParquetStore.new(spark, "corrections").table("green_trips", BY_PICKUP_MONTH)
+    table = ParquetStore.at(spark, output_dir).table("corrected_green_trips", BY_PICKUP_MONTH)
     resends.store_base_trips(table, data.table("green_trips").drop(*FILE_COLUMNS))
     resends.merge_resends(table, data.table("green_resends"))
     return table.read().drop("issued_at", *table.partition_by)
 
 
-def refresh_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_route_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the green route revenue report current as each month and then the resends arrive."""
     data = Dataset(spark, data_dir)
-    report = RouteRevenueReport(ParquetStore.new(spark, "route_revenue"), data.zones())
+    report = RouteRevenueReport(ParquetStore.at(spark, output_dir), data.zones())
     for month, trips in data.monthly_files("green").items():
         report.add_trips(month, with_common_names(trips))
     report.add_resends("resends", with_common_names(data.table("green_resends")))

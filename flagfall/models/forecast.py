@@ -18,9 +18,14 @@ def weekly_pattern(history: DataFrame) -> DataFrame:
     """``forecast_pickups`` per zone and weekday, from an unbroken series of daily ``pickups``.
 
     It is the city's median total on that weekday, which holidays do not move, times the zone's
-    share of the city, times how much that share differs on the weekday.
+    share of the city, times how much that share differs on the weekday. A freak day, such as one
+    on which a meter sent one trip thousands of times, weighs no more than two busy ones.
     """
-    days = history.withColumn("weekday", F.weekday("pickup_date"))
+    zone = Window.partitionBy("locationid")
+    busy_day = F.greatest(F.percentile("pickups", 0.9).over(zone), F.lit(5))
+    days = history.withColumns(
+        {"weekday": F.weekday("pickup_date"), "pickups": F.least("pickups", 2 * F.ceil(busy_day))}
+    )
     # One row per weekday.
     city = F.broadcast(
         days.groupBy("weekday", "pickup_date")
@@ -28,7 +33,6 @@ def weekly_pattern(history: DataFrame) -> DataFrame:
         .groupBy("weekday")
         .agg(F.sum("pickups").alias("city_pickups"), F.median("pickups").alias("typical_day"))
     )
-    zone = Window.partitionBy("locationid")
     share = F.sum("pickups").over(zone) / F.greatest(F.sum("city_pickups").over(zone), F.lit(1))
     lift = (F.col("pickups") + PRIOR_PICKUPS) / (share * F.col("city_pickups") + PRIOR_PICKUPS)
     return (

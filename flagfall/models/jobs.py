@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.defaults import FIRST_DAY, TRAINING_END
 from flagfall.models import forecast, trips, unusual_trips, zone_kinds
-from flagfall.sinks.parquet import store_as_table
+from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import Dataset
 from flagfall.workspace import new_folder
 
@@ -41,8 +41,11 @@ def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_kinds.cluster_profiles(profiles)
 
 
-def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn what ordinary trips look like, and score every trip by how far it lies from that."""
     all_trips = Dataset(spark, data_dir).all_trips()
-    baselines = store_as_table(unusual_trips.learn_baselines(all_trips), "trip_baselines")
+    store = ParquetStore.at(spark, output_dir)
+    baselines = store.save("trip_baselines", unusual_trips.learn_baselines(all_trips))
     return unusual_trips.score_trips(all_trips, baselines)

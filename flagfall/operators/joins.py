@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.quoting import identifier
@@ -26,13 +26,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    only_if: Column | bool = True,
 ) -> DataFrame:
     """Join many, possibly skewed rows to a lookup that has few rows per key.
 
     The lookup must be a projection, filter or aggregate of one table. If that is measured to be
     small, it is broadcast. Otherwise it is shuffled, and the hot keys of ``rows`` are salted so
     that no task receives all rows of one key. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``; the keys appear once in the result.
+    ``left_anti``. ``only_if`` narrows a match beyond equal keys, which appear once in the result.
     """
     right_keys = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     if _is_small(lookup):
@@ -42,8 +43,8 @@ def join_lookup(
         right_keys["_salt"] = "_lookup_salt"
 
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{identifier(a)} {equals} {b}" for a, b in right_keys.items())
-    joined = rows.join(lookup.withColumnsRenamed(right_keys), F.expr(condition), how)
+    same_keys = " AND ".join(f"{identifier(a)} {equals} {b}" for a, b in right_keys.items())
+    joined = rows.join(lookup.withColumnsRenamed(right_keys), F.expr(same_keys) & only_if, how)
     return joined.drop("_salt", *right_keys.values())
 
 

@@ -1,4 +1,7 @@
-"""The reports, applied to the tables of a data folder."""
+"""The reports, applied to the tables of a data folder.
+
+Those that keep tables write them below ``output_dir``, by default a new shared folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall import defaults
 from flagfall.operators.columns import with_common_names
 from flagfall.plans import estimates, questions, revenue, tips, traffic
-from flagfall.sinks.parquet import store_as_table
+from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import Dataset
 
 _QUESTION_PERIOD = (defaults.QUESTION_START, defaults.QUESTION_END)
@@ -63,11 +66,13 @@ def daily_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_top_pickup_zones(data.all_trips(), data.zones())
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the monthly revenue per service and pickup zone, with its change over the month."""
     data = Dataset(spark, data_dir)
     report = revenue.monthly_zone_revenue(data.all_trips(), data.zones())
-    return store_as_table(report, "monthly_zone_revenue")
+    return ParquetStore.at(spark, output_dir).save("monthly_zone_revenue", report)
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +141,13 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_trip_quantiles(Dataset(spark, data_dir).all_trips())
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's routes, and estimate from these the routes per day and month."""
     sketches = estimates.daily_route_sketches(Dataset(spark, data_dir).all_trips())
-    return estimates.distinct_routes(store_as_table(sketches, "daily_route_sketches"))
+    stored = ParquetStore.at(spark, output_dir).save("daily_route_sketches", sketches)
+    return estimates.distinct_routes(stored)
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The checks, applied to the tables of a data folder."""
+"""The checks, applied to the tables of a data folder.
+
+Those that keep tables write them below ``output_dir``, by default a new shared folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall import defaults
 from flagfall.operators.columns import with_common_names
 from flagfall.quality import billing, completeness, deliveries, keys, plausibility, zones
-from flagfall.sinks.parquet import ParquetStore, store_as_table
+from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.naming import ZONE_LOOKUP_PATH
 
@@ -48,19 +51,24 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.vendor_feed_gaps(trips, defaults.FIRST_DAY, defaults.LAST_DAY)
 
 
-def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_rule_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store plausible and implausible trips apart, and count the failures per monthly file."""
     data = Dataset(spark, data_dir)
-    store = ParquetStore.new(spark, "screening")
-    clean, quarantine = store.table("clean"), store.table("quarantine")
+    store = ParquetStore.at(spark, output_dir)
+    clean, quarantine = store.table("clean_trips"), store.table("quarantined_trips")
     plausibility.screen_trips(data.all_trips(), data.zones(), clean, quarantine)
     return plausibility.violation_counts(clean.read(), quarantine.read())
 
 
-def route_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_distance_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Flag yellow trips whose distance is implausible for their own route."""
     trips = Dataset(spark, data_dir).trips("yellow")
-    quartiles = store_as_table(plausibility.route_distance_quartiles(trips), "route_quartiles")
+    store = ParquetStore.at(spark, output_dir)
+    quartiles = store.save("route_quartiles", plausibility.route_distance_quartiles(trips))
     return plausibility.route_distance_outliers(trips, quartiles)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flagfall.functions.quoting import identifier
 from flagfall.operators.columns import conform
 from flagfall.operators.joins import join_lookup
 from flagfall.sinks.parquet import ParquetTable
@@ -18,15 +20,15 @@ def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     The key must determine the partition. Only the partitions that the rows fall in are rewritten.
     """
     table.finish_stopped_rewrite()
-    rows = rows.hint("rebalance", *table.partition_by)
-    if not table.exists():
-        table.append(rows)
-        return
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch(table.location.spark) as scratch:
         changes = scratch.store(rows)
+        incoming = changes.hint("rebalance", *table.partition_by)
+        if not table.exists():
+            table.append(incoming)
+            return
         stored = table.read_partitions_of(changes)
         kept = join_lookup(stored, changes.select(*keys), keys, "left_anti", nulls_match=True)
-        table.rewrite_partitions(kept.unionByName(changes))
+        table.rewrite_partitions(kept.unionByName(incoming))
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame, keep_copies: bool = True) -> None:
@@ -62,11 +64,14 @@ def _not_among(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFram
     Both sides are large, but they rarely overlap much. So only 8-byte fingerprints are shuffled,
     and the few stored rows that share one with an offered row are then compared in full.
     """
-    offered, held = (
-        side.selectExpr("xxhash64(*) AS fingerprint", "struct(*) AS row")
-        for side in (rows, conform(stored, rows.schema))
-    )
-    new, old = (side.select("fingerprint").distinct() for side in (offered, held))
-    shared = scratch.store(old.join(new, "fingerprint", "left_semi"))
-    seen = scratch.store(join_lookup(held, shared, ["fingerprint"], "left_semi").distinct())
-    return join_lookup(offered, seen, ["fingerprint", "row"], "left_anti").select("row.*")
+    fingerprint = "xxhash64(*) AS _fingerprint"
+    offered = rows.selectExpr("*", fingerprint)
+    held = conform(stored, rows.schema).selectExpr("struct(*) AS row", fingerprint)
+    new, old = (side.select("_fingerprint").distinct() for side in (offered, held))
+    shared = scratch.store(old.join(new, "_fingerprint", "left_semi"))
+
+    suspects = join_lookup(held, shared, ["_fingerprint"], "left_semi")
+    seen = scratch.store(suspects.groupBy("_fingerprint").agg(F.collect_set("row").alias("_seen")))
+    is_seen = F.array_contains("_seen", F.struct(*map(identifier, rows.columns)))
+    unseen = join_lookup(offered, seen, ["_fingerprint"], "left_anti", only_if=is_seen)
+    return unseen.drop("_fingerprint")

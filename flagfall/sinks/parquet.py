@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -22,7 +23,7 @@ _REWRITES = "_rewrites"
 _PUBLISHED_NOTE = "_PUBLISHED"
 
 # What Spark leaves in an output folder: data files, partition folders and hidden bookkeeping.
-_TABLE_ENTRY = re.compile(r"part-.*|[^=]+=.*|[_.].*")
+_TABLE_ENTRY = re.compile(r"part-.*|[^=]+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
 # How Spark spells a partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,9 +42,11 @@ class ParquetTable:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self._noted_schema() is not None or bool(self.location.visible_children())
 
     def read(self) -> DataFrame:
+        """The stored rows. A folder that another tool wrote is read by its files' footers."""
         reader = self.location.spark.read
         schema = self._noted_schema()
         if schema is None:
@@ -57,6 +60,7 @@ class ParquetTable:
         return self.read().where(in_partitions_of(rows, self.partition_by))
 
     def replace(self, rows: DataFrame) -> None:
+        """Replace rows and schema. A folder that holds anything but a table is left alone."""
         foreign = [e.name for e in self.location.children() if not _TABLE_ENTRY.fullmatch(e.name)]
         if foreign:
             raise FileExistsError(f"{self.location.path} is not a table: it holds {foreign[0]}")
@@ -64,8 +68,12 @@ class ParquetTable:
         self._note_schema(rows.schema)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows by column name; a column that is new to the table is null in older rows."""
         self.finish_stopped_rewrite()
-        self._write(self._admit(rows), "append")
+        # Appends share a working folder per attempt number, and commit whatever they find in it.
+        # A number of its own keeps this one from adopting the files of one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+        self._write(self._admit(rows), "append", **attempt)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
@@ -141,9 +149,9 @@ class ParquetStore:
     folder: Location
 
     @classmethod
-    def new(cls, spark: SparkSession, label: str) -> ParquetStore:
-        """An empty store in the session's shared folder."""
-        return cls(new_folder(spark, label))
+    def at(cls, spark: SparkSession, path: str | None = None) -> ParquetStore:
+        """The store at a path, or without one a new store in the session's shared folder."""
+        return cls(Location(spark, path) if path else new_folder(spark, "tables"))
 
     def table(
         self, name: str, partition_by: Sequence[str] = (), *, batch_size: int = DEFAULT_BATCH_SIZE
@@ -152,9 +160,8 @@ class ParquetStore:
         escaped = quote(name, safe="").replace(".", "%2E") or "%"
         return ParquetTable(self.folder / escaped, partition_by)
 
-
-def store_as_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as a table in the session's shared folder, and return them as read back."""
-    table = ParquetTable(new_folder(rows.sparkSession, name), partition_by)
-    table.replace(rows)
-    return table.read()
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a table, and return its rows as read back."""
+        table = self.table(name, partition_by)
+        table.replace(rows)
+        return table.read()

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.schemas import Profile
@@ -33,16 +33,7 @@ def read_csv_lines(files: Sequence[Location], profile: Profile, scratch: Scratch
     """
     spark = scratch.folder.spark
     spooled = scratch.store(_scan(files), **_SPOOL_OPTIONS)
-    splits = (
-        spooled.groupBy(*_SPLIT)
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("position").alias("first_position"),
-            F.min_by("line", "position").alias("first_line"),
-        )
-        .collect()
-    )
-    headers, offsets = _headers_and_offsets(splits)
+    headers, offsets = _headers_and_offsets(spooled)
 
     offset_schema = "file_id bigint, part string, split_start bigint, first bigint, shift bigint"
     lines = (
@@ -74,17 +65,27 @@ def _scan(files: Sequence[Location]) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
-def _headers_and_offsets(splits: Sequence[Row]) -> tuple[dict[int, str], list[tuple]]:
-    """Each file's header, and per split its first record's position and the shift to its index."""
+def _headers_and_offsets(spooled: DataFrame) -> tuple[dict[int, str], list[tuple]]:
+    """Each file's header, and per split its first record's position and the shift to its index.
+
+    This collects one row per input split: as many as Spark itself holds to plan the scan.
+    """
+    splits = sorted(spooled.groupBy(*_SPLIT).agg(F.min("position"), F.count("*")).collect())
+    part_starts = {part: start for _, part, _, start, _ in reversed(splits)}
+    opening = spooled.where(F.col("position").isin(set(part_starts.values())))
+    first_lines = {
+        part: line
+        for part, position, line in opening.select("part", "position", "line").collect()
+        if position == part_starts[part]
+    }
+
     headers: dict[int, str] = {}
     records_before: Counter[int] = Counter()
     offsets = []
-    for split in sorted(splits):
-        opens_part = split.split_start == 0 or split.file_id not in headers
-        header = headers.setdefault(split.file_id, split.first_line)
-        header_lines = int(opens_part and split.first_line == header)
-        first = split.first_position + header_lines
-        shift = records_before[split.file_id] - first
-        offsets.append((split.file_id, split.part, split.split_start, first, shift))
-        records_before[split.file_id] += split.lines - header_lines
+    for file_id, part, split_start, start, lines in splits:
+        header = headers.setdefault(file_id, first_lines[part])
+        header_lines = int(start == part_starts[part] and first_lines[part] == header)
+        first = start + header_lines
+        offsets.append((file_id, part, split_start, first, records_before[file_id] - first))
+        records_before[file_id] += lines - header_lines
     return headers, offsets

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def resolve(self, path: str) -> Location:
+        """A path below this folder, unless it is absolute or names a file system of its own."""
+        return Location(self.spark, path) if re.match(r"([\w+.-]+:)?/", path) else self / path
+
     @cached_property
     def hadoop_path(self) -> JavaObject:
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -9,8 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flagfall.session import changed_settings
 from flagfall.storage import Location
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+# RocksDB lets state outgrow the executors' memory, and its change log keeps commits small.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(
     folder: Location, schema: StructType | str, max_files_per_batch: int = 10_000
@@ -26,19 +37,29 @@ class Progress:
     """Where a stream saves how far it got, and how often it looks for more.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without, it
-    takes in what has arrived and then ends.
+    takes in what has arrived and then ends. ``state_partitions`` fixes, for the life of the
+    checkpoint, how many tasks hold a running aggregate; by default it is the session's number of
+    shuffle partitions.
     """
 
     checkpoint: Location
     interval: str | None = None
+    state_partitions: int | None = None
+
+    def start(self, stream: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
+        """Start or resume a stream, handing each batch and its id to ``write_batch``."""
+        return self._start(stream, write_batch, "append")
+
+    def start_aggregate(self, totals: DataFrame, write_batch: BatchWriter) -> StreamingQuery:
+        """``start`` for a running aggregate; each batch holds the groups that have changed."""
+        settings = dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        # A query copies the session's settings when it starts.
+        with changed_settings(totals.sparkSession, settings):
+            return self._start(totals, write_batch, "update")
 
-    def start(
-        self,
-        stream: DataFrame,
-        write_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Start or resume the stream, handing each batch and its id to ``write_batch``."""
+    def _start(self, stream: DataFrame, write_batch: BatchWriter, mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
         return writer.foreachBatch(write_batch).start(checkpointLocation=self.checkpoint.path)

@@ -63,4 +63,4 @@ def _publish(
 ) -> StreamingQuery:
     """Upsert changed groups into a table partitioned ``BY_REPORT_MONTH``, that of the first key."""
     rows = totals.withColumn("report_month", month_label(keys[0]))
-    return progress.start(rows, lambda changed, _: upsert(report, changed, keys), "update")
+    return progress.start_aggregate(rows, lambda changed, _: upsert(report, changed, keys))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 
 from flagfall.definitions import with_steps
+from flagfall.session import changed_settings
 from flagfall.sources.dataset import TABLE_SCHEMAS
 from flagfall.sources.local import local_frame
 
@@ -78,15 +79,9 @@ def plan_of(frame) -> str:
     return plan.getvalue()
 
 
-@contextmanager
 def setting(spark, key, value):
-    """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    """Change one session setting for the length of a ``with`` block."""
+    return changed_settings(spark, {key: value})
 
 
 def connect(data_dir):

@@ -127,6 +127,14 @@ def test_a_refused_file_changes_nothing(spark, tmp_path, base, table, name, cont
     assert shared_folder(spark).children() == before
 
 
+def test_only_the_given_path_selects_the_profile(tmp_path, base, table):
+    file = tmp_path / "evergreen" / "trips.csv"
+    write_csv(file, HEADER, "1")
+    assert ingest(base / "evergreen", file.name, table).status == "loaded"
+    assert ingest(base / "elsewhere", file.as_uri(), table).status == "refused"
+    assert ingest(base / "elsewhere", str(file), table, YELLOW).status == "loaded"
+
+
 def test_an_absent_file_creates_no_table(base, table):
     assert ingest(base, "nothing.csv", table).status == "absent"
     assert ingest(base, "nothing.parquet", table).status == "absent"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from flagfall.defaults import FIRST_DAY, TRAINING_END
 from flagfall.models import forecast, jobs, trips, unusual_trips, zone_kinds
-from flagfall.sinks.parquet import store_as_table
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.local import local_frame
 from tests.support import make_trips, query, rows, sorted_rows
@@ -96,6 +95,14 @@ def test_later_pickups_do_not_change_the_forecast(spark, small_data):
     assert forecasts(data.all_trips()) == forecasts(earlier)
 
 
+def test_a_freak_day_barely_moves_the_forecast(spark):
+    days = [(zone, FIRST_DAY + timedelta(n), 100) for zone in (1, 2) for n in range(91)]
+    days[0] = (1, FIRST_DAY, 1_000_000)
+    history = local_frame(spark, days, "locationid bigint, pickup_date date, pickups bigint")
+    forecasts = [value for (value,) in rows(forecast.weekly_pattern(history), "forecast_pickups")]
+    assert forecasts == pytest.approx([100] * 14, rel=0.05)
+
+
 @pytest.mark.parametrize("folder", ["small_data", "medium_data"])
 def test_zones_lie_nearest_to_their_own_clusters_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -126,10 +133,10 @@ def test_there_are_no_more_clusters_than_different_profiles(spark, empty_data):
     assert jobs.cluster_zones_by_hour(spark, empty_data).isEmpty()
 
 
-def test_planted_faults_score_high_for_the_right_reason(spark, medium_data):
+def test_planted_faults_score_high_for_the_right_reason(spark, medium_data, store):
     ordinary = Dataset(spark, medium_data).all_trips()
     baselines = unusual_trips.learn_baselines(ordinary.where("file_month < '2025-12'"))
-    baselines = store_as_table(baselines, "baselines")
+    baselines = store.save("baselines", baselines)
     unseen = ordinary.where("file_month = '2025-12'")
     assert unusual_trips.score_trips(unseen, baselines).agg(F.median("score")).first()[0] < 2
 

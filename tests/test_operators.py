@@ -13,7 +13,7 @@ from flagfall.functions.labels import zone_label
 from flagfall.functions.wallclock import hour_start, month_label, trip_seconds
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import exact_percentiles, first_per_key
-from flagfall.sinks.parquet import store_as_table
+from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.local import local_frame
 from tests.support import make_trips, make_zones, plan_of, rows, setting, sorted_rows
 
@@ -35,7 +35,7 @@ def skewed(spark):
 @pytest.fixture(scope="module")
 def lookup(spark):
     keys = spark.range(3_000).selectExpr("nullif(id, 0) AS key", "-id AS value")
-    return store_as_table(keys, "a lookup 100%")
+    return ParquetStore.at(spark).save("a lookup 100%", keys)
 
 
 def test_a_small_lookup_is_broadcast_whatever_the_session_says(spark, skewed, lookup):

@@ -1,10 +1,11 @@
-"""Working folders lie in the shared folder, and only they are ever removed."""
+"""Working folders, concurrent jobs and temporary settings."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from flagfall.concurrency import map_concurrently
+from flagfall.session import changed_settings
 from flagfall.workspace import Scratch, new_folder, shared_folder
 
 
@@ -34,3 +35,10 @@ def test_concurrent_jobs_keep_their_order_and_report_failures(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_changed_settings_are_put_back(spark):
+    before = spark.conf.getAll
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.flagfall.new": "x"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
