@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import day_of
 from flagfall.operators.columns import own_names, without_nans
-from flagfall.operators.partitioning import with_pickup_partitions
+from flagfall.operators.partitioning import clustered, with_pickup_partitions
 from flagfall.operators.zones import with_route
 from flagfall.schemas import ROUTE
 from flagfall.sources.dataset import FILE_COLUMNS
@@ -52,6 +52,6 @@ def unified_trips(trips: DataFrame) -> DataFrame:
     """
     rows = with_pickup_partitions(without_nans(trips), BY_SERVICE_AND_PICKUP_MONTH).drop("file_id")
     is_stray = ~F.col("pickup_month").eqNullSafe(F.col("file_month"))
-    strays = rows.where(is_stray).hint("rebalance", *BY_SERVICE_AND_PICKUP_MONTH)
+    strays = clustered(rows.where(is_stray), BY_SERVICE_AND_PICKUP_MONTH)
     others = [name for name in rows.columns if name not in BY_SERVICE_AND_PICKUP_MONTH]
     return rows.where(~is_stray).union(strays).select(*BY_SERVICE_AND_PICKUP_MONTH, *others)

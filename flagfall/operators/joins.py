@@ -9,15 +9,18 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.quoting import identifier
+from flagfall.functions.quoting import array_literal, identifier
 from flagfall.storage import Location
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_ROWS = 100_000
 
-# A key with more than this share of the rows is hot, and is spread over this many join keys.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SALTS = 512
+# Rows are counted in this many buckets of keys. A key gets one salt per such share of all rows.
+KEY_BUCKETS = 2**16
+SHARE_PER_SALT = 0.001
+
+# The hot keys of a stream cannot be known beforehand, so all of its keys are spread a little.
+STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -38,8 +41,11 @@ def join_lookup(
     right_keys = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     if _is_small(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
+    else:
+        salts = _salts_per_key(rows, keys)
+        # Unlike a random salt, the partition id is the same when a lost task is computed again.
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         right_keys["_salt"] = "_lookup_salt"
 
     equals = "<=>" if nulls_match else "="
@@ -57,18 +63,20 @@ def _is_small(lookup: DataFrame) -> bool:
     return all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one salt, and the lookup's rows of that key every salt."""
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many salts a key is spread; the expression applies to either side of the join.
+
+    Fewer than ``1 / SHARE_PER_SALT`` buckets can need a second salt, so the lookup barely grows.
+    """
+    if rows.isStreaming:
+        return F.lit(STREAM_SALTS)
     # Equal numbers of different widths hash differently, so both sides hash the rows' types.
     key_types = rows.select(*map(identifier, keys)).dtypes
     key_hash = F.xxhash64(*(F.col(identifier(key)).try_cast(to) for key, to in key_types))
-    # One pass without a shuffle finds at most 1 / HOT_KEY_SHARE hashes, all hot ones among them.
-    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot), HOT_KEY_SALTS).otherwise(1)
-    # Unlike a random salt, the partition id is the same when a lost task is computed again.
-    return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    bucket = F.pmod(key_hash, KEY_BUCKETS).cast("int")
+
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() / SHARE_PER_SALT)
+    hot = dict(counts.select("bucket", needed.alias("salts")).where("salts > 1").collect())
+    salts = F.map_from_arrays(array_literal(hot, "int"), array_literal(hot.values(), "int"))
+    return F.coalesce(F.try_element_at(salts, bucket), F.lit(1))

@@ -1,4 +1,4 @@
-"""Derive the partition columns of trip tables, and prune by them."""
+"""Derive the partition columns of trip tables, and cluster and prune by them."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from flagfall.operators.columns import own_names
 BY_PICKUP_MONTH = ("pickup_month",)
 BY_PICKUP_DATE = ("pickup_date",)
 
+WRITERS_PER_PARTITION = 16
+
 
 def with_pickup_partitions(trips: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Add whichever of ``pickup_month`` and ``pickup_date`` a table is partitioned by.
@@ -28,6 +30,12 @@ def with_pickup_partitions(trips: DataFrame, partition_by: Sequence[str]) -> Dat
     return trips.withColumns({name: derived[name] for name in partition_by if name in derived})
 
 
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle scattered rows so that a few tasks write each partition, rather than all or one."""
+    salted = rows.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
+
+
 def in_partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A condition on partition columns that keeps the values these rows have, null included.
 

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and streams repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # On one machine, files are small and opening one is cheap, so scans are split more finely.

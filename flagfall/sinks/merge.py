@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.quoting import identifier
 from flagfall.operators.columns import conform
 from flagfall.operators.joins import join_lookup
+from flagfall.operators.partitioning import clustered
 from flagfall.sinks.parquet import ParquetTable
 from flagfall.workspace import Scratch
 
@@ -22,7 +23,7 @@ def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     table.finish_stopped_rewrite()
     with Scratch(table.location.spark) as scratch:
         changes = scratch.store(rows)
-        incoming = changes.hint("rebalance", *table.partition_by)
+        incoming = clustered(changes, table.partition_by)
         if not table.exists():
             table.append(incoming)
             return

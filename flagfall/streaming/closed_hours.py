@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.concurrency import run_concurrently
 from flagfall.functions.amounts import sum_amount
 from flagfall.functions.wallclock import hour_start, month_label
 from flagfall.operators.columns import without_nans
@@ -51,14 +52,16 @@ class ClosedHourTotals:
             .when(month_label("pickup_at") > F.col("file_month"), "clock_ahead")
             .when(F.col("pickup_at") < open_from, "hour_closed"),
         )
-        append_batch(self.late, trips.where(F.col("reason").isNotNull()), batch_id)
-
         pending = trips.where(F.isnull("reason")).withColumn("trips", F.lit(1))
         if before is not None:
             still_open = before.where(F.col("hour_start") >= open_from)
             pending = pending.unionByName(still_open, allowMissingColumns=True)
         state = self._states[batch_id % 2]
-        state.replace(_hourly_totals(pending))
+        run_concurrently(
+            trips.sparkSession,
+            lambda: state.replace(_hourly_totals(pending)),
+            lambda: append_batch(self.late, trips.where(F.col("reason").isNotNull()), batch_id),
+        )
 
         hours = state.read()
         newly_closed = hours.where(F.col("hour_start") < self._first_open_hour(hours))

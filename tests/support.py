@@ -29,6 +29,7 @@ _ORDINARY_TRIP = {
     "trip_distance double": 2.0,
     "fare_amount double": 10.0,
     "tip_amount double": 2.0,
+    "tolls_amount double": 0.0,
     "total_amount double": 12.0,
 }
 

@@ -76,7 +76,9 @@ def test_an_older_version_never_overwrites_a_newer_one(data, store, feed):
     assert_holds(table, "SELECT * FROM winning_resends", data)
 
 
-def test_route_revenue_counts_every_trip_once(data, store, feed):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_route_revenue_counts_every_trip_once(data, store, feed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("flagfall.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     report = store.table("report", reports.BY_REPORT_MONTH)
     batches = halves(data.trips("yellow"), "file_month = '2025-11'")
     zones = data.zones()
