@@ -1,68 +1,67 @@
-"""Load a delivered file into a table, or run one of the jobs on a data folder."""
+"""Check and load delivered files, or run one of the jobs on a data folder."""
 
 from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import fields
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from flagfall.jobs import all_jobs
+from flagfall.loading.backfill import BY_FILE_MONTH, backfill_csv_months
+from flagfall.loading.ingest import Outcome
 from flagfall.loading.requests import LoadRequest, load
+from flagfall.operators.csv_records import bad_records
 from flagfall.session import build_session
 from flagfall.sinks.catalog import CatalogStore
 from flagfall.sinks.jdbc import JdbcStore
 from flagfall.sinks.parquet import ParquetStore, ParquetTable
 from flagfall.sinks.table import Store
+from flagfall.sources.csv_lines import read_csv_lines
+from flagfall.sources.csv_verdicts import judge_files
+from flagfall.sources.naming import profile_of
 from flagfall.storage import Location
+from flagfall.workspace import Scratch
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    options = _parser().parse_args(argv)
-    return options.command(options)
-
-
-def _parser() -> ArgumentParser:
+    """Run one command. The exit status is 1 if a file was absent or refused."""
     parser = ArgumentParser(prog="flagfall", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    _describe_load(commands.add_parser("load", help="load one CSV or Parquet file into a table"))
+    _describe_backfill(commands.add_parser("backfill", help="load a range of yellow CSV months"))
+    _describe_check(commands.add_parser("check", help="show why a CSV file would be refused"))
+    _describe_run(commands.add_parser("run", help="run a job on a data folder"))
+    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    options = parser.parse_args(argv)
+    return options.command(options)
+
 
-    loader = commands.add_parser("load", help="load one CSV or Parquet file into a table")
-    loader.set_defaults(command=_load, **vars(LoadRequest()))
-    loader.add_argument("deliveries", help="the folder that files are delivered to")
-    store = loader.add_mutually_exclusive_group(required=True)
+def _describe_load(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_load, **vars(LoadRequest()))
+    parser.add_argument("deliveries", help="the folder that files are delivered to")
+    store = parser.add_mutually_exclusive_group(required=True)
     store.add_argument("--warehouse", help="keep the table as Parquet in this folder")
     store.add_argument("--database", help="keep the table in this database of Spark's catalog")
     store.add_argument("--jdbc-url", help="keep the table in this relational database")
-    loader.add_argument("--year", type=int, help="the year of the yellow file to load")
-    loader.add_argument("--month", type=int, help="the month of the yellow file to load")
-    loader.add_argument("--url", help="load this path, relative to the delivery folder, instead")
-    loader.add_argument("--is-zones", action="store_true", help="read a CSV as a zone lookup")
-    loader.add_argument("--target-table", help="the table to load")
-    loader.add_argument("--batch-size", type=int, help="rows per batch sent to a database")
-    loader.add_argument("--mode", choices=["replace", "append"], default="replace")
-
-    runner = commands.add_parser("run", help="run a job on a data folder")
-    runner.set_defaults(command=_run)
-    runner.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
-    runner.add_argument("data_dir", help="the folder that holds the tables")
-    runner.add_argument("--warehouse", help="the folder for the tables that the job keeps, if any")
-    runner.add_argument("--output", help="store the result as a table here instead of showing it")
-
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
-    return parser
+    parser.add_argument("--year", type=int, help="the year of the yellow file to load")
+    parser.add_argument("--month", type=int, help="the month of the yellow file to load")
+    parser.add_argument("--url", help="load this path, relative to the delivery folder, instead")
+    parser.add_argument("--is-zones", action="store_true", help="read a CSV as a zone lookup")
+    parser.add_argument("--target-table", help="the table to load")
+    parser.add_argument("--batch-size", type=int, help="rows per batch sent to a database")
+    parser.add_argument("--mode", choices=["replace", "append"], default="replace")
 
 
 def _load(options: Namespace) -> int:
     spark = build_session()
     request = LoadRequest(*(getattr(options, field.name) for field in fields(LoadRequest)))
     base = Location(spark, options.deliveries)
-    outcome = load(request, base, _store(spark, options), options.mode)
-    print(outcome.status, outcome.path, outcome.reason or "")
-    return 0 if outcome.status == "loaded" else 1
+    return _report([load(request, base, _store(spark, options), options.mode)])
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
@@ -70,7 +69,57 @@ def _store(spark: SparkSession, options: Namespace) -> Store:
         return JdbcStore(spark, options.jdbc_url)
     if options.database:
         return CatalogStore(spark, options.database)
-    return ParquetStore(Location(spark, options.warehouse))
+    return ParquetStore.at(spark, options.warehouse)
+
+
+def _describe_backfill(parser: ArgumentParser) -> None:
+    def month(text: str) -> date:
+        return date.fromisoformat(f"{text}-01")
+
+    parser.set_defaults(command=_backfill)
+    parser.add_argument("deliveries", help="the folder that files are delivered to")
+    parser.add_argument("table", help="the folder of the table, which is kept by month")
+    parser.add_argument("first", type=month, help="the first month, as YYYY-MM")
+    parser.add_argument("last", type=month, help="the last month, as YYYY-MM")
+
+
+def _backfill(options: Namespace) -> int:
+    spark = build_session()
+    base = Location(spark, options.deliveries)
+    table = ParquetTable(Location(spark, options.table), BY_FILE_MONTH)
+    return _report(backfill_csv_months(base, table, options.first, options.last).values())
+
+
+def _report(outcomes: Collection[Outcome]) -> int:
+    for outcome in outcomes:
+        print(*filter(None, (outcome.path, outcome.status, outcome.reason)), sep=": ")
+    return int(any(outcome.status != "loaded" for outcome in outcomes))
+
+
+def _describe_check(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_check)
+    parser.add_argument("path", help="the CSV file")
+    parser.add_argument("--is-zones", action="store_true", help="read it as a zone lookup")
+
+
+def _check(options: Namespace) -> int:
+    spark = build_session()
+    profile = profile_of(options.path, options.is_zones)
+    with Scratch(spark) as scratch:
+        archive = read_csv_lines([Location(spark, options.path)], profile, scratch)
+        (verdict,) = judge_files(archive)
+        print(verdict.refusal or f"all {verdict.records} records are good")
+        if verdict.first_bad_line_id is not None:
+            bad_records(archive).drop("file_id").orderBy("line_id").show(truncate=False)
+    return int(verdict.refusal is not None)
+
+
+def _describe_run(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("--warehouse", help="the folder for the tables that the job keeps, if any")
+    parser.add_argument("--output", help="store the result as a table here instead of showing it")
 
 
 def _run(options: Namespace) -> int:
