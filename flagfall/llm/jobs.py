@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm import line_chunks, mixing, packing, quality, simhash
-from flagfall.llm.frames import sample_labels
+from flagfall.llm import (
+    licences,
+    line_chunks,
+    mixing,
+    packing,
+    quality,
+    search,
+    sharding,
+    simhash,
+    templates,
+    toxicity,
+)
+from flagfall.llm.frames import sample_labels, settle
 from flagfall.storage import Location
 
 SHINGLE_WORDS = 3
@@ -22,6 +33,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
 
+# The labels of one fold are never learnt from, so that they can judge the toxicity scores.
+FOLDS = 4
+HELD_OUT_FOLD = 2
+
+SHARDS = 16
+
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``pages`` or ``embeddings``, with whatever columns it has."""
@@ -98,3 +119,64 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_classes(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return templates.extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "template_chars",
+        "markup_chars",
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's toxicity: ``predicted`` by the common threshold, ``flagged`` by its language's."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("lang_threshold"),
+        "flagged",
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a place in shards of near equal bytes, with equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    manifest, _ = settle(
+        read_table(spark, data_dir, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("long") + 1).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        )
+    )
+    return sharding.assign_shards(manifest, SHARDS, F.col("text_hash"), F.col("size")).select(
+        "record.doc_id",
+        "record.size",
+        "record.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the vector of every twentieth id, the exact best matches among all other vectors."""
+    vectors = search.quantize(read_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it is a known licence, and which licence notices it carries."""
+    docs = read_table(spark, data_dir, "documents")
+    findings = licences.scan_licences(docs, licences.built_in_catalogue(spark))
+    return findings.withColumn("notices", F.array_join("notices", ","))
