@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import join_side, keyed_records, let, positions, row_key, settle
+from flagfall.llm.frames import keyed_records, let, positions, row_key, settle
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import first_per_key
 
@@ -27,8 +27,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 
     Chunks have at least ``min_lines`` lines, and ``2 * min_lines - 1`` on average. Of the chunks
     with equal bytes, the first by ``doc_id`` (null first) and line stays. Hashes only nominate
-    chunks, so the bytes of all others never leave their task. ``removed`` lists ``first_line``,
-    from 0, and ``lines``.
+    the chunks whose bytes are compared. ``removed`` lists ``first_line``, from 0, and ``lines``.
 
     A chunk with fewer than two non-blank lines always stays, so null, empty and one-line texts come
     back as they are, however long. A later copy of a whole text comes back empty. Rows equal in id
@@ -36,33 +35,29 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     if min_lines < 2:
         raise ValueError("a chunk needs at least two lines")
-    texts = docs.select(row_key(), "text")
-    lines = F.split("text", "\n")
-
-    hashed = let(lines, lambda lines: _hashed_chunks(lines, min_lines))
-    chunks, _ = settle(texts.select("key", F.inline(hashed)))
+    hashed = let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, min_lines))
+    chunks, _ = settle(docs.select(row_key(), "text").select("key", F.inline(hashed)))
     repeated, _ = settle(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects, n_suspects = settle(join_lookup(chunks, repeated, ["digest"], "left_semi"))
+    suspects, _ = settle(join_lookup(chunks, repeated, ["digest"], "left_semi"))
 
     def per_document(some_suspects: DataFrame) -> DataFrame:
         spans = F.sort_array(F.collect_set("span")).alias("spans")
-        return join_side(some_suspects.groupBy("key").agg(spans), n_suspects)
+        return some_suspects.groupBy("key").agg(spans).hint("shuffle_hash")
 
-    contents = texts.join(per_document(suspects), "key").select(
+    # Both joins ask for whole records, so Spark shuffles them once and reads that shuffle twice.
+    records = keyed_records(docs)
+    lines = let(F.col("record"), lambda record: F.split(record["text"], "\n"))
+    contents = records.join(per_document(suspects), "key").select(
         "key", F.inline(let(lines, lambda lines: _with_contents(lines, F.col("spans"))))
     )
     originals = first_per_key(contents, ["content"], ["key", "span"])
     repeats = suspects.join(originals, ["key", "span"], "left_anti")
 
     text, spans = F.col("record.text"), F.col("spans")
-    return (
-        keyed_records(docs)
-        .join(per_document(repeats), "key", "left")
-        .select(
-            "record",
-            F.when(spans.isNull(), text).otherwise(_without(text, spans)).alias("text"),
-            F.coalesce(spans, F.array()).alias("removed"),
-        )
+    return records.join(per_document(repeats), "key", "left").select(
+        "record",
+        F.when(spans.isNull(), text).otherwise(_without(text, spans)).alias("text"),
+        F.coalesce(spans, F.array()).alias("removed"),
     )
 
 
