@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,7 @@ def join_lookup(
     how: str = "inner",
     nulls_match: bool = False,
     only_if: Column | bool = True,
+    narrow_rows: int | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed rows to a lookup that has few rows per key.
 
@@ -37,9 +37,11 @@ def join_lookup(
     small, it is broadcast. Otherwise it is shuffled, and the hot keys of ``rows`` are salted so
     that no task receives all rows of one key. ``how`` is ``inner``, ``left``, ``left_semi`` or
     ``left_anti``. ``only_if`` narrows a match beyond equal keys, which appear once in the result.
+    If the lookup has only a few short columns and is already counted, ``narrow_rows`` says so.
     """
     right_keys = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    if _is_small(lookup):
+    is_small = _is_small(lookup) if narrow_rows is None else narrow_rows <= MAX_BROADCAST_ROWS
+    if is_small:
         lookup = F.broadcast(lookup)
     else:
         salts = _salts_per_key(rows, keys)
@@ -55,12 +57,24 @@ def join_lookup(
 
 
 def _is_small(lookup: DataFrame) -> bool:
-    """Whether the lookup's files are small or, if it does not come from files, its rows few."""
-    files = lookup.inputFiles()
-    if not files:
-        return lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    sizes = (Location(lookup.sparkSession, unquote(uri)).size() for uri in files)
-    return all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+    """Whether the lookup has few rows and few bytes. Small source files prove that without a job."""
+    if _comes_from_small_files(lookup):
+        return True
+    size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+    rows, size = lookup.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), size).first()
+    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+
+
+def _comes_from_small_files(lookup: DataFrame) -> bool:
+    rows = size = 0
+    for uri in lookup.inputFiles():
+        if not uri.endswith(".parquet"):
+            return False
+        file_rows, file_size = Location(lookup.sparkSession, unquote(uri)).parquet_totals()
+        rows, size = rows + file_rows, size + file_size
+        if rows > MAX_BROADCAST_ROWS or size > MAX_BROADCAST_BYTES:
+            return False
+    return rows > 0
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -44,8 +44,12 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def size(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+    def parquet_totals(self) -> tuple[int, int]:
+        """A Parquet file's rows and uncompressed bytes, from its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self.hadoop_path)
+        groups = footer.getBlocks().toArray()
+        return sum(g.getRowCount() for g in groups), sum(g.getTotalByteSize() for g in groups)
 
     def children(self) -> list[Location]:
         """A folder's entries in name order, fully qualified. A file lists as itself."""

@@ -50,6 +50,13 @@ def test_a_lookup_without_files_is_measured_in_rows(spark, skewed, count):
     assert ("BroadcastHashJoin" in plan) == (count == 10)
 
 
+def test_a_lookup_is_measured_by_its_own_rows_and_not_by_its_files(spark, store, skewed):
+    keys = store.save("keys", spark.range(500_000).selectExpr("id DIV 100 AS key"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert "Broadcast" not in plan_of(join_lookup(skewed, keys, ["key"]))
+        assert "Broadcast" in plan_of(join_lookup(skewed, keys.where("key < 9"), ["key"]))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
