@@ -14,7 +14,7 @@ from itertools import count, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import settle, uniform
+from flagfall.llm.frames import let, settle, uniform
 
 # Sampled keys per range. With the number of ranges, this bounds all that is collected.
 OVERSAMPLING = 8
@@ -59,7 +59,7 @@ def assign_shards(
     limit = min(tolerance * total / shards, max_range_size)
     splitters, ranges = _split_until_fit(weights, limit, largest)
 
-    places = _constant(_places(ranges, shards, total), "struct<shard: int, first_slot: long>")
+    places = _constant(placed, _places(ranges, shards, total), "struct<shard int, first_slot long>")
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
     place = F.get(places, "range")
     return _with_range(placed, splitters).select(
@@ -98,7 +98,7 @@ def _split_until_fit(
         # New ranges aim at half the limit, so sampling error makes few of them overfull.
         unit = limit / 2 / OVERSAMPLING
         is_drawn = uniform("position", F.lit(draw)) * unit < F.col("size")
-        is_wanted = _constant([at in overfull for at in range(len(splitters) + 1)], "boolean")
+        is_wanted = _constant(ranged, [n in overfull for n in range(len(splitters) + 1)], "boolean")
         sample = ranged.where(is_drawn & F.get(is_wanted, "range")).collect()
         sample.sort(key=lambda row: _in_order(row.position))
         drawn = {at: list(rows) for at, rows in groupby(sample, lambda row: row.range)}
@@ -137,19 +137,21 @@ def _places(ranges: Sequence[Row], shards: int, total: int) -> list[dict[str, in
 def _with_range(rows: DataFrame, splitters: Sequence[Position]) -> DataFrame:
     """Add ``range``, the number of splitters up to the row's position, by binary search."""
     position_type = rows.schema["position"].dataType.simpleString()
-    table = _constant([{"key": key, "id": doc_id} for key, doc_id in splitters], position_type)
-    strides = _constant([2**bit for bit in reversed(range(len(splitters).bit_length()))], "int")
+    table = _constant(rows, [{"key": key, "id": doc_id} for key, doc_id in splitters], position_type)
+    strides = F.array(*(F.lit(2**bit) for bit in range(len(splitters).bit_length(), -1, -1)))
 
     def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(table, passed + stride - 1) <= F.col("position")
+        is_passed = F.get("splitters", passed + stride - 1) <= F.col("position")
         return F.when(is_passed, passed + stride).otherwise(passed)
 
-    return rows.withColumn("range", F.aggregate(strides, F.lit(0), advance))
+    number = F.aggregate(strides, F.lit(0), advance).alias("range")
+    return rows.withColumn("splitters", table).select(*rows.columns, number)
 
 
-def _constant(values: Sequence[object], element_type: str) -> Column:
-    """An array that the optimizer folds into a single literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+def _constant(rows: DataFrame, values: Sequence[object], element_type: str) -> Column:
+    """An array for use with these rows. As a subquery it is built once, however long it is."""
+    array = F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    return rows.sparkSession.range(1, numPartitions=1).select(array).scalar()
 
 
 def _in_order(position: Position) -> list[tuple]:
