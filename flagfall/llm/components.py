@@ -24,7 +24,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges, n_edges = settle(_hook_to_least_parent(edges))
         least = edges.groupBy("node").agg(F.min("parent").alias("grandparent"))
         least, n_nodes = settle(least.withColumnRenamed("node", "parent"))
-        lifted = join_lookup(edges, least, ["parent"], "left")
+        lifted = join_lookup(edges, least, ["parent"], "left", narrow_rows=n_nodes)
         if n_edges == n_nodes and lifted.where("grandparent IS NOT NULL").isEmpty():
             return edges.withColumnRenamed("parent", "root")
         edges = lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,14 @@ def settle(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored.coalesce(max(cores, rows // NARROW_ROWS_PER_TASK)), rows
 
 
+def join_settled(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """Join rows whose keys may be hot to a narrow lookup: broadcast if it counts few, else salted."""
+    lookup, count = settle(lookup)
+    return joins.join_lookup(rows, lookup, keys, how, nulls_match, narrow_rows=count)
+
+
 def join_side(narrow: DataFrame, entries: int) -> DataFrame:
     """Prepare a table of so many fixed-width entries, and no hot key, for a join with texts.
 

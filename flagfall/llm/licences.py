@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.quoting import array_literal
 from flagfall.llm import licence_texts
-from flagfall.llm.frames import let, row_key, settle
-from flagfall.operators.joins import join_lookup
+from flagfall.llm.frames import join_settled, let, row_key
 
 # Spellings that mean the same in a licence, as they read without blanks and punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -59,7 +58,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows are all returned, and no rows give no rows.
     """
     entries = catalogue.select("licence", canonical_digest(F.col("text")).alias("digest")).dropna()
-    known, _ = settle(entries.groupBy("digest").agg(F.min("licence").alias("licence")))
+    known = entries.groupBy("digest").agg(F.min("licence").alias("licence"))
 
     def text_then_lines(wording: Column) -> Column:
         return F.array_prepend(F.split(wording, "\n"), F.replace(wording, F.lit("\n")))
@@ -69,7 +68,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         "key", (F.col("line") == 0).alias("entire"), _digest(F.col("wording")).alias("digest")
     )
     entire = F.col("entire")
-    findings = join_lookup(digests, known, ["digest"], "left").where("entire OR licence IS NOT NULL")
+    findings = join_settled(digests, known, ["digest"], "left").where(entire | ~F.isnull("licence"))
     per_text = findings.groupBy("key").agg(
         F.count_if(entire).cast("int").alias("rows"),
         F.max(F.when(entire, F.col("digest"))).alias("digest"),

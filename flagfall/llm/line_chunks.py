@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import keyed_records, let, positions, row_key, settle
-from flagfall.operators.joins import join_lookup
+from flagfall.llm.frames import join_settled, keyed_records, let, positions, row_key, settle
 from flagfall.operators.ranking import first_per_key
 
 # The rolling hash is a polynomial over so many lines, modulo a prime.
@@ -37,8 +36,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         raise ValueError("a chunk needs at least two lines")
     hashed = let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, min_lines))
     chunks, _ = settle(docs.select(row_key(), "text").select("key", F.inline(hashed)))
-    repeated, _ = settle(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects, _ = settle(join_lookup(chunks, repeated, ["digest"], "left_semi"))
+    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
+    suspects, _ = settle(join_settled(chunks, repeated, ["digest"], "left_semi"))
 
     def per_document(some_suspects: DataFrame) -> DataFrame:
         spans = F.sort_array(F.collect_set("span")).alias("spans")

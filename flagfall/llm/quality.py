@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import row_key, settle, with_copies
+from flagfall.llm.frames import join_settled, row_key, settle, with_copies
 from flagfall.llm.text_signals import text_signals
-from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import first_per_key
 
 MIN_WORDS = 50
@@ -83,11 +82,11 @@ def judge(
     signals, _ = settle(measure(docs, stratum))
     cutoffs = calibrate(signals, labels, rules, confidence)
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "max_grade")))
-    limits, _ = settle(cutoffs.groupBy("stratum").agg(by_rule.alias("max_grades")))
+    limits = cutoffs.groupBy("stratum").agg(by_rule.alias("limits"))
 
-    broken = [F.when(r.grade() > F.try_element_at("max_grades", F.lit(r.name)), r.name) for r in rules]
+    broken = [F.when(r.grade() > F.try_element_at("limits", F.lit(r.name)), r.name) for r in rules]
     return (
-        join_lookup(signals, limits, ["stratum"], "left", nulls_match=True)
+        join_settled(signals, limits, ["stratum"], "left", nulls_match=True)
         .select(*signals.columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )

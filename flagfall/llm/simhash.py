@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.components import component_roots
-from flagfall.llm.frames import join_side, keyed_records, row_key, settle, with_copies
+from flagfall.llm.frames import join_settled, join_side, keyed_records, row_key, settle, with_copies
 from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import first_per_key
 from flagfall.sources.local import local_lookup
@@ -50,11 +50,11 @@ def near_duplicate_classes(
     links = close_links(prints.select("fingerprint"), max_distance, max_bucket)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
 
-    rooted = join_lookup(prints, roots, ["fingerprint"], "left")
+    rooted = join_settled(prints, roots, ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
-    shared, _ = settle(classes.where("rows > 1").drop("rows"))
-    return join_lookup(rooted, shared, ["root"], "left").select(
+    shared = classes.where("rows > 1").drop("rows")
+    return join_settled(rooted, shared, ["root"], "left").select(
         *rooted.columns, F.coalesce("least", "doc_id").alias("component_id")
     )
 
@@ -96,7 +96,7 @@ def close_links(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCK
     bucket = ["open_bits", "shared_bits"]
     members, _ = settle(prints.distinct().withColumn("open_bits", F.lit(_ALL_BITS).cast("long")))
     masks, comparable = [_ALL_BITS], []
-    while masks:
+    while True:
         splits = [(mask, part) for mask in masks for part in _open_masks(mask, max_distance)]
         splits = local_lookup(prints.sparkSession, splits, "open_bits long, part long")
         members = members.join(splits, "open_bits").selectExpr(
@@ -105,16 +105,18 @@ def close_links(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCK
         if comparable:
             members = members.distinct()
         sizes = members.groupBy(*bucket).count()
-        crowded, _ = settle(sizes.where(F.col("count") > max_bucket).drop("count"))
+        crowded, n_crowded = settle(sizes.where(F.col("count") > max_bucket).drop("count"))
         comparable.append(
-            join_lookup(members, crowded, bucket, "left_anti")
+            join_lookup(members, crowded, bucket, "left_anti", narrow_rows=n_crowded)
             .repartition(*bucket)
             .groupBy(*bucket)
             .agg(F.collect_list("fingerprint").alias("members"))
         )
+        if not n_crowded:
+            break
         masks = [mask for (mask,) in crowded.select("open_bits").distinct().collect()]
-        if masks:
-            members, _ = settle(join_lookup(members, crowded, bucket, "left_semi"))
+        members = join_lookup(members, crowded, bucket, "left_semi", narrow_rows=n_crowded)
+        members, _ = settle(members)
 
     buckets = reduce(DataFrame.union, comparable).select("members").where("size(members) > 1")
     return buckets.mapInArrow(partial(_verify_buckets, max_distance), "a long, b long")

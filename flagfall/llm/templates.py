@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from flagfall.llm.frames import join_side, settle
+from flagfall.llm.frames import join_settled, join_side, settle
 from flagfall.llm.outline import Outline, Subtree
 from flagfall.operators import joins
 
@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, site_share: float =
 
     # Too many templates for every task to hold: each page is sent those that it contains.
     digests = subtrees.select("key", F.explode(F.concat("inner", "outer")).alias("digest"))
-    found, n_found = settle(joins.join_lookup(digests, templates, ["digest"]))
+    found, n_found = settle(join_settled(digests, templates, ["digest"], "inner"))
     own = found.groupBy("key").agg(F.collect_set(F.struct("digest", "site_wide")).alias("own"))
     return _strip(pages.join(join_side(own, n_found), "key", "left"), {})
 
@@ -84,9 +84,8 @@ def _recurring(subtrees: DataFrame, min_pages: int, site_share: float) -> DataFr
     )
     recurring, _ = settle(counts.where(F.col("pages") >= min_pages))
     sites = subtrees.groupBy("site").agg(articles.alias("site_pages"))
-    sites, _ = settle(sites.where(F.col("site_pages") >= min_pages))
     return (
-        joins.join_lookup(recurring, sites, ["site"])
+        join_settled(recurring, sites.where(F.col("site_pages") >= min_pages), ["site"], "inner")
         .withColumn("site_wide", F.col("pages") >= site_share * F.col("site_pages"))
         .where("site_wide OR seen_outside")
         .select("digest", "site_wide")

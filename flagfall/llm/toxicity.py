@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.batches import by_text_size
-from flagfall.llm.frames import settle, uniform
+from flagfall.llm.frames import join_settled, settle, uniform
 from flagfall.llm.shipping import broadcast_with_code
 from flagfall.llm.text_cnn import TextCnn
-from flagfall.operators.joins import join_lookup
 from flagfall.operators.ranking import first_per_key
 
 DEFAULT_THRESHOLD = 0.3
@@ -52,9 +51,9 @@ def score_toxicity(
     scores, _ = settle(score_texts(docs, _fit(examples, labels)))
 
     unseen = labels.join(sample, "doc_id", "left_anti")
-    thresholds, _ = settle(calibrate(scores.join(unseen, "doc_id")))
+    thresholds = calibrate(scores.join(unseen, "doc_id"))
     return (
-        join_lookup(scores, thresholds, ["lang"], "left", nulls_match=True)
+        join_settled(scores, thresholds, ["lang"], "left", nulls_match=True)
         .withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
         .withColumn("flagged", F.col("score") >= F.col("threshold"))
     )
