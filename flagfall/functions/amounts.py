@@ -6,7 +6,7 @@ therefore turned into whole cents, summed as integers and turned back at the ver
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,15 +27,26 @@ def hundredths(name: str) -> Column:
     return F.expr(f"CAST(nanvl({value}, NULL) * 100 + signum({value}) / 2 AS BIGINT)")
 
 
+def wide_hundredths(name: str) -> Column:
+    """``hundredths`` as a double, for comparing values of any size. It is exact up to 9e13."""
+    value = f"nanvl({identifier(name)}, NULL)"
+    # Beyond this, hundredths or their differences would be infinite.
+    finite = f"IF(abs({value}) > 1e300, signum({value}) * 1e300, {value})"
+    shifted = F.expr(f"{finite} * 100 + signum({value}) / 2")
+    return shifted - shifted % 1
+
+
 def from_hundredths(value: Column | str) -> Column:
     """Whole hundredths as a double."""
     return (F.col(value) if isinstance(value, str) else value) / 100
 
 
-def unexplained_cents(columns: Collection[str]) -> Column:
+def unexplained_cents(
+    columns: Collection[str], cents: Callable[[str], Column] = hundredths
+) -> Column:
     """The total minus the charges among ``columns``, in cents; a missing charge counts as 0."""
-    charges = [F.coalesce(hundredths(name), F.lit(0)) for name in CHARGES if name in columns]
-    return hundredths("total_amount") - sum(charges)
+    charges = [F.coalesce(cents(name), F.lit(0)) for name in CHARGES if name in columns]
+    return cents("total_amount") - sum(charges)
 
 
 def sum_cents(name: str) -> Column:

@@ -6,10 +6,10 @@ spread. Medians and quartiles are used, so the faults themselves do not shift wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.amounts import unexplained_cents
+from flagfall.functions.amounts import unexplained_cents, wide_hundredths
 from flagfall.functions.wallclock import trip_seconds
 from flagfall.operators.columns import without_nans
 from flagfall.operators.joins import join_lookup
@@ -102,12 +102,17 @@ def _measured(trips: DataFrame) -> DataFrame:
         "duration": trip_seconds() / 60,
         "fare": F.col("fare_amount"),
         "total": F.col("total_amount"),
-        "unexplained_charge": unexplained_cents(trips.columns) / 1_000,
+        "unexplained_charge": unexplained_cents(trips.columns, wide_hundredths) / 1_000,
     }
-    steps = {f"{name}_step": F.asinh(value) * STEPS_PER_LOG for name, value in values.items()}
+    steps = {f"{name}_step": _step(value) for name, value in values.items()}
     peers = {
         f"{name}_peers": F.xxhash64(*(F.expr(f"coalesce({key}, -1)") for key in keys))
         for name, keys in _PEERS.items()
     }
-    whole_steps = {name: step.cast("int") for name, step in steps.items()}
-    return without_nans(trips).withColumns(whole_steps).withColumns(peers)
+    return without_nans(trips).withColumns(steps).withColumns(peers)
+
+
+def _step(value: Column) -> Column:
+    # Spark's asinh is infinite for large negative values, and for those whose square is.
+    magnitude = F.asinh(F.least(F.abs(value), F.lit(1e150)))
+    return (F.signum(value) * magnitude * STEPS_PER_LOG).cast("int")

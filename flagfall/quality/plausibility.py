@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import run_concurrently
-from flagfall.functions.amounts import from_hundredths, hundredths
+from flagfall.functions.amounts import from_hundredths, wide_hundredths
 from flagfall.functions.wallclock import DAY_SECONDS, trip_seconds
 from flagfall.limits import IMPLAUSIBLE_MILES
 from flagfall.operators.columns import without_nans
@@ -60,14 +60,14 @@ def violation_counts(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def route_distance_quartiles(trips: DataFrame) -> DataFrame:
     """The exact quartiles ``q1`` and ``q3`` of each route's distances, in hundredths of a mile."""
-    distances = trips.select(*ROUTE, hundredths("trip_distance").alias("distance")).dropna()
+    distances = trips.select(*ROUTE, wide_hundredths("trip_distance").alias("distance")).dropna()
     quartiles = exact_percentiles(distances, ROUTE, "distance", {"q1": 25, "q3": 75})
     return quartiles.where(F.col("n") >= MIN_ROUTE_TRIPS).drop("n")
 
 
 def route_distance_outliers(trips: DataFrame, quartiles: DataFrame) -> DataFrame:
     """The trips more than 1.5 interquartile ranges outside their route's stored quartiles."""
-    distance, q1, q3 = hundredths("trip_distance"), F.col("q1"), F.col("q3")
+    distance, q1, q3 = wide_hundredths("trip_distance"), F.col("q1"), F.col("q3")
     excess = F.greatest(q1 - distance, distance - q3)
     return (
         join_lookup(trips, quartiles, ROUTE)
