@@ -1,10 +1,10 @@
-"""Forecast each zone's daily pickups from its share of the city and the weekly rhythm."""
+"""Forecast each zone's daily pickups from its current level and the weekly rhythm."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.operators.totals import daily_zone_series
@@ -13,33 +13,41 @@ from flagfall.workspace import checkpoint
 # A zone's own rhythm outweighs the city's once it expects this many pickups on a weekday.
 PRIOR_PICKUPS = 200
 
+# A day is a freak if it has so many times the pickups of every other day within a week of it, with
+# a margin for chance in quiet zones.
+FREAK_FACTOR = 3
+FREAK_MARGIN = 10
+
+# A change of level is lasting if it has held for a week, is by at least this factor either way, and
+# explains the counts this much better than one level does, in Poisson log-likelihood.
+LASTING_DAYS = 7
+CHANGE_FACTOR = 1.5
+CHANGE_EVIDENCE = 15
+
 
 def weekly_pattern(history: DataFrame) -> DataFrame:
     """``forecast_pickups`` per zone and weekday, from an unbroken series of daily ``pickups``.
 
-    It is the city's median total on that weekday, which holidays do not move, times the zone's
-    share of the city, times how much that share differs on the weekday. A freak day, such as one
-    on which a meter sent one trip thousands of times, weighs no more than two busy ones.
+    It is the zone's level since its last lasting change, times the city's rhythm, times how much
+    the zone departs from that rhythm on the weekday. A lone freak day, such as one on which a meter
+    sent one trip thousands of times, is ignored. All other days count in full.
     """
     zone = Window.partitionBy("locationid")
-    busy_day = F.greatest(F.percentile("pickups", 0.9).over(zone), F.lit(5))
-    days = history.withColumns(
-        {"weekday": F.weekday("pickup_date"), "pickups": F.least("pickups", 2 * F.ceil(busy_day))}
-    )
-    # One row per weekday.
-    city = F.broadcast(
+    days = _without_freak_days(history).withColumn("weekday", F.weekday("pickup_date"))
+    # One row per weekday. Holidays do not move a median.
+    rhythm = F.broadcast(
         days.groupBy("weekday", "pickup_date")
         .agg(F.sum("pickups").alias("pickups"))
         .groupBy("weekday")
-        .agg(F.sum("pickups").alias("city_pickups"), F.median("pickups").alias("typical_day"))
+        .agg((F.median("pickups") + 1).alias("typical_day"))
     )
-    share = F.sum("pickups").over(zone) / F.greatest(F.sum("city_pickups").over(zone), F.lit(1))
-    lift = (F.col("pickups") + PRIOR_PICKUPS) / (share * F.col("city_pickups") + PRIOR_PICKUPS)
+    level = F.sum("pickups").over(zone) / F.sum("exposure").over(zone)
+    lift = (F.col("pickups") + PRIOR_PICKUPS) / (level * F.col("exposure") + PRIOR_PICKUPS)
     return (
-        days.groupBy("locationid", "weekday")
-        .agg(F.sum("pickups").alias("pickups"))
-        .join(city, "weekday")
-        .withColumn("forecast_pickups", F.col("typical_day") * share * lift)
+        _since_lasting_change(days.join(rhythm, "weekday"))
+        .groupBy("locationid", "weekday", "typical_day")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("typical_day").alias("exposure"))
+        .withColumn("forecast_pickups", level * F.col("typical_day") * lift)
         .select("locationid", "weekday", "forecast_pickups")
     )
 
@@ -66,3 +74,36 @@ def forecast_zone_pickups(
             F.coalesce("forecast_pickups", F.lit(0.0)).alias("forecast_pickups"),
         )
     )
+
+
+def _without_freak_days(history: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("locationid").orderBy("pickup_date")
+    around = (F.max("pickups").over(in_order.rowsBetween(*days)) for days in ((-7, -1), (1, 7)))
+    is_freak = F.col("pickups") > FREAK_FACTOR * F.greatest(*around) + FREAK_MARGIN
+    return history.withColumn("is_freak", is_freak).where("is_freak IS NOT TRUE").drop("is_freak")
+
+
+def _since_lasting_change(days: DataFrame) -> DataFrame:
+    """Each zone's days from its best evidenced lasting change of level, or all if it had none."""
+    zone = Window.partitionBy("locationid")
+    in_order = zone.orderBy("pickup_date")
+
+    def fit(first: int, last: int) -> tuple[Column, Column]:
+        stretch = in_order.rowsBetween(first, last)
+        pickups = F.sum("pickups").over(stretch)
+        level = pickups / F.sum("typical_day").over(stretch)
+        return level, F.zeroifnull(pickups * F.log(level))
+
+    old, old_fit = fit(Window.unboundedPreceding, -1)
+    new, new_fit = fit(0, Window.unboundedFollowing)
+    evidence = old_fit + new_fit - fit(Window.unboundedPreceding, Window.unboundedFollowing)[1]
+    is_lasting = (
+        F.lead("pickup_date", LASTING_DAYS - 1).over(in_order).isNotNull()
+        & (F.greatest(old, new) >= CHANGE_FACTOR * F.least(old, new))
+        & (evidence > CHANGE_EVIDENCE)
+    )
+    return (
+        days.withColumn("evidence", F.when(is_lasting, evidence))
+        .withColumn("changed_on", F.max_by("pickup_date", "evidence").over(zone))
+        .where("changed_on IS NULL OR pickup_date >= changed_on")
+    )

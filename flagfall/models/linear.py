@@ -6,20 +6,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.storage import Location
 from flagfall.workspace import checkpoint
 
-# Hashing fixes a model's size and needs no pass to list the categories. A null category has no
-# effect, and an unseen one the small effect of its slot.
-HASH_SLOTS = 1_024
+# A fit ends by MLlib's tolerance. One that needs this many passes is an error.
+MAX_PASSES = 2_000
 
 # Every effect is pulled towards zero as if this many more trips had shown none.
 PRIOR_TRIPS = 3
@@ -28,20 +27,19 @@ PRIOR_TRIPS = 3
 CELL_WIDTH = 0.05
 
 
-class NoTrainingRowsError(ValueError):
-    """There is nothing to learn from."""
-
-
 @dataclass(frozen=True)
 class LinearModel(ABC):
     """A model of the column ``target``. Its inputs are SQL expressions, by name.
 
-    ``numbers`` must be finite; ``categories`` may be null.
+    ``numbers`` must be finite; ``categories`` may be null. Every category seen in training has an
+    effect of its own, and all unseen ones share a slot without effect. ``prior`` is what a model
+    predicts that had no rows to learn from.
     """
 
     target: str
     categories: Mapping[str, str]
     numbers: Mapping[str, str]
+    prior: float
 
     def fit(self, rows: DataFrame, location: Location) -> None:
         """Learn from the rows, and save the model at a location that does not exist yet.
@@ -55,46 +53,60 @@ class LinearModel(ABC):
             .groupBy(*self.categories, *steps)
             .agg(
                 F.count("*").alias("weight"),
-                F.avg(self._label()).alias("label"),
+                F.avg(self._label(F.col(self.target))).alias("label"),
                 *(F.avg(name).alias(name) for name in self.numbers),
             )
             .select(*self.categories, *self.numbers, "weight", "label")
         )
         (count,) = cells.agg(F.sum("weight")).first()
         if not count:
-            raise NoTrainingRowsError(f"no rows to learn {self.target} from")
-        self._fit_cells(self._with_features(cells), PRIOR_TRIPS / count).save(location.path)
+            cells, count = self._prior_cell(rows.sparkSession), 1
+        encoder = self._encoder().fit(cells)
+        model = self._fit_cells(encoder.transform(cells), PRIOR_TRIPS / count)
+        if model.summary.totalIterations >= MAX_PASSES:
+            raise RuntimeError(f"the model of {self.target} has not converged")
+        PipelineModel([*encoder.stages, model]).save(location.path)
 
     def predict(self, rows: DataFrame, location: Location) -> DataFrame:
         """The rows with the ``prediction`` of the model saved at a location."""
-        examples = self._with_features(self._with_inputs(rows))
-        return self._apply(examples, location).select(*rows.columns, "prediction")
+        scored = PipelineModel.load(location.path).transform(self._with_inputs(rows))
+        return scored.select(*rows.columns, self._prediction().alias("prediction"))
 
     def _with_inputs(self, rows: DataFrame) -> DataFrame:
-        inputs = {**self.categories, **self.numbers}
+        # MLlib takes neither null nor empty text as a category.
+        inputs = {n: f"nvl('=' || string({sql}), 'null')" for n, sql in self.categories.items()}
+        inputs.update(self.numbers)
         return rows.withColumns({name: F.expr(sql) for name, sql in inputs.items()})
 
-    def _with_features(self, inputs: DataFrame) -> DataFrame:
-        categories = list(self.categories)
-        hasher = FeatureHasher(
-            numFeatures=HASH_SLOTS, inputCols=categories, categoricalCols=categories
+    def _encoder(self) -> Pipeline:
+        names = list(self.categories)
+        slots, flags = ([f"{name}_{form}" for name in names] for form in ("slot", "flags"))
+        indexer = StringIndexer(
+            inputCols=names, outputCols=slots, handleInvalid="keep", stringOrderType="alphabetAsc"
         )
-        assembler = VectorAssembler(
-            inputCols=[hasher.getOutputCol(), *self.numbers], outputCol="features"
+        one_hot = OneHotEncoder(inputCols=slots, outputCols=flags, dropLast=False)
+        assembler = VectorAssembler(inputCols=[*flags, *self.numbers], outputCol="features")
+        return Pipeline(stages=[indexer, one_hot, assembler])
+
+    def _prior_cell(self, spark: SparkSession) -> DataFrame:
+        return spark.range(1).select(
+            *(F.lit("null").alias(name) for name in self.categories),
+            *(F.lit(0.0).alias(name) for name in self.numbers),
+            F.lit(1).alias("weight"),
+            self._label(F.lit(self.prior)).alias("label"),
         )
-        return assembler.transform(hasher.transform(inputs))
 
     @abstractmethod
-    def _label(self) -> Column:
-        """The number to learn, per row."""
+    def _label(self, target: Column) -> Column:
+        """The number to learn for a value of the target."""
 
     @abstractmethod
-    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> Model:
         """A model of cells with ``features``, a ``weight`` and their rows' mean ``label``."""
 
     @abstractmethod
-    def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
-        """Add the saved model's ``prediction`` to rows with ``features``."""
+    def _prediction(self) -> Column:
+        """The predicted target, from the columns that MLlib's model adds."""
 
 
 class AmountModel(LinearModel):
@@ -103,35 +115,33 @@ class AmountModel(LinearModel):
     The logarithm keeps predictions positive and faulty meters from dominating the fit.
     """
 
-    def _label(self) -> Column:
-        return F.log(self.target)
+    def _label(self, target: Column) -> Column:
+        return F.log(target)
 
-    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> Model:
         return LinearRegression(
-            solver="normal", weightCol="weight", regParam=penalty, standardization=False
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_PASSES
         ).fit(cells)
 
-    def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
-        scored = LinearRegressionModel.load(location.path).transform(examples)
-        return scored.withColumn("prediction", F.exp("prediction"))
+    def _prediction(self) -> Column:
+        return F.exp("prediction")
 
 
 class ChanceModel(LinearModel):
     """Predicts the probability that a boolean column is true, by logistic regression."""
 
-    def _label(self) -> Column:
-        return F.col(self.target).cast("double")
+    def _label(self, target: Column) -> Column:
+        return target.cast("double")
 
-    def _fit_cells(self, cells: DataFrame, penalty: float) -> MLWritable:
+    def _fit_cells(self, cells: DataFrame, penalty: float) -> Model:
         by_outcome = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
         return LogisticRegression(
             family="binomial",
             weightCol="weight",
             regParam=penalty,
             standardization=False,
-            maxIter=15,
+            maxIter=MAX_PASSES,
         ).fit(cells.selectExpr("features", by_outcome).where("weight > 0"))
 
-    def _apply(self, examples: DataFrame, location: Location) -> DataFrame:
-        scored = LogisticRegressionModel.load(location.path).transform(examples)
-        return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    def _prediction(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.amounts import hundredths, nan_to_null
+from flagfall.functions.amounts import nan_to_null, wide_hundredths
 from flagfall.functions.wallclock import midnight, trip_seconds
 from flagfall.limits import IMPLAUSIBLE_MILES, MAX_PLAUSIBLE_FARE, RIDE_SECONDS
-from flagfall.models.linear import AmountModel, ChanceModel, LinearModel, NoTrainingRowsError
+from flagfall.models.linear import AmountModel, ChanceModel, LinearModel
 from flagfall.schemas import ROUTE
 from flagfall.storage import Location
 
-logger = logging.getLogger(__name__)
-
 _PLACE_AND_TIME = {
     "from_zone": "pulocationid",
     "to_zone": "dolocationid",
@@ -37,12 +34,14 @@ FARE = AmountModel(
         "tariff_and_distance": "concat_ws('/', ratecodeid, floor(2 * log2(1 + trip_distance)))",
     },
     numbers=_DISTANCE,
+    prior=15.0,
 )
-DURATION = AmountModel("duration_seconds", categories=_PLACE_AND_TIME, numbers=_DISTANCE)
+DURATION = AmountModel("duration_seconds", _PLACE_AND_TIME, _DISTANCE, prior=900.0)
 GENEROUS_TIP = ChanceModel(
     "is_generous",
     categories={**_PLACE_AND_TIME, "tariff": "ratecodeid", "vendor": "vendorid"},
     numbers={"log_fare": "ln(fare_amount)"},
+    prior=0.5,
 )
 
 
@@ -50,7 +49,7 @@ def predict_fare(trips: DataFrame, training_end: date, saved_at: Location) -> Da
     """Each later trip with a plausible distance and fare, and the fare expected of it."""
     fare = F.col("fare_amount")
     rows = trips.where(_has_plausible_distance() & (fare > 0) & (fare <= MAX_PLAUSIBLE_FARE))
-    return _learn_and_score(FARE, rows, training_end, saved_at, first_guess=15.0).select(
+    return _learn_and_score(FARE, rows, training_end, saved_at).select(
         "pickup_at", *ROUTE, "trip_distance", fare, F.col("prediction").alias("predicted_fare")
     )
 
@@ -60,7 +59,7 @@ def predict_duration(trips: DataFrame, training_end: date, saved_at: Location) -
     rows = trips.withColumn("duration_seconds", trip_seconds()).where(
         _has_plausible_distance() & F.col("duration_seconds").between(*RIDE_SECONDS)
     )
-    return _learn_and_score(DURATION, rows, training_end, saved_at, first_guess=900.0).select(
+    return _learn_and_score(DURATION, rows, training_end, saved_at).select(
         "pickup_at",
         *ROUTE,
         "trip_distance",
@@ -73,9 +72,9 @@ def predict_generous_tip(trips: DataFrame, training_end: date, saved_at: Locatio
     """Each later card trip, and the probability of a tip of at least a fifth of its fare."""
     is_card = F.col("payment_type") == 1
     is_paid = (nan_to_null("fare_amount") > 0) & (nan_to_null("tip_amount") >= 0)
-    is_generous = 5 * hundredths("tip_amount") >= hundredths("fare_amount")
+    is_generous = 5 * wide_hundredths("tip_amount") >= wide_hundredths("fare_amount")
     rows = trips.where(is_card & is_paid).withColumn("is_generous", is_generous)
-    return _learn_and_score(GENEROUS_TIP, rows, training_end, saved_at, first_guess=0.5).select(
+    return _learn_and_score(GENEROUS_TIP, rows, training_end, saved_at).select(
         "pickup_at", *ROUTE, "fare_amount", "is_generous", F.col("prediction").alias("probability")
     )
 
@@ -85,13 +84,8 @@ def _has_plausible_distance() -> Column:
 
 
 def _learn_and_score(
-    model: LinearModel, rows: DataFrame, training_end: date, saved_at: Location, first_guess: float
+    model: LinearModel, rows: DataFrame, training_end: date, saved_at: Location
 ) -> DataFrame:
     """Fit on pickups before ``training_end``, and score the rest with the saved model."""
-    later = rows.where(F.col("pickup_at") >= midnight(training_end))
-    try:
-        model.fit(rows.where(F.col("pickup_at") < midnight(training_end)), saved_at)
-    except NoTrainingRowsError as error:
-        logger.warning("%s; predicting %s for every trip", error, first_guess)
-        return later.withColumn("prediction", F.lit(first_guess))
-    return model.predict(later, saved_at)
+    model.fit(rows.where(F.col("pickup_at") < midnight(training_end)), saved_at)
+    return model.predict(rows.where(F.col("pickup_at") >= midnight(training_end)), saved_at)

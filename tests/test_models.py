@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flagfall.defaults import FIRST_DAY, TRAINING_END
@@ -71,6 +72,30 @@ def test_scored_trips_do_not_teach_the_models(spark, base):
     assert rows(tips, "is_generous", "probability") == [(False, 1.0), (False, 1.0)]
 
 
+def test_every_known_zone_has_an_effect_of_its_own(spark, base):
+    fares = {zone: 10.0 + 30 * (zone % 2) for zone in range(1_500)}
+    zones = make_trips(spark, *({"pulocationid": z, "fare_amount": f} for z, f in fares.items()))
+    many = zones.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    trips.FARE.fit(many, base / "model")
+    predicted = trips.FARE.predict(zones, base / "model")
+    assert dict(rows(predicted, "pulocationid", "prediction")) == pytest.approx(fares, rel=0.03)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, small_data, monkeypatch):
+    monkeypatch.setattr("flagfall.models.linear.MAX_PASSES", 3)
+    with pytest.raises(RuntimeError, match="not converged"):
+        jobs.predict_generous_tip(spark, small_data)
+
+
+@pytest.mark.parametrize(
+    ("predict", "prior"), [(trips.predict_fare, 15), (trips.predict_generous_tip, 0.5)]
+)
+def test_without_training_rows_a_saved_model_predicts_the_prior(spark, base, predict, prior):
+    scored = predict(make_trips(spark, {"pickup_at": "2025-12-01"}), TRAINING_END, base / "model")
+    assert scored.first()[-1] == pytest.approx(prior)
+    assert PipelineModel.load((base / "model").path).stages
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
     pickups = "SELECT (pulocationid, pickup_date), count(*) FROM trips GROUP BY 1"
     counts = dict(query(medium_data, pickups))
@@ -103,6 +128,15 @@ def test_a_freak_day_barely_moves_the_forecast(spark):
     assert forecasts == pytest.approx([100] * 14, rel=0.05)
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 1_000), (1_000, 0), (20, 60)])
+def test_the_forecast_follows_a_change_that_has_lasted_eight_days(spark, before, after):
+    days = [(1, FIRST_DAY + timedelta(n), before if n < 83 else after) for n in range(91)]
+    days += [(2, day, 100) for _, day, _ in days]
+    history = local_frame(spark, days, "locationid bigint, pickup_date date, pickups bigint")
+    forecasts = [row[-1] for row in sorted_rows(forecast.weekly_pattern(history))]
+    assert forecasts == pytest.approx([after] * 7 + [100] * 7, rel=0.05)
+
+
 @pytest.mark.parametrize("folder", ["small_data", "medium_data"])
 def test_zones_lie_nearest_to_their_own_clusters_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -153,6 +187,14 @@ def test_planted_faults_score_high_for_the_right_reason(spark, medium_data, stor
         assert scored.agg(F.avg(is_caught.cast("int"))).first()[0] > 0.9
 
 
+def test_absurd_values_score_high_instead_of_failing(spark, store):
+    absurd = [{"trip_distance": 1e17}, {"fare_amount": 1e17}, {"total_amount": -1.7e308}]
+    mixed = make_trips(spark, *[{}] * 20, *absurd)
+    baselines = store.save("baselines", unusual_trips.learn_baselines(mixed))
+    scores = sorted_rows(unusual_trips.score_trips(mixed, baselines), "score")
+    assert [10 < score < np.inf for (score,) in scores] == [False] * 20 + [True] * 3
+
+
 def test_every_trip_gets_a_finite_score(spark, any_data):
     scores = [score for (score,) in rows(jobs.score_unusual_trips(spark, any_data), "score")]
     assert len(scores) == scalar(any_data, "count(*)", "true")
