@@ -12,6 +12,7 @@ from flagfall.functions.amounts import sum_amount
 from flagfall.functions.wallclock import on_days
 from flagfall.operators.columns import own_names, with_month
 from flagfall.sinks.parquet import ParquetTable
+from flagfall.sinks.swap import set_aside
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
 
@@ -41,7 +42,8 @@ def export_month(rows: DataFrame, folder: Location, month: int) -> DataFrame:
 def export_year(trips: DataFrame, folder: Location, year: int) -> DataFrame:
     """Export a year's trips by pickup month, and read them back with their ``output_name``.
 
-    The trips are scanned once for all months. Months without trips get no output.
+    The trips are scanned once for all months. Months without trips get no output, and one that an
+    earlier export left for them is set aside.
     """
     (pickup,) = own_names(trips, ["pickup_at"])
     in_year = trips.where(on_days(pickup, date(year, 1, 1), date(year, 12, 31)))
@@ -54,8 +56,11 @@ def export_year(trips: DataFrame, folder: Location, year: int) -> DataFrame:
     with Scratch(folder.spark, parent=folder) as scratch:
         by_month = stamped.withColumn("output", F.col("month")).write.partitionBy("output")
         by_month.parquet(scratch.folder.path)
-        for written in scratch.folder.visible_children():
-            output = monthly_output(folder, int(written.name.removeprefix("output=")))
+        for month in range(1, 13):
+            written, output = scratch.folder / f"output={month}", monthly_output(folder, month)
+            if not written.exists():
+                set_aside(folder, output.name)
+                continue
             if output.exists():
                 ParquetTable(output).replace(read(written))
             else:

@@ -20,8 +20,8 @@ def append_unseen_months(table: ParquetTable, files: Iterable[tuple[str, DataFra
     log = []
     table_rows = table.read().count() if table.exists() else 0
     for load_no, (file_month, trips) in enumerate(files, start=1):
-        append_unseen(table, with_pickup_partitions(without_nans(trips), table.partition_by))
-        inserted = table.read().count() - table_rows
+        rows = with_pickup_partitions(without_nans(trips), table.partition_by)
+        inserted, skipped = append_unseen(table, rows)
         table_rows += inserted
-        log.append((load_no, file_month, inserted, trips.count() - inserted, table_rows))
+        log.append((load_no, file_month, inserted, skipped, table_rows))
     return local_frame(table.location.spark, log, _LOG_SCHEMA)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.columns import own_names, without_nans
+from flagfall.operators.joins import join_lookup
 from flagfall.operators.partitioning import with_pickup_partitions
 from flagfall.operators.ranking import first_per_key
 from flagfall.schemas import TRIP_KEY
 from flagfall.sinks.merge import upsert
 from flagfall.sinks.parquet import ParquetTable
+from flagfall.workspace import Scratch
 
 # What orders the versions of a trip, most significant first. Both are null until it is resent.
 VERSION_TYPES = {"issued_at": "timestamp_ntz", "resend_id": "bigint"}
@@ -33,10 +35,19 @@ def merge_resends(table: ParquetTable, resends: DataFrame) -> None:
     """Let each trip key's newest resend replace all stored rows with that key, or be inserted.
 
     Versions merged earlier compete too, so neither the order of merges nor repeating one matters.
-    The table must be partitioned by pickup month or date.
+    Only resends that beat the stored version are passed on, so stale and repeated ones change no
+    file. The table must be partitioned by pickup month or date.
     """
     table.finish_stopped_rewrite()
-    offered = with_pickup_partitions(without_nans(resends), table.partition_by)
-    merged_before = table.read_partitions_of(offered).where(F.col("resend_id").isNotNull())
-    winners = latest_resends(merged_before.unionByName(offered))
-    upsert(table, winners, own_names(winners, TRIP_KEY))
+    keys = own_names(resends, TRIP_KEY)
+    with Scratch(resends.sparkSession) as scratch:
+        newest = latest_resends(without_nans(resends))
+        offered = scratch.store(with_pickup_partitions(newest, table.partition_by))
+        held = table.read_partitions_of(offered).where(F.col("resend_id").isNotNull())
+        held = join_lookup(held, offered.select(*keys), keys, "left_semi", nulls_match=True)
+
+        # Each side has one row per key, so no key is hot.
+        key, version = F.struct(*keys), F.struct(*VERSION_TYPES)
+        versions = held.select(key.alias("held_key"), version.alias("held_version"))
+        is_stale = (key == F.col("held_key")) & (version <= F.col("held_version"))
+        upsert(table, offered.join(versions, is_stale, "left_anti"), keys)

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from flagfall.functions.amounts import from_hundredths
 from flagfall.maintenance.resends import VERSION_TYPES, latest_resends
 from flagfall.operators.joins import join_lookup
-from flagfall.operators.partitioning import BY_PICKUP_DATE, in_partitions_of, with_pickup_partitions
+from flagfall.operators.partitioning import BY_PICKUP_DATE, in_partitions, with_pickup_partitions
 from flagfall.operators.totals import BOTH_SIDES, totals_by_label
 from flagfall.schemas import TRIP_KEY
-from flagfall.sinks.parquet import ParquetStore
+from flagfall.sinks.parquet import ParquetStore, ParquetTable
+
+_DAY = ("pickup_month", "pickup_date")
 
 
 class RouteRevenueReport:
     """The report, and a narrow ledger of every trip and resend that has arrived.
 
     An arrival replaces its own partitions of the ledger, so applying it twice counts it once.
-    The days it touches are then computed again from the ledger and replace the same days of the
-    report; no other day is written. After a stop, apply the same arrival again.
+    The days that it touches, or touched when it came before, are computed again and replace the
+    same days of the report; no other day is written. After a stop, apply the same arrival again.
     """
 
     def __init__(self, store: ParquetStore, zones: DataFrame) -> None:
@@ -30,25 +32,38 @@ class RouteRevenueReport:
 
     def add_trips(self, arrival: str, trips: DataFrame) -> None:
         """Take in a monthly file, under a name that no other file has."""
-        entries = _ledger_entries(arrival, trips)
-        self.trips.replace_partitions(entries)
-        self._refresh(entries)
+        self._apply(self.trips, arrival, _ledger_entries(arrival, trips))
 
     def add_resends(self, arrival: str, resends: DataFrame) -> None:
         """Take in corrections; each trip key's newest one replaces all trips with that key."""
-        entries = _ledger_entries(arrival, resends, *VERSION_TYPES)
-        self.resends.replace_partitions(entries)
-        self._refresh(entries)
+        self._apply(self.resends, arrival, _ledger_entries(arrival, resends, *VERSION_TYPES))
 
     def read(self) -> DataFrame:
         """The report as it stands."""
         return self.report.read()
 
-    def _refresh(self, entries: DataFrame) -> None:
-        is_touched = in_partitions_of(entries, ["pickup_month", "pickup_date"])
-        trips = self.trips.read().where(is_touched) if self.trips.exists() else entries.limit(0)
-        if self.resends.exists():
-            resends = self.resends.read().where(is_touched)
+    def _apply(self, ledger: ParquetTable, arrival: str, entries: DataFrame) -> None:
+        entries = ledger.admit(entries)
+        is_own = F.col("arrival") == arrival
+        days = ledger.read().where(is_own).union(entries).select(*_DAY).distinct().collect()
+
+        def on_these_days(table: ParquetTable) -> DataFrame | None:
+            if not table.exists():
+                return None
+            rows = table.read().where(~is_own).union(entries) if table is ledger else table.read()
+            return rows.where(in_partitions(days, _DAY))
+
+        # The ledger comes last: until the report is right, it must still name the earlier days.
+        trips = on_these_days(self.trips) or entries.limit(0)
+        self.report.rewrite(
+            (self.report.partition_path([day.pickup_date]) for day in days),
+            self._totals(trips, on_these_days(self.resends)),
+        )
+        own_partitions = {ledger.partition_path([day.pickup_month, arrival]) for day in days}
+        ledger.rewrite(own_partitions, entries)
+
+    def _totals(self, trips: DataFrame, resends: DataFrame | None) -> DataFrame:
+        if resends is not None:
             resent_keys = resends.select(*TRIP_KEY).distinct()
             trips = join_lookup(trips, resent_keys, TRIP_KEY, "left_anti", nulls_match=True)
             trips = trips.unionByName(latest_resends(resends), allowMissingColumns=True)
@@ -62,7 +77,7 @@ class RouteRevenueReport:
         )
         # A day has at most one row per route, so one task can write it as one file.
         tasks = days.sparkSession.sparkContext.defaultParallelism
-        self.report.replace_partitions(days.repartition(tasks, "pickup_date"))
+        return days.repartition(tasks, "pickup_date")
 
 
 def _ledger_entries(arrival: str, rows: DataFrame, *more_columns: str) -> DataFrame:

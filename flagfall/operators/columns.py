@@ -6,12 +6,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, FractionalType, StringType, StructField, StructType
 
 from flagfall.functions.amounts import nan_to_null
 from flagfall.functions.quoting import identifier
 from flagfall.schemas import common_name
 
+# The types that a column can widen through, narrowest first.
+_WIDENING = ("tinyint", "smallint", "int", "bigint", "float", "double", "string")
+
 
 def with_common_names(frame: DataFrame) -> DataFrame:
     """Lower-case all names, and call either service's times ``pickup_at`` and ``dropoff_at``."""
@@ -48,6 +51,49 @@ def conform(frame: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def widened_schema(stored: DataFrame, incoming: DataFrame) -> StructType:
+    """The stored columns, each in a type that holds the values of both frames exactly.
+
+    That is the wider of the two types. If it would round a value, as a double does a huge integer,
+    it is the narrower type, a double or text, whichever comes first to hold all. The choice is the
+    same whichever frame is the stored one.
+    """
+    others = {field.name.lower(): field for field in incoming.schema}
+
+    def holds(data_type: DataType, frame: DataFrame, field: StructField) -> bool:
+        return field.dataType == data_type or frame.where(~_is_exact(field, data_type)).isEmpty()
+
+    def widened(own: StructField) -> StructField:
+        other = others.get(own.name.lower(), own)
+        names = {own.dataType.simpleString(), other.dataType.simpleString()}
+        if len(names) == 1 or not names <= set(_WIDENING):
+            return own
+        choices = [*sorted(names, key=_WIDENING.index, reverse=True), "double", "string"]
+        fitting = (
+            data_type
+            for data_type in map(DataType.fromDDL, choices)
+            if holds(data_type, incoming, other) and holds(data_type, stored, own)
+        )
+        return StructField(own.name, next(fitting))
+
+    return StructType([widened(field) for field in stored.schema])
+
+
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of these columns that, unlike ``xxhash64``, also tells which ones are null."""
+    values = [F.expr(identifier(name)) for name in names]
+    return F.xxhash64(*(part for value in values for part in (value, value.isNull())))
+
+
+def require_same_rows(original: DataFrame, copy: DataFrame) -> int:
+    """Raise unless a copy has the count and the checksum of the original. Returns the count."""
+    checksum = F.sum(row_hash(original.columns).cast("decimal(38, 0)"))
+    expected, found = (rows.agg(F.count("*"), checksum).first() for rows in (original, copy))
+    if found != expected:
+        raise RuntimeError(f"the copy of {expected[0]} rows differs from them, and has {found[0]}")
+    return found[0]
+
+
 def leading_rows(frame: DataFrame, order: str = "index", n: int = 5) -> DataFrame:
     """The first ``n`` rows by a column; ``n=0`` gives only the schema."""
     return frame.orderBy(order).limit(n)
@@ -56,10 +102,22 @@ def leading_rows(frame: DataFrame, order: str = "index", n: int = 5) -> DataFram
 def _as_type(field: StructField | None, data_type: DataType) -> Column:
     if field is None:
         return F.lit(None).cast(data_type)
-    value = F.expr(identifier(field.name))
     if field.dataType == data_type:
-        return value
-    converted = value.try_cast(data_type)
+        return F.expr(identifier(field.name))
     message = f"column {field.name} holds a value that is no {data_type.simpleString()}"
-    is_lossless = converted.try_cast(field.dataType).eqNullSafe(value)
-    return F.when(is_lossless, converted).otherwise(F.raise_error(message))
+    error = F.raise_error(message)
+    return F.when(_is_exact(field, data_type), _converted(field, data_type)).otherwise(error)
+
+
+def _converted(field: StructField, data_type: DataType) -> Column:
+    value = F.expr(identifier(field.name))
+    if isinstance(field.dataType, FractionalType) and isinstance(data_type, StringType):
+        # A whole number reads the same whether or not its column was a double in between.
+        whole = value.try_cast("bigint")
+        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+    return value.try_cast(data_type)
+
+
+def _is_exact(field: StructField, data_type: DataType) -> Column:
+    back = _converted(field, data_type).try_cast(field.dataType)
+    return back.eqNullSafe(F.expr(identifier(field.name)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import day_of, month_label
@@ -41,7 +41,11 @@ def in_partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
 
     The values, one per partition, become constants, so a scan skips all other folders.
     """
-    partitions = rows.select(*columns).distinct().collect()
+    return in_partitions(rows.select(*columns).distinct().collect(), columns)
+
+
+def in_partitions(partitions: Sequence[Row], columns: Sequence[str]) -> Column:
+    """``in_partitions_of`` for values that are already at hand."""
     condition = F.lit(True)
     for name in columns:
         values = {partition[name] for partition in partitions}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,24 @@ from flagfall.sinks.table import DEFAULT_BATCH_SIZE
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A managed Parquet table; ``name`` may be qualified by a database."""
+    """A managed Parquet table."""
 
     spark: SparkSession
-    name: str
+    database: str
+    own_name: str
+
+    @property
+    def name(self) -> str:
+        return f"{identifier(self.database)}.{identifier(self.own_name)}"
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite")
+        staging = CatalogTable(self.spark, self.database, f"staging_{uuid.uuid4().hex}").name
+        rows.write.saveAsTable(staging, format="parquet")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {self.name}")
 
     def append(self, rows: DataFrame) -> None:
         if self.spark.catalog.tableExists(self.name):
@@ -37,4 +46,4 @@ class CatalogStore:
     database: str = "default"
 
     def table(self, name: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> CatalogTable:
-        return CatalogTable(self.spark, f"{identifier(self.database)}.{identifier(name)}")
+        return CatalogTable(self.spark, self.database, name)

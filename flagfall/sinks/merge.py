@@ -4,75 +4,83 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.quoting import identifier
-from flagfall.operators.columns import conform
 from flagfall.operators.joins import join_lookup
-from flagfall.operators.partitioning import clustered
-from flagfall.sinks.parquet import ParquetTable
+from flagfall.operators.partitioning import clustered, in_partitions, in_partitions_of
+from flagfall.sinks.parquet import FILE, FINGERPRINT, ParquetTable
 from flagfall.workspace import Scratch
 
 
 def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Let each row replace all stored rows with its key (null matches null), or else insert it.
 
-    The key must determine the partition. Only the partitions that the rows fall in are rewritten.
+    The key must determine the partition. In the partitions that the rows fall in, only the keys are
+    searched, and only the files that hold one of these keys are written again.
     """
-    table.finish_stopped_rewrite()
     with Scratch(table.location.spark) as scratch:
-        changes = scratch.store(rows)
-        incoming = clustered(changes, table.partition_by)
-        if not table.exists():
-            table.append(incoming)
+        changes = table.admit(scratch.store(rows))
+        if changes.isEmpty():
             return
-        stored = table.read_partitions_of(changes)
-        kept = join_lookup(stored, changes.select(*keys), keys, "left_anti", nulls_match=True)
-        table.rewrite_partitions(kept.unionByName(incoming))
-
-
-def append_unseen(table: ParquetTable, rows: DataFrame, keep_copies: bool = True) -> None:
-    """Append the rows that the table does not hold yet; null equals null.
-
-    Equal rows among those offered are all appended or all skipped, unless ``keep_copies`` is off.
-    Only the partitions that the rows fall in are read.
+        stored = table.scan().where(in_partitions_of(changes, table.partition_by))
+        changed_keys = changes.select(*keys)
+        superseded = join_lookup(stored, changed_keys, keys, "left_semi", nulls_match=True)
+        files = [file for (file,) in superseded.select(FILE).distinct().collect()]
+
+        written = clustered(changes, table.partition_by)
+        if files:
+            touched = stored.where(F.col(FILE).isin(files)).drop(FILE)
+            kept = join_lookup(touched, changed_keys, keys, "left_anti", nulls_match=True)
+            written = kept.unionByName(written)
+        table.rewrite(map(table.file_path, files), written)
+
+
+def append_unseen(
+    table: ParquetTable, rows: DataFrame, keep_copies: bool = True
+) -> tuple[int, int]:
+    """Append the rows that the table does not hold yet, and count those inserted and skipped.
+
+    Null equals null. Equal rows among those offered are all appended or all skipped, unless
+    ``keep_copies`` is off. Every row is stored with a fingerprint, so that later appends search
+    eight bytes per row, and only in the partitions that their own rows fall in.
     """
-    table.finish_stopped_rewrite()
+    rows = table.admit(rows.withColumn(FINGERPRINT, F.lit(None).cast("bigint"))).drop(FINGERPRINT)
+    offered = rows.withColumn(FINGERPRINT, F.xxhash64(*map(identifier, rows.columns)))
+    partitions = rows.groupBy(*table.partition_by).count().collect()
+    stored = table.scan().where(in_partitions(partitions, table.partition_by))
+    written = Observation()
     with Scratch(rows.sparkSession) as scratch:
-        if table.exists():
-            rows = _not_among(rows, table.read_partitions_of(rows), scratch)
-        table.append(rows if keep_copies else rows.distinct())
-
-
-def compact(table: ParquetTable, **partition: object) -> None:
-    """Rewrite the small files that many appends leave as few well-sized ones.
-
-    Keyword arguments, such as ``pickup_month="2025-11"``, limit this to some partitions.
-    """
-    table.finish_stopped_rewrite()
-    rows = table.read()
-    for name, value in partition.items():
-        if name not in table.partition_by:
-            raise ValueError(f"{name} is not a partition column")
-        rows = rows.where(rows[name].eqNullSafe(value))
-    table.rewrite_partitions(rows.hint("rebalance", *table.partition_by))
-
-
-def _not_among(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows that equal no stored row.
-
-    Both sides are large, but they rarely overlap much. So only 8-byte fingerprints are shuffled,
-    and the few stored rows that share one with an offered row are then compared in full.
-    """
-    fingerprint = "xxhash64(*) AS _fingerprint"
-    offered = rows.selectExpr("*", fingerprint)
-    held = conform(stored, rows.schema).selectExpr("struct(*) AS row", fingerprint)
-    new, old = (side.select("_fingerprint").distinct() for side in (offered, held))
-    shared = scratch.store(old.join(new, "_fingerprint", "left_semi"))
-
-    suspects = join_lookup(held, shared, ["_fingerprint"], "left_semi")
-    seen = scratch.store(suspects.groupBy("_fingerprint").agg(F.collect_set("row").alias("_seen")))
-    is_seen = F.array_contains("_seen", F.struct(*map(identifier, rows.columns)))
-    unseen = join_lookup(offered, seen, ["_fingerprint"], "left_anti", only_if=is_seen)
-    return unseen.drop("_fingerprint")
+        unseen = _not_among(offered, stored, scratch)
+        unseen = unseen if keep_copies else unseen.distinct()
+        table.append(unseen.observe(written, F.count("*").alias("rows")))
+    inserted = written.get["rows"]
+    return inserted, sum(partition[-1] for partition in partitions) - inserted
+
+
+def matching_fingerprints(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per stored file, the fingerprints that are also offered, and null if it has rows without."""
+    held = stored.select(FINGERPRINT, FILE).distinct()
+    wanted = offered.select(FINGERPRINT, F.lit(True).alias("is_offered")).distinct()
+    found = held.join(wanted, FINGERPRINT, "left")
+    return found.where(F.col("is_offered") | F.isnull(FINGERPRINT)).drop("is_offered")
+
+
+def _not_among(offered: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """The offered rows that equal no stored row. Only files with a match are read in full."""
+    matches = scratch.store(matching_fingerprints(offered, stored))
+    files = dict(matches.groupBy(FILE).agg(F.bool_or(F.isnull(FINGERPRINT))).collect())
+    if not files:
+        return offered
+
+    # Files that another writer added have no fingerprints, so any offered row may be in them.
+    wanted = (offered if any(files.values()) else matches).select(FINGERPRINT).distinct()
+    columns = [identifier(name) for name in offered.columns if name != FINGERPRINT]
+    held = stored.where(F.col(FILE).isin(list(files))).select(
+        F.struct(*columns).alias("row"), F.xxhash64(*columns).alias(FINGERPRINT)
+    )
+    suspects = join_lookup(held, wanted, [FINGERPRINT], "left_semi")
+    seen = scratch.store(suspects.groupBy(FINGERPRINT).agg(F.collect_set("row").alias("_seen")))
+    is_seen = F.array_contains("_seen", F.struct(*columns))
+    return join_lookup(offered, seen, [FINGERPRINT], "left_anti", only_if=is_seen)

@@ -5,22 +5,26 @@ from __future__ import annotations
 import json
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.operators.columns import conform
+from flagfall.operators.columns import conform, widened_schema
 from flagfall.operators.partitioning import in_partitions_of
+from flagfall.sinks import swap
 from flagfall.sinks.table import DEFAULT_BATCH_SIZE
 from flagfall.storage import Location
 from flagfall.workspace import Scratch, new_folder
 
+# Columns that ``scan`` shows and ``read`` does not: a row's file, and a hash stored with the row.
+FILE = "_file"
+FINGERPRINT = "_row_fingerprint"
+
 _SCHEMA_NOTE = "_schema.json"
-_REWRITES = "_rewrites"
-_PUBLISHED_NOTE = "_PUBLISHED"
 
 # What Spark leaves in an output folder: data files, partition folders and hidden bookkeeping.
 _TABLE_ENTRY = re.compile(r"part-.*|[^=]+=.*|_.*|\..*\.crc|\.spark-staging-.*")
@@ -41,17 +45,26 @@ class ParquetTable:
     location: Location
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, location: Location) -> ParquetTable:
+        """An existing table, partitioned as its folders show."""
+        partition_by, folder = [], location
+        while inner := [entry for entry in folder.visible_children() if "=" in entry.name]:
+            folder = inner[0]
+            partition_by.append(unquote(folder.name.partition("=")[0]))
+        return cls(location, partition_by)
+
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return self._noted_schema() is not None or bool(self.location.visible_children())
 
     def read(self) -> DataFrame:
         """The stored rows. A folder that another tool wrote is read by its files' footers."""
-        reader = self.location.spark.read
-        schema = self._noted_schema()
-        if schema is None:
-            return reader.parquet(self.location.pattern, mergeSchema=True)
-        return reader.schema(schema).parquet(self.location.pattern).to(schema)
+        return self._read_all_columns().drop(FINGERPRINT)
+
+    def scan(self) -> DataFrame:
+        """``read`` with each row's ``FILE`` and, if the table stores any, its ``FINGERPRINT``."""
+        return self._read_all_columns().withColumn(FILE, F.col("_metadata.file_path"))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in; no other file is opened."""
@@ -60,79 +73,141 @@ class ParquetTable:
         return self.read().where(in_partitions_of(rows, self.partition_by))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace rows and schema. A folder that holds anything but a table is left alone."""
-        foreign = [e.name for e in self.location.children() if not _TABLE_ENTRY.fullmatch(e.name)]
-        if foreign:
+        """Replace rows and schema. The old ones stay in place until the new are all written.
+
+        A folder that holds anything but a table is left alone.
+        """
+        self.finish_stopped_rewrite()
+        names = {entry.name for entry in self.location.children()} - {swap.STAGED, swap.REPLACED}
+        if foreign := sorted(name for name in names if not _TABLE_ENTRY.fullmatch(name)):
             raise FileExistsError(f"{self.location.path} is not a table: it holds {foreign[0]}")
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._note_schema(rows.schema)
+        self._swap_in(rows, names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows by column name; a column that is new to the table is null in older rows."""
-        self.finish_stopped_rewrite()
+        """Add rows by column name. A new column is null in older rows, and a narrow one widens."""
+        rows = self.admit(rows)
         # Appends share a working folder per attempt number, and commit whatever they find in it.
         # A number of its own keeps this one from adopting the files of one that was killed.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
-        self._write(self._admit(rows), "append", **attempt)
+        self._write(rows, "append", **attempt)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
-        self.finish_stopped_rewrite()
-        self._overwrite_partitions(rows)
+        if not self.partition_by:
+            raise ValueError(f"{self.location.path} has no partition columns")
+        self._write(self.admit(rows), "overwrite", partitionOverwriteMode="dynamic")
 
-    def empty_partition(self, *values: str | None) -> None:
-        """Replace the partition that has these values by one without rows."""
+    def empty_partition(self, *values: object) -> None:
+        """Leave no rows in the partition that has these values."""
         self.finish_stopped_rewrite()
-        folder = self.location
-        for name, value in zip(self.partition_by, values, strict=True):
-            escaped = _ESCAPED_IN_PARTITION.sub(lambda match: f"%{ord(match[0]):02X}", value or "")
-            folder /= f"{name}={escaped or _NULL_PARTITION}"
-        if folder.exists():
-            ParquetTable(folder).replace(self.read().drop(*self.partition_by).limit(0))
-
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """``replace_partitions`` for rows that were derived from this very table.
-
-        A stop while Spark swaps the folders would lose rows that exist nowhere else. They are
-        therefore written in full beside the table first, for ``finish_stopped_rewrite`` to use.
+        swap.set_aside(self.location, self.partition_path(values))
+
+    def rewrite(
+        self,
+        paths: Iterable[str],
+        rows: DataFrame,
+        check: Callable[[ParquetTable], None] | None = None,
+        **options: object,
+    ) -> None:
+        """Let rows, which may derive from this very table, replace some files or partitions.
+
+        The rows are written once, beside the table. ``check`` may look at them there, and raise to
+        keep the table as it is. Call ``finish_stopped_rewrite`` before deriving the rows.
         """
-        safety = Scratch(self.location.spark, self.location / _REWRITES)
-        copy = ParquetTable(safety.folder, self.partition_by)
-        copy.replace(rows)
-        self._publish(copy)
-        safety.remove()
+        rows = self.admit(rows)
+        present = {path for path in paths if (self.location / path).exists()}
+        self._swap_in(rows, present, check, **options)
+
+    def stage(self, rows: DataFrame, **options: object) -> tuple[ParquetTable, Scratch]:
+        """Write rows, for ``publish``, where the table's readers do not see them."""
+        scratch = Scratch(self.location.spark, self.location / swap.STAGED)
+        staged = ParquetTable(scratch.folder, self.partition_by)
+        with scratch.removed_on_error():
+            staged._write(rows, "error", **options)
+            staged._note_schema(rows.schema)
+        return staged, scratch
+
+    def staged(self) -> list[ParquetTable]:
+        """What ``stage`` wrote in runs that were stopped."""
+        folders = (self.location / swap.STAGED).children()
+        return [ParquetTable(folder, self.partition_by) for folder in folders]
+
+    def publish(self, staged: ParquetTable, replaced: Iterable[str] = ()) -> None:
+        """Move staged rows into the table, in place of some of its paths."""
+        swap.decide(staged.location, replaced)
+        self._complete(staged)
 
     def finish_stopped_rewrite(self) -> None:
-        """Complete a rewrite that was stopped after its rows were safe, if there is one."""
-        for folder in (self.location / _REWRITES).children():
-            copy = ParquetTable(folder, self.partition_by)
-            if copy._noted_schema() is not None and not (folder / _PUBLISHED_NOTE).exists():
-                self._publish(copy)
+        """Complete a change that was stopped while its files were being moved, if there is one."""
+        for staged in self.staged():
+            if swap.is_under_way(staged.location):
+                self._complete(staged)
 
-    def _publish(self, copy: ParquetTable) -> None:
-        self._overwrite_partitions(copy.read())
-        (copy.location / _PUBLISHED_NOTE).write_text("")
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """Make the table's schema fit the rows, and return them in that schema.
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        if not self.partition_by:
-            raise ValueError(f"{self.location.path} has no partition columns")
-        self._write(self._admit(rows), "overwrite", partitionOverwriteMode="dynamic")
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.write.options(**options).partitionBy(*self.partition_by)
-        writer.parquet(self.location.path, mode=mode)
-
-    def _admit(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's own types, after noting any column that is new to it."""
+        A column has one type in all files, so widening one rewrites the table, with equal values.
+        """
+        self.finish_stopped_rewrite()
         noted = self._noted_schema()
         stored = noted or (self.read().schema if self.exists() else StructType())
-        known = {name.lower() for name in stored.names}
-        added = [field for field in rows.schema if field.name.lower() not in known]
+        types = {field.name.lower(): field.dataType for field in stored}
+        if any(types.get(f.name.lower(), f.dataType) != f.dataType for f in rows.schema):
+            held = self.read()
+            if (wider := widened_schema(held, rows)) != held.schema:
+                everything = [entry.name for entry in self.location.visible_children()]
+                self._swap_in(conform(held, wider), everything)
+                stored = noted = wider
+        added = [field for field in rows.schema if field.name.lower() not in types]
         schema = StructType([*stored, *added]).toNullable()
         if schema != noted:
             self._note_schema(schema)
         return rows if rows.schema.toNullable() == schema else conform(rows, schema)
 
+    def partition_path(self, values: Sequence[object]) -> str:
+        """The folder, within the table, of the partition that has these values."""
+
+        def spelled(value: object) -> str:
+            text = "" if value is None else str(value)
+            return _ESCAPED_IN_PARTITION.sub(lambda c: f"%{ord(c[0]):02X}", text) or _NULL_PARTITION
+
+        named = zip(self.partition_by, values, strict=True)
+        return "/".join(f"{name}={spelled(value)}" for name, value in named)
+
+    def file_path(self, uri: str) -> str:
+        """The path, within the table, of a file as ``FILE`` names it."""
+        return unquote("/".join(uri.split("/")[-len(self.partition_by) - 1 :]))
+
+    def _swap_in(
+        self,
+        rows: DataFrame,
+        replaced: Iterable[str],
+        check: Callable[[ParquetTable], None] | None = None,
+        **options: object,
+    ) -> None:
+        staged, scratch = self.stage(rows, **options)
+        if check:
+            with scratch.removed_on_error():
+                check(staged)
+        self.publish(staged, replaced)
+        scratch.remove()
+
+    def _complete(self, staged: ParquetTable) -> None:
+        swap.carry_out(staged.location, self.location)
+        self._note_schema(staged._noted_schema())
+        swap.mark_done(staged.location)
+
+    def _read_all_columns(self) -> DataFrame:
+        reader = self.location.spark.read
+        schema = self._noted_schema()
+        if schema is None:
+            return reader.parquet(self.location.pattern, mergeSchema=True)
+        return reader.schema(schema).parquet(self.location.pattern).to(schema)
+
+    def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
+        writer = rows.write.options(**options).partitionBy(*self.partition_by)
+        writer.parquet(self.location.path, mode=mode)
+
     def _noted_schema(self) -> StructType | None:
         note = self.location / _SCHEMA_NOTE
         text = note.read_text() if note.exists() else ""

@@ -14,7 +14,7 @@ class Table(Protocol):
         """The stored rows."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table from these rows, dropping any earlier rows and schema."""
+        """Create the table from these rows. Earlier rows and schema go, unless the job fails."""
 
     def append(self, rows: DataFrame) -> None:
         """Add these rows, matching columns by name, and create the table if it is missing."""

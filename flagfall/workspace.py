@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +40,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 class Scratch:
     """A new, uniquely named folder for intermediate tables; a ``with`` block removes it on exit.
 
-    The library deletes nothing else; replacing a table is left to Spark's own overwrite.
+    The library deletes nothing else.
     """
 
     def __init__(self, spark: SparkSession, parent: Location | None = None) -> None:
@@ -56,6 +58,15 @@ class Scratch:
         frame.write.options(**options).parquet(location.path)
         return self.folder.spark.read.schema(frame.schema).parquet(location.pattern)
 
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        """For a folder that must outlive the ``with`` block if that succeeds."""
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise
+
     def remove(self) -> None:
         self.folder.file_system.delete(self.folder.hadoop_path, True)
 

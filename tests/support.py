@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+import pytest
 
 from flagfall.definitions import with_steps
 from flagfall.session import changed_settings
@@ -85,6 +87,23 @@ def setting(spark, key, value):
     return changed_settings(spark, {key: value})
 
 
+@contextmanager
+def stop_before_call(owner, method, calls_before=0):
+    """End the block, as a killed process would, when a method has been called so many times."""
+    stop, plain = SimpleNamespace(happened=False, calls=0), getattr(owner, method)
+
+    def stopping(*arguments, **options):
+        if stop.calls == calls_before:
+            stop.happened = True
+            raise InterruptedError
+        stop.calls += 1
+        return plain(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(owner, method, stopping)
+        yield stop
+
+
 def connect(data_dir):
     """DuckDB with a view of each table of a data folder."""
     connection = duckdb.connect()

@@ -10,8 +10,17 @@ from flagfall.maintenance.resends import merge_resends, store_base_trips
 from flagfall.maintenance.route_revenue import RouteRevenueReport
 from flagfall.operators.columns import with_common_names
 from flagfall.operators.partitioning import BY_PICKUP_DATE, BY_PICKUP_MONTH
+from flagfall.sinks.parquet import ParquetTable
 from flagfall.sources.dataset import FILE_COLUMNS, Dataset
-from tests.support import assert_matches_sql, data_files, make_trips, make_zones, rows, sorted_rows
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    make_trips,
+    make_zones,
+    rows,
+    sorted_rows,
+    stop_before_call,
+)
 
 
 def test_resends_can_be_merged_newest_first_and_twice(spark, awkward_data, store):
@@ -57,3 +66,25 @@ def test_appends_skip_stored_trips_but_keep_a_files_own_repeats(spark, store):
     files = [("10", first), ("11", second), ("11", second)]
     log = append_unseen_months(store.table("trips", BY_PICKUP_MONTH), files)
     assert rows(log) == [(1, "10", 3, 0, 3), (2, "11", 2, 2, 5), (3, "11", 0, 4, 5)]
+
+
+def test_repeated_and_stale_resends_rewrite_no_file(spark, awkward_data, store):
+    resends = Dataset(spark, awkward_data).table("green_resends")
+    table = store.table("resends", BY_PICKUP_MONTH)
+    merge_resends(table, resends)
+    files = data_files(table)
+    merge_resends(table, resends)
+    merge_resends(table, resends.where(F.dayofmonth("issued_at") == 1))
+    assert files and data_files(table) == files
+
+
+def test_a_changed_arrival_leaves_no_stale_day(spark, store):
+    report = RouteRevenueReport(store, make_zones(spark, (1, "A", "a"), (2, "B", "b")))
+    pickups = ["2025-11-01", "2025-11-02", "2025-10-31", None]
+    report.add_trips("11", make_trips(spark, *({"pickup_at": pickup} for pickup in pickups)))
+    changed = make_trips(spark, {"pickup_at": pickups[0]})
+    with stop_before_call(ParquetTable, "rewrite", 1):
+        report.add_trips("11", changed)
+    report.add_trips("11", changed)
+    assert rows(report.read(), "pickup_date", "trips") == [(date(2025, 11, 1), 1)]
+    assert report.trips.read().count() == 1
