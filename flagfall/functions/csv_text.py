@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from enum import Flag, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,25 @@ MISSING_TOKENS = (
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
+class Content(Flag):
+    """The kinds of field that an undeclared column holds."""
+
+    MISSING = auto()
+    INTEGER = auto()
+    INTEGER_WITH_POINT = auto()
+    DECIMAL = auto()
+    TEXT = auto()
+    # Set as well for an integer that a double may not hold exactly.
+    HUGE = auto()
+
+    @property
+    def data_type(self) -> str:
+        """A column is only an integer column if no value is missing or written as ``1.0``."""
+        if Content.TEXT in self:
+            return "string"
+        return "bigint" if self in Content.INTEGER | Content.HUGE else "double"
+
+
 def _digits_up_to(limit: int) -> str:
     """A pattern for the numbers from 0 through ``limit``, with any leading zeros."""
     digits = str(limit)
@@ -117,14 +137,17 @@ def parse_field(field: str, data_type: str) -> Column:
     return F.expr(f"IF({_is_token(field)}, NULL, try_cast({text} AS {data_type}))")
 
 
-def narrowest_type(field: str) -> Column:
-    """The position in ``INFERRED_TYPES`` of the narrowest column type that can hold a field.
-
-    An undeclared column is only an integer column if no value is missing or written as ``1.0``.
-    """
+def content_of(field: str) -> Column:
+    """The ``Content`` of a field, given as SQL, as its number."""
     text = F.expr(field)
-    is_double = is_missing(field) | text.rlike(rf"\A{_SPELLING['double']}\z")
-    return F.when(text.rlike(rf"\A{_INTEGER}\z"), 0).when(is_double, 1).otherwise(2)
+    huge = F.when(F.abs(text.try_cast("double")) >= 2**53, Content.HUGE.value).otherwise(0)
+    return (
+        F.when(is_missing(field), Content.MISSING.value)
+        .when(text.rlike(rf"\A{_INTEGER}\z"), Content.INTEGER.value + huge)
+        .when(text.rlike(rf"\A{_SPELLING['bigint']}\z"), Content.INTEGER_WITH_POINT.value + huge)
+        .when(text.rlike(rf"\A{_SPELLING['double']}\z"), Content.DECIMAL.value)
+        .otherwise(Content.TEXT.value)
+    )
 
 
 def _with_final_comma(line: str) -> Column:

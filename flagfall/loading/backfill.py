@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 from urllib.parse import quote
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import map_concurrently
 from flagfall.loading.ingest import Outcome, absent, judged
 from flagfall.operators.csv_records import header_columns, with_file_months
 from flagfall.schemas import YELLOW
 from flagfall.sinks.parquet import ParquetTable
 from flagfall.sources.csv_archive import CsvArchive
 from flagfall.sources.csv_lines import read_csv_lines
-from flagfall.sources.csv_verdicts import Verdict, column_types, judge_files, united_types
-from flagfall.sources.files import index_name, read_parquet
+from flagfall.sources.csv_verdicts import Verdict, judge_files, united_types
+from flagfall.sources.files import RefusedFileError, index_name, read_parquet, refusing_damage
 from flagfall.sources.naming import monthly_path
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -30,25 +33,30 @@ def backfill_csv_months(
 ) -> dict[str, Outcome]:
     """Convert a range of monthly yellow CSV files, and return each month's outcome.
 
-    Every accepted file replaces its own month; a refused or absent one stops no other. Columns
-    are united by name, so headers may drift. All months share one pass to read, one to check and
-    one to write, which keeps the cluster busy although a gzip file cannot be split. One that
-    cannot even be decompressed therefore fails the run, before anything is written.
+    Every accepted file replaces its own month; a refused, damaged or absent one stops no other.
+    Columns are united by name in any case, so headers may drift. A gzip file cannot be split, so
+    the months are decompressed side by side, and then share one pass to check and one to write.
     """
     paths = _monthly_paths(first_month, last_month)
     outcomes = {month: absent(path) for month, path in paths.items() if not (base / path).exists()}
     months = [month for month in paths if month not in outcomes]
-    if not months:
-        return outcomes
 
-    with Scratch(base.spark) as scratch:
-        archive = read_csv_lines([base / paths[month] for month in months], YELLOW, scratch)
-        verdicts = dict(zip(months, judge_files(archive), strict=True))
-        accepted = {month: verdict for month, verdict in verdicts.items() if not verdict.refusal}
-        _write_months(archive, accepted, table)
+    def read(month: str) -> CsvArchive | None:
+        try:
+            with refusing_damage(base / paths[month]):
+                return read_csv_lines(base / paths[month], YELLOW, scratch, months.index(month))
+        except RefusedFileError as error:
+            outcomes[month] = judged(paths[month], str(error))
+            return None
 
-    for month, verdict in verdicts.items():
-        outcomes[month] = judged(paths[month], verdict.refusal)
+    with Scratch(base.spark) as scratch:
+        files = zip(months, map_concurrently(base.spark, read, months), strict=True)
+        if readable := {month: file for month, file in files if file}:
+            lines = reduce(DataFrame.union, (file.lines for file in readable.values()))
+            archive = CsvArchive([file.files[0] for file in readable.values()], lines)
+            verdicts = dict(zip(readable, judge_files(archive), strict=True))
+            _write_months(archive, {m: v for m, v in verdicts.items() if not v.refusal}, table)
+            outcomes |= {month: judged(paths[month], v.refusal) for month, v in verdicts.items()}
     return dict(sorted(outcomes.items()))
 
 
@@ -74,7 +82,7 @@ def _write_months(archive: CsvArchive, months: Mapping[str, Verdict], table: Par
     if filled:
         archive = archive.only(filled)
         records = with_file_months(archive.records(), filled)
-        types = united_types(column_types(archive))
+        types = united_types(verdict for verdict in months.values() if verdict.records)
         leading = ["file_month", F.col("line_id").alias(index_name(types))]
         table.replace_partitions(header_columns(records, archive, leading, types))
     for month in months.keys() - filled.values():

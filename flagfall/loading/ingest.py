@@ -8,7 +8,7 @@ from typing import Literal
 
 from flagfall.schemas import Profile
 from flagfall.sinks.table import Table
-from flagfall.sources.files import RefusedFileError, read_source
+from flagfall.sources.files import RefusedFileError, read_source, refusing_damage
 from flagfall.sources.naming import profile_of
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -52,16 +52,16 @@ def ingest(
     """Load the CSV or Parquet file at ``path``, relative to the delivery folder ``base``.
 
     Unless given, the profile follows from ``path`` alone. Replacing leaves one copy however often
-    it runs; appending removes nothing, so a second run doubles the rows. An absent or refused file
-    leaves the target as it was.
+    it runs; appending removes nothing, so a second run doubles the rows. An absent or refused file,
+    like a job that fails, leaves the target as it was.
     """
     write = {"replace": target.replace, "append": target.append}[mode]
-    with Scratch(base.spark) as scratch:
-        try:
-            rows = read_source(base.resolve(path), profile or profile_of(path), scratch)
-        except FileNotFoundError:
-            return absent(path)
-        except RefusedFileError as error:
-            return judged(path, refusal=str(error))
-        write(rows)
+    file = base.resolve(path)
+    if not file.exists():
+        return absent(path)
+    try:
+        with Scratch(base.spark) as scratch, refusing_damage(file):
+            write(read_source(file, profile or profile_of(path), scratch))
+    except RefusedFileError as error:
+        return judged(path, refusal=str(error))
     return judged(path, refusal=None)

@@ -46,34 +46,27 @@ def bad_records(archive: CsvArchive) -> DataFrame:
     )
 
 
-def record_counts(archive: CsvArchive) -> DataFrame:
-    """Per file that has records, their number, the bad ones by kind, and the first bad line."""
-    outcome = F.when(is_good(archive), "good").when(_is_shaped(archive), "value").otherwise("shape")
-    return (
-        archive.records()
-        .withColumn("outcome", outcome)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("records"),
-            F.expr("count_if(outcome = 'shape') AS bad_shape"),
-            F.expr("count_if(outcome = 'value') AS bad_value"),
-            F.expr("min(IF(outcome = 'good', NULL, line_id)) AS first_bad_line_id"),
-        )
-    )
-
+def record_counts(archive: CsvArchive, with_contents: bool = False) -> DataFrame:
+    """Per file that has records, their number, the bad ones by kind, and the first bad line.
 
-def undeclared_types(archive: CsvArchive) -> DataFrame:
-    """The ``data_type`` at every undeclared ``position`` per file, inferred from all records."""
-    positions = archive.per_layout(
+    On request, ``contents`` lists what each undeclared column holds, as ``csv_text.Content``.
+    """
+    outcome = F.when(is_good(archive), "good").when(_is_shaped(archive), "value").otherwise("shape")
+    undeclared = archive.per_layout(
         lambda layout: array_literal(map(layout.position, layout.undeclared_names), "int")
     )
-    widest = F.max(csv_text.narrowest_type("get(fields, position)"))
-    return (
-        with_fields(archive.records())
-        .withColumn("position", F.explode(positions))
-        .groupBy("file_id", "position")
-        .agg(F.get(array_literal(csv_text.INFERRED_TYPES, "string"), widest).alias("data_type"))
-    )
+    figures = [
+        F.count("*").alias("records"),
+        F.expr("count_if(outcome = 'shape') AS bad_shape"),
+        F.expr("count_if(outcome = 'value') AS bad_value"),
+        F.expr("min(IF(outcome = 'good', NULL, line_id)) AS first_bad_line_id"),
+    ]
+    if with_contents:
+        most = max((len(file.layout.undeclared_names) for file in archive.files), default=0)
+        contents = (csv_text.content_of(f"get(fields, get(undeclared, {n}))") for n in range(most))
+        figures.append(F.array(*map(F.bit_or, contents)).alias("contents"))
+    records = archive.records().withColumns({"outcome": outcome, "undeclared": undeclared})
+    return with_fields(records).groupBy("file_id").agg(*figures)
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -102,8 +95,10 @@ def declared_columns(
 def header_columns(
     records: DataFrame, archive: CsvArchive, leading: Leading, types: Mapping[str, str]
 ) -> DataFrame:
-    """The ``leading`` columns of good records, then one typed column per header name."""
-    positions = archive.per_layout(lambda layout: array_literal(map(layout.position, types), "int"))
+    """The ``leading`` columns of good records, then a typed column per header name in any case."""
+    positions = archive.per_layout(
+        lambda layout: array_literal(map(layout.position_in_any_case, types), "int")
+    )
     return _typed(records, leading, types, positions)
 
 

@@ -29,7 +29,7 @@ def validate_files(archive: CsvArchive) -> DataFrame:
     files = local_frame(
         archive.lines.sparkSession,
         [
-            (file.file_id, file.path, file.layout.profile.name, file.layout.has_time_columns)
+            (file.file_id, file.path, file.layout.profile.name, not file.layout.fault)
             for file in archive.files
         ],
         "file_id bigint, path string, profile string, header_ok boolean",

@@ -25,8 +25,13 @@ class Layout:
         return cls(profile, tuple(next(csv.reader([header_line or ""]))))
 
     @property
-    def has_time_columns(self) -> bool:
-        return all(name in self.names for name in self.profile.time_columns)
+    def fault(self) -> str | None:
+        """Why no file with this header can be loaded. A table's names must differ beyond case."""
+        if not set(self.profile.time_columns) <= set(self.names):
+            return f"the header lacks a time column of the {self.profile.name} profile"
+        if len({name.lower() for name in self.names}) < len(self.names):
+            return "the header repeats a name"
+        return None
 
     @property
     def declared_types(self) -> list[str]:
@@ -41,6 +46,9 @@ class Layout:
         """Where a name stands in the header, from 0; -1 if it is absent."""
         return self.names.index(name) if name in self.names else -1
 
+    def position_in_any_case(self, name: str) -> int:
+        return self.position({own.lower(): own for own in self.names}.get(name.lower()))
+
     def declared_position(self, column: str) -> int:
         """``position`` of the declared column that has this common name."""
         return self.position({common_name(name): name for name in self.profile.types}.get(column))

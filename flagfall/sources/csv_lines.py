@@ -1,11 +1,7 @@
-"""Read CSV files, plain or compressed, into lines that are numbered in file order."""
+"""Read a CSV file, plain or compressed, into lines that are numbered in file order."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,60 +14,54 @@ from flagfall.workspace import Scratch
 # Small row groups let many tasks parse what a single task had to decompress.
 _SPOOL_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
 
-_SPLIT = ["file_id", "part", "split_start"]
+_SPLIT = ["part", "split_start"]
 
 
-def read_csv_lines(files: Sequence[Location], profile: Profile, scratch: Scratch) -> CsvArchive:
-    """An archive whose ``file_id`` is the position in ``files``, and ``line_id`` a record index.
+def read_csv_lines(
+    file: Location, profile: Profile, scratch: Scratch, file_id: int = 0
+) -> CsvArchive:
+    """An archive of one file, whose ``line_id`` is a record index.
 
-    The index counts a file's non-empty lines below the header from 0, without gaps. A folder
-    stands for one file delivered in parts: they follow in name order, and each may start with the
-    header. The archive can be read for as long as ``scratch`` exists.
+    The index counts the non-empty lines below the header from 0, without gaps. A folder stands for
+    one file delivered in parts: they follow in name order, and each may start with the header. The
+    archive can be read for as long as ``scratch`` exists.
 
     No line is shuffled or sorted. Lines are numbered inside each input split and stored once, so
     the numbers hold when tasks are repeated; one offset per split then makes them dense.
     """
-    spark = scratch.folder.spark
-    spooled = scratch.store(_scan(files), **_SPOOL_OPTIONS)
-    headers, offsets = _headers_and_offsets(spooled)
+    spooled = scratch.store(_scan(file), **_SPOOL_OPTIONS)
+    header, offsets = _header_and_offsets(spooled)
 
-    offset_schema = "file_id bigint, part string, split_start bigint, first bigint, shift bigint"
+    offset_schema = "part string, split_start bigint, first bigint, shift bigint"
     lines = (
-        spooled.join(local_lookup(spark, offsets, offset_schema), _SPLIT)
+        spooled.join(local_lookup(file.spark, offsets, offset_schema), _SPLIT)
         .where(F.col("position") >= F.col("first"))
-        .select("file_id", (F.col("position") + F.col("shift")).alias("line_id"), "line")
+        .selectExpr(f"{file_id}L AS file_id", "position + shift AS line_id", "line")
     )
-    described = [
-        CsvFile(file_id, file.path, Layout.of(profile, headers.get(file_id)))
-        for file_id, file in enumerate(files)
-    ]
-    return CsvArchive(described, lines)
+    return CsvArchive([CsvFile(file_id, file.path, Layout.of(profile, header))], lines)
 
 
-def _scan(files: Sequence[Location]) -> DataFrame:
+def _scan(file: Location) -> DataFrame:
     """The non-empty lines, with their split and a ``position`` that is consecutive within it."""
-    scans = (
+    return (
         file.spark.read.text(file.pattern)
         .where("value != ''")
         .selectExpr(
-            f"bigint({file_id}) AS file_id",
             "_metadata.file_path AS part",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS position",
             "value AS line",
         )
-        for file_id, file in enumerate(files)
     )
-    return reduce(DataFrame.union, scans)
 
 
-def _headers_and_offsets(spooled: DataFrame) -> tuple[dict[int, str], list[tuple]]:
-    """Each file's header, and per split its first record's position and the shift to its index.
+def _header_and_offsets(spooled: DataFrame) -> tuple[str | None, list[tuple]]:
+    """The header, and per split its first record's position and the shift to its index.
 
     This collects one row per input split: as many as Spark itself holds to plan the scan.
     """
     splits = sorted(spooled.groupBy(*_SPLIT).agg(F.min("position"), F.count("*")).collect())
-    part_starts = {part: start for _, part, _, start, _ in reversed(splits)}
+    part_starts = {part: start for part, _, start, _ in reversed(splits)}
     opening = spooled.where(F.col("position").isin(set(part_starts.values())))
     first_lines = {
         part: line
@@ -79,13 +69,11 @@ def _headers_and_offsets(spooled: DataFrame) -> tuple[dict[int, str], list[tuple
         if position == part_starts[part]
     }
 
-    headers: dict[int, str] = {}
-    records_before: Counter[int] = Counter()
-    offsets = []
-    for file_id, part, split_start, start, lines in splits:
-        header = headers.setdefault(file_id, first_lines[part])
+    header = first_lines[min(first_lines)] if first_lines else None
+    records_before, offsets = 0, []
+    for part, split_start, start, lines in splits:
         header_lines = int(start == part_starts[part] and first_lines[part] == header)
         first = start + header_lines
-        offsets.append((file_id, part, split_start, first, records_before[file_id] - first))
-        records_before[file_id] += lines - header_lines
-    return headers, offsets
+        offsets.append((part, split_start, first, records_before - first))
+        records_before += lines - header_lines
+    return header, offsets

@@ -2,65 +2,74 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from flagfall.functions.csv_text import INFERRED_TYPES
-from flagfall.operators.csv_records import record_counts, undeclared_types
+from flagfall.functions.csv_text import INFERRED_TYPES, Content
+from flagfall.operators.csv_records import record_counts
 from flagfall.sources.csv_archive import CsvArchive, CsvFile
 
 
 @dataclass(frozen=True)
 class Verdict:
-    """What checking every line of one file found."""
+    """What checking every line of one file found, with the ``contents`` of undeclared columns."""
 
     file: CsvFile
     records: int = 0
     bad_shape: int = 0
     bad_value: int = 0
     first_bad_line_id: int | None = None
+    contents: Mapping[str, Content] = field(default_factory=dict)
 
     @property
     def refusal(self) -> str | None:
         """Why the file must not be loaded, or None if it may be."""
-        if not self.file.layout.has_time_columns:
-            return f"the header lacks a time column of the {self.file.layout.profile.name} profile"
-        if self.first_bad_line_id is None:
-            return None
+        if self.file.layout.fault or self.first_bad_line_id is None:
+            return self.file.layout.fault
         return (
             f"{self.bad_shape} lines have a bad shape and {self.bad_value} a bad value;"
             f" the first has line id {self.first_bad_line_id}"
         )
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The columns' types by header name: declared, or else inferred; text without records."""
+        layout = self.file.layout
+        inferred = {name: content.data_type for name, content in self.contents.items()}
+        return dict(zip(layout.names, layout.declared_types, strict=True)) | inferred
+
 
-def judge_files(archive: CsvArchive) -> list[Verdict]:
+def judge_files(archive: CsvArchive, infer_types: bool = True) -> list[Verdict]:
     """A verdict per file, in the archive's order, from one pass over all lines."""
-    counts = {file_id: rest for file_id, *rest in record_counts(archive).collect()}
-    return [Verdict(file, *counts.get(file.file_id, ())) for file in archive.files]
+    found = {row.file_id: row for row in record_counts(archive, infer_types).collect()}
+
+    def verdict(file: CsvFile) -> Verdict:
+        if (row := found.get(file.file_id)) is None:
+            return Verdict(file)
+        contents = map(Content, row.contents if infer_types else ())
+        counts = row.records, row.bad_shape, row.bad_value, row.first_bad_line_id
+        return Verdict(file, *counts, dict(zip(file.layout.undeclared_names, contents)))
 
+    return [verdict(file) for file in archive.files]
 
-def column_types(archive: CsvArchive) -> list[dict[str, str]]:
-    """Per accepted file, its columns' types by header name: declared, or else inferred.
 
-    Only files with undeclared columns are read. Without records, such a column is text.
+def united_types(verdicts: Iterable[Verdict]) -> dict[str, str]:
+    """The columns of several files, matched by name in any case and spelled as in the first.
+
+    Where their types differ, the widest wins, unless it is a double that would round an integer.
     """
-    undecided = archive.only(file for file in archive.files if file.layout.undeclared_names)
-    found = undeclared_types(undecided).collect() if undecided.files else []
-    inferred = {(row.file_id, row.position): row.data_type for row in found}
-    return [
-        {
-            name: inferred.get((file.file_id, position), file.layout.declared_types[position])
-            for position, name in enumerate(file.layout.names)
-        }
-        for file in archive.files
-    ]
-
-
-def united_types(files: Iterable[Mapping[str, str]]) -> dict[str, str]:
-    """The columns of several files by name; where their types differ, the widest wins."""
-    united: dict[str, str] = {}
-    for types in files:
-        for name, data_type in types.items():
-            if united.setdefault(name, data_type) != data_type:
-                united[name] = max(united[name], data_type, key=INFERRED_TYPES.index)
-    return united
+    spelling, types, contents = {}, defaultdict(set), defaultdict(lambda: Content(0))
+    for verdict in verdicts:
+        for own_name, data_type in verdict.types.items():
+            name = spelling.setdefault(own_name.lower(), own_name)
+            types[name].add(data_type)
+            contents[name] |= verdict.contents.get(own_name, Content(0))
+
+    def united(name: str) -> str:
+        (widest,) = [t for t in INFERRED_TYPES if t in types[name]][-1:] or types[name]
+        if widest == "double" and Content.HUGE in contents[name]:
+            return "string" if Content.DECIMAL in contents[name] else "bigint"
+        return widest
+
+    return {name: united(name) for name in types}

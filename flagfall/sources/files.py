@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from flagfall.operators.columns import without_nans
 from flagfall.operators.csv_records import header_columns
 from flagfall.schemas import YELLOW, ZONES, Profile
 from flagfall.sources.csv_lines import read_csv_lines
-from flagfall.sources.csv_verdicts import column_types, judge_files
+from flagfall.sources.csv_verdicts import judge_files
 from flagfall.sources.naming import DEFAULT_MONTH, DEFAULT_YEAR, format_of, monthly_path
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -32,16 +33,15 @@ def read_csv(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     The frame can be read for as long as ``scratch`` exists.
     """
     _require(file)
-    archive = read_csv_lines([file], profile, scratch)
+    archive = read_csv_lines(file, profile, scratch)
     (verdict,) = judge_files(archive)
     names = verdict.file.layout.names
     if verdict.refusal:
         raise RefusedFileError(verdict.refusal)
-    if not names or len({name.lower() for name in names}) < len(names):
-        raise RefusedFileError("the header is missing or repeats a name")
-    (types,) = column_types(archive)
+    if not names:
+        raise RefusedFileError("it has no line at all")
     index = F.col("line_id").alias(index_name(names))
-    return header_columns(archive.records(), archive, [index], types)
+    return header_columns(archive.records(), archive, [index], verdict.types)
 
 
 def read_parquet(file: Location) -> DataFrame:
@@ -65,14 +65,16 @@ def read_zones(file: Location, scratch: Scratch) -> DataFrame:
 def read_source(file: Location, profile: Profile, scratch: Scratch) -> DataFrame:
     """A file in the format that its name ends in. Parquet files ignore the profile.
 
-    The whole file is decoded first, so that damage is found before a load clears its target.
+    Damage inside a Parquet file only shows when its rows are used; see ``refusing_damage``.
     """
+    return read_csv(file, profile, scratch) if format_of(file.name) == "csv" else read_parquet(file)
+
+
+@contextmanager
+def refusing_damage(file: Location) -> Iterator[None]:
+    """Raise ``RefusedFileError`` in place of Spark's failure to decode the file."""
     try:
-        if format_of(file.name) == "csv":
-            return read_csv(file, profile, scratch)
-        rows = read_parquet(file)
-        rows.write.format("noop").mode("append").save()
-        return rows
+        yield
     except (Py4JJavaError, PySparkException) as error:
         if any(condition in str(error) for condition in _UNREADABLE):
             raise RefusedFileError(f"it cannot be read as {format_of(file.name)}") from error

@@ -119,5 +119,7 @@ def test_the_leftmost_malformed_field_is_found(spark):
 
 
 def test_fields_take_the_narrowest_type(spark):
-    expected = {"7": 0, "-7": 0, "7.0": 1, "NA": 1, None: 1, str(2**63): 1, "1e3": 1, "7 ": 2}
-    assert evaluate(spark, expected, csv_text.narrowest_type("line")) == expected
+    expected = {"7": "bigint", str(-(2**63)): "bigint", "7 ": "string"}
+    expected |= dict.fromkeys(["7.0", "NA", None, str(2**63), "1e3"], "double")
+    contents = evaluate(spark, expected, csv_text.content_of("line"))
+    assert {text: csv_text.Content(n).data_type for text, n in contents.items()} == expected

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.loading import backfill, deliveries, exports
+from flagfall.loading.ingest import ingest
 from flagfall.loading.requests import LoadRequest, read_requests, run_requests
 from flagfall.loading.star import load_and_answer
+from flagfall.quality.deliveries import validate_files
 from flagfall.schemas import YELLOW
 from flagfall.sinks.parquet import ParquetTable
 from flagfall.sources.csv_archive import CsvArchive, CsvFile, Layout
@@ -66,6 +68,36 @@ def test_backfill_unites_drifting_columns_and_skips_bad_months(tmp_path, base, s
     ]
 
 
+def test_backfill_survives_other_spellings_huge_integers_and_a_cut_file(tmp_path, base, store):
+    huge = 2**53 + 1
+    january = f"0,{huge},{huge}"
+    write_csv(tmp_path / monthly_path(2021, 1), f"airport_fee,meter,code,{HEADER}", january)
+    write_csv(tmp_path / monthly_path(2021, 2), f"Airport_fee,METER,code,{HEADER}", "1.25,NA,0.5")
+    write_csv(cut := tmp_path / monthly_path(2021, 3), HEADER, "1")
+    cut.write_bytes(cut.read_bytes()[:-12])
+    table = store.table("trips", backfill.BY_FILE_MONTH)
+
+    outcomes = backfill.backfill_csv_months(base, table, date(2021, 1, 1), date(2021, 3, 1))
+    assert [outcome.status for outcome in outcomes.values()] == ["loaded", "loaded", "refused"]
+    assert sorted_rows(table.read(), "airport_fee", "meter", "code") == [
+        (0.0, huge, str(huge)),
+        (1.25, None, "0.5"),
+    ]
+
+
+def test_all_jobs_agree_on_a_header_that_repeats_a_name(spark, tmp_path, base, store):
+    headers = {1: f"{HEADER},extra,Extra", 2: HEADER}
+    files = [CsvFile(n, f"{n}.csv", Layout.of(YELLOW, header)) for n, header in headers.items()]
+    lines = local_frame(spark, [(n, n, "1") for n in headers], TABLE_SCHEMAS["csv_lines"])
+    archive = CsvArchive(files, lines)
+    write_csv(tmp_path / "1.csv", headers[1], "1")
+
+    assert ingest(base, "1.csv", store.table("loaded")).status == "refused"
+    assert sorted_rows(validate_files(archive), "file_id", "refused") == [(1, True), (2, False)]
+    assert set(rows(deliveries.create_file_tables(archive, store), "file_id")) == {(2,)}
+    assert rows(deliveries.sort_records(archive)[1], "file_id", "reason") == [(1, "bad_header")]
+
+
 def test_backfill_replaces_only_its_own_months(tmp_path, base, store):
     table = store.table("trips", backfill.BY_FILE_MONTH)
     for month in (1, 2, 3):
@@ -136,6 +168,13 @@ def test_exporting_a_year_again_gives_the_same_outputs(spark, tmp_path, base):
     assert {path.name for path in tmp_path.iterdir()} == {"output_1.parquet", "output_12.parquet"}
 
 
+def test_a_month_that_has_lost_its_trips_loses_its_export(spark, tmp_path, base):
+    trips = make_trips(spark, {"pickup_at": "2025-09-01"}, {"pickup_at": "2025-10-01"})
+    exports.export_year(trips, base, 2025)
+    exports.export_year(trips.where("month(pickup_at) = 9"), base, 2025)
+    assert [path.name for path in tmp_path.glob("output_*")] == ["output_9.parquet"]
+
+
 def test_questions_are_answered_from_the_loaded_tables(spark, tmp_path, base, store):
     trips = make_trips(spark, {"trip_distance": 1.0}, {"pulocationid": 2, "total_amount": 20.0})
     trips = trips.withColumn("lpep_pickup_datetime", F.col("pickup_at")).drop("pickup_at")
