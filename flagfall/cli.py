@@ -1,4 +1,4 @@
-"""Check and load delivered files, or run one of the jobs on a data folder."""
+"""Check and load delivered files, look after tables, or run one of the jobs on a data folder."""
 
 from __future__ import annotations
 
@@ -7,18 +7,19 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Collection, Sequence
 from dataclasses import fields
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
+from flagfall.cli_options import database_of, describe_job, describe_login, job_arguments
 from flagfall.jobs import all_jobs
+from flagfall.loading.archive import BY_ARCHIVE_MONTH, archive_months
 from flagfall.loading.backfill import BY_FILE_MONTH, backfill_csv_months
 from flagfall.loading.ingest import Outcome
 from flagfall.loading.requests import LoadRequest, load
 from flagfall.operators.csv_records import bad_records
 from flagfall.session import build_session
 from flagfall.sinks.catalog import CatalogStore
-from flagfall.sinks.jdbc import JdbcStore
+from flagfall.sinks.compaction import MAX_FILE_ROWS, compact
 from flagfall.sinks.parquet import ParquetStore, ParquetTable
 from flagfall.sinks.table import Store
 from flagfall.sources.csv_lines import read_csv_lines
@@ -35,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     _describe_load(commands.add_parser("load", help="load one CSV or Parquet file into a table"))
     _describe_backfill(commands.add_parser("backfill", help="load a range of yellow CSV months"))
     _describe_check(commands.add_parser("check", help="show why a CSV file would be refused"))
+    _describe_archive(commands.add_parser("archive", help="move old months out of a database"))
+    _describe_compact(commands.add_parser("compact", help="gather the small files of a table"))
     _describe_run(commands.add_parser("run", help="run a job on a data folder"))
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     options = parser.parse_args(argv)
@@ -48,6 +51,7 @@ def _describe_load(parser: ArgumentParser) -> None:
     store.add_argument("--warehouse", help="keep the table as Parquet in this folder")
     store.add_argument("--database", help="keep the table in this database of Spark's catalog")
     store.add_argument("--jdbc-url", help="keep the table in this relational database")
+    describe_login(parser)
     parser.add_argument("--year", type=int, help="the year of the yellow file to load")
     parser.add_argument("--month", type=int, help="the month of the yellow file to load")
     parser.add_argument("--url", help="load this path, relative to the delivery folder, instead")
@@ -66,7 +70,7 @@ def _load(options: Namespace) -> int:
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
     if options.jdbc_url:
-        return JdbcStore(spark, options.jdbc_url)
+        return database_of(spark, options)
     if options.database:
         return CatalogStore(spark, options.database)
     return ParquetStore.at(spark, options.warehouse)
@@ -106,28 +110,57 @@ def _check(options: Namespace) -> int:
     spark = build_session()
     profile = profile_of(options.path, options.is_zones)
     with Scratch(spark) as scratch:
-        archive = read_csv_lines([Location(spark, options.path)], profile, scratch)
-        (verdict,) = judge_files(archive)
+        archive = read_csv_lines(Location(spark, options.path), profile, scratch)
+        (verdict,) = judge_files(archive, infer_types=False)
         print(verdict.refusal or f"all {verdict.records} records are good")
         if verdict.first_bad_line_id is not None:
             bad_records(archive).drop("file_id").orderBy("line_id").show(truncate=False)
     return int(verdict.refusal is not None)
 
 
+def _describe_archive(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_archive)
+    parser.add_argument("table", help="the database table of trips")
+    parser.add_argument("archive", help="the folder of the archive, which is kept by month")
+    parser.add_argument("year", type=int, help="the year of the last month to move")
+    parser.add_argument("month", type=int, choices=range(1, 13), help="the last month to move")
+    parser.add_argument("--jdbc-url", required=True, help="the address of the database")
+    describe_login(parser)
+
+
+def _archive(options: Namespace) -> int:
+    spark = build_session()
+    trips = database_of(spark, options).table(options.table)
+    archive = ParquetTable(Location(spark, options.archive), BY_ARCHIVE_MONTH)
+    archive_months(trips, archive, options.year, options.month)
+    return 0
+
+
+def _describe_compact(parser: ArgumentParser) -> None:
+    parser.set_defaults(command=_compact)
+    parser.add_argument("table", help="the folder of the table")
+    parser.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
+
+
+def _compact(options: Namespace) -> int:
+    compact(ParquetTable.open(Location(build_session(), options.table)), options.max_file_rows)
+    return 0
+
+
 def _describe_run(parser: ArgumentParser) -> None:
-    parser.set_defaults(command=_run)
-    parser.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
-    parser.add_argument("data_dir", help="the folder that holds the tables")
-    parser.add_argument("--warehouse", help="the folder for the tables that the job keeps, if any")
-    parser.add_argument("--output", help="store the result as a table here instead of showing it")
+    jobs = parser.add_subparsers(required=True, metavar="job", help="see the jobs command")
+    for name, job in all_jobs().items():
+        own = jobs.add_parser(name, description=inspect.getdoc(job))
+        own.set_defaults(command=_run, job=job)
+        own.add_argument("data_dir", help="the folder that holds the tables")
+        own.add_argument("--warehouse", help="the folder for the tables that the job keeps, if any")
+        own.add_argument("--output", help="store the result as a table here instead of showing it")
+        describe_job(own, job)
 
 
 def _run(options: Namespace) -> int:
     spark = build_session()
-    job = all_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=options.warehouse)
-    result = job(spark, options.data_dir)
+    result = options.job(spark, options.data_dir, **job_arguments(spark, options.job, options))
     if options.output:
         ParquetTable(Location(spark, options.output)).replace(result)
     else:

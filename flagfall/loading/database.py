@@ -13,6 +13,10 @@ from flagfall.workspace import new_folder
 
 JDBC_URL_SETTING = "spark.flagfall.jdbc.url"
 
+# The login of a development database.
+DEFAULT_USER = "root"
+DEFAULT_PASSWORD = "root"
+
 
 def replace_then_append(batches: Iterable[DataFrame], target: Table) -> None:
     """Let the first batch replace the target and append the others, storing NaN as null."""
@@ -24,11 +28,14 @@ def replace_then_append(batches: Iterable[DataFrame], target: Table) -> None:
 def session_database(spark: SparkSession) -> JdbcStore:
     """The database named in ``spark.flagfall.jdbc.url``, or else a new embedded one.
 
-    The embedded database is Derby, which ships with Spark. Only its own process can see it, so it
+    The settings ``user``, ``password`` and ``driver`` beside it complete the connection. The
+    embedded database is Derby, which ships with Spark. Only its own process can see it, so it
     serves single-process sessions only.
     """
+    defaults = {"user": DEFAULT_USER, "password": DEFAULT_PASSWORD, "driver": None}
+    login = {key: spark.conf.get(f"spark.flagfall.jdbc.{key}", defaults[key]) for key in defaults}
     if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return JdbcStore(spark, url)
+        return JdbcStore.connect(spark, url, **login)
     folder = new_folder(spark, "database")
     is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
     if not is_one_process or folder.file_system.getScheme() != "file":
@@ -36,4 +43,4 @@ def session_database(spark: SparkSession) -> JdbcStore:
     path = folder.hadoop_path.toUri().getPath()
     # Derby would otherwise write its log into the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
-    return JdbcStore(spark, f"jdbc:derby:{path};create=true")
+    return JdbcStore.connect(spark, f"jdbc:derby:{path};create=true", **login)
