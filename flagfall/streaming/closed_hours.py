@@ -6,7 +6,12 @@ that is ahead. This stream keeps its open hours in a small table instead.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +22,53 @@ from flagfall.functions.amounts import sum_amount
 from flagfall.functions.wallclock import hour_start, month_label
 from flagfall.operators.columns import without_nans
 from flagfall.sinks.parquet import ParquetStore
+from flagfall.storage import Location
 from flagfall.streaming.progress import Progress
 from flagfall.streaming.tables import BY_BATCH, append_batch
 
+_CLOCK_NOTE = "_clock.json"
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The hour that the stream has reached, and the votes for the next reading, by hour."""
+
+    hour: str | None = None
+    votes: Mapping[str, int] = field(default_factory=dict)
+
+    def after(self, new_votes: Mapping[str, int], quorum: int) -> Clock:
+        """With a quorum of votes, move to their median unless that would mean going back."""
+        votes = Counter(self.votes) + Counter(new_votes)
+        total = votes.total()
+        if total < max(quorum, 1):
+            return Clock(self.hour, votes)
+        hours = sorted(votes)
+        so_far = accumulate(votes[hour] for hour in hours)
+        median = next(hour for hour, count in zip(hours, so_far) if 2 * count >= total)
+        return Clock(max(median, self.hour or median))
+
 
 class ClosedHourTotals:
     """The tables ``closed`` and ``late``, and the hours that are still open.
 
-    An hour closes once a pickup at least ``grace`` after its end has been seen. A trip goes to
-    ``late`` with the reason ``hour_closed`` if it comes in a later batch than that, ``no_pickup``
-    if it has no pickup time, and ``clock_ahead`` if it claims to start after the month its file was
-    published for; such a clock never closes an hour. Every trip is counted in exactly one place.
+    The stream's clock is the median pickup hour of the latest batch, or of as many batches as it
+    takes to see ``quorum`` different pickup times. So neither a few wrong meters nor one that
+    repeats itself can move it. An hour closes once it has ended ``grace`` before that clock.
+
+    A trip goes to ``late`` with the reason ``hour_closed`` if it comes in a later batch than that,
+    ``no_pickup`` if it has no pickup time, and ``clock_ahead`` if it claims to start after the
+    month its file was published for. Every trip is counted in exactly one place.
     """
 
-    def __init__(self, store: ParquetStore, grace: timedelta = timedelta(hours=2)) -> None:
+    def __init__(
+        self, store: ParquetStore, grace: timedelta = timedelta(hours=2), quorum: int = 20
+    ) -> None:
         self.grace = grace
+        self.quorum = quorum
         self.closed = store.table("closed_hours", BY_BATCH)
         self.late = store.table("late_trips", BY_BATCH)
         # Batches write the two in turn, so a repeated batch still finds the state it started from.
-        self._states = [store.table("hours_even"), store.table("hours_odd")]
+        self._states = [store.folder / "hours_even", store.folder / "hours_odd"]
         self._last_batch_note = store.folder / "_last_batch"
 
     def start(self, trips: DataFrame, progress: Progress) -> StreamingQuery:
@@ -44,53 +77,63 @@ class ClosedHourTotals:
 
     def write_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Divert the batch's late trips, add the others to their hours, and publish what closed."""
-        before = self._states[(batch_id - 1) % 2].read() if batch_id else None
-        open_from = F.lit(None) if before is None else self._first_open_hour(before)
+        before = self._states[(batch_id - 1) % 2]
+        still_open, clock = _read_state(before) if batch_id else (None, Clock())
+        is_ahead = month_label("pickup_at") > F.col("file_month")
         trips = without_nans(trips).withColumn(
             "reason",
             F.when(F.isnull("pickup_at"), "no_pickup")
-            .when(month_label("pickup_at") > F.col("file_month"), "clock_ahead")
-            .when(F.col("pickup_at") < open_from, "hour_closed"),
+            .when(is_ahead, "clock_ahead")
+            .when(self._is_closed("pickup_at", clock), "hour_closed"),
         )
-        pending = trips.where(F.isnull("reason")).withColumn("trips", F.lit(1))
-        if before is not None:
-            still_open = before.where(F.col("hour_start") >= open_from)
-            pending = pending.unionByName(still_open, allowMissingColumns=True)
+        clock = clock.after(_votes(trips.where(~is_ahead)), self.quorum)
+
+        pending = _as_totals(trips.where(F.isnull("reason")))
+        hours = _summed(pending.unionByName(still_open) if batch_id else pending)
+        is_closed = self._is_closed("hour_start", clock)
         state = self._states[batch_id % 2]
         run_concurrently(
             trips.sparkSession,
-            lambda: state.replace(_hourly_totals(pending)),
+            lambda: hours.where(~is_closed).write.parquet(state.path, mode="overwrite"),
+            lambda: append_batch(self.closed, hours.where(is_closed), batch_id),
             lambda: append_batch(self.late, trips.where(F.col("reason").isNotNull()), batch_id),
         )
-
-        hours = state.read()
-        newly_closed = hours.where(F.col("hour_start") < self._first_open_hour(hours))
-        append_batch(self.closed, newly_closed.drop("pickup_at"), batch_id)
+        (state / _CLOCK_NOTE).write_text(json.dumps(vars(clock)))
         self._last_batch_note.write_text(str(batch_id))
 
     def account(self) -> DataFrame:
         """Trips and revenue per zone, hour and ``status``: closed, open, or why they are late."""
-        hours = self._states[int(self._last_batch_note.read_text()) % 2].read()
-        still_open = hours.where(F.col("hour_start") >= self._first_open_hour(hours))
-        late = _hourly_totals(self.late.read().withColumn("trips", F.lit(1)), "reason")
-        columns = ["pulocationid", "hour_start", "trips", "total_amount"]
+        still_open, _ = _read_state(self._states[int(self._last_batch_note.read_text()) % 2])
         return (
             self.closed.read()
-            .select(F.lit("closed").alias("status"), *columns)
-            .union(still_open.select(F.lit("open"), *columns))
-            .union(late.select("reason", *columns))
+            .select(F.lit("closed").alias("status"), *still_open.columns)
+            .union(still_open.select(F.lit("open"), "*"))
+            .union(_summed(_as_totals(self.late.read(), "reason"), "reason"))
         )
 
-    def _first_open_hour(self, hours: DataFrame) -> Column:
-        """The hour that lies ``grace`` before the newest pickup of a state; null if it is empty."""
-        (first,) = hours.agg(hour_start(F.max("pickup_at") - self.grace).cast("string")).first()
-        return F.lit(first).cast("timestamp_ntz")
+    def _is_closed(self, time: str, clock: Clock) -> Column:
+        if clock.hour is None:
+            return F.lit(False)
+        return F.col(time) < hour_start(F.lit(clock.hour).cast("timestamp_ntz") - self.grace)
+
+
+def _read_state(state: Location) -> tuple[DataFrame, Clock]:
+    clock = Clock(**json.loads((state / _CLOCK_NOTE).read_text()))
+    return state.spark.read.parquet(state.pattern), clock
+
+
+def _votes(trips: DataFrame) -> dict[str, int]:
+    """Per hour that a batch touches, its different pickup times."""
+    by_hour = trips.groupBy(hour_start("pickup_at").cast("string"))
+    return dict(by_hour.agg(F.count_distinct("pickup_at")).collect())
+
+
+def _as_totals(trips: DataFrame, *keys: str) -> DataFrame:
+    hour = hour_start("pickup_at").alias("hour_start")
+    return trips.select(*keys, "pulocationid", hour, F.lit(1).alias("trips"), "total_amount")
 
 
-def _hourly_totals(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sum trips, or earlier totals, per zone and hour; ``pickup_at`` becomes the newest pickup."""
-    return rows.groupBy(*keys, "pulocationid", hour_start("pickup_at").alias("hour_start")).agg(
-        F.sum("trips").alias("trips"),
-        sum_amount("total_amount"),
-        F.max("pickup_at").alias("pickup_at"),
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys, "pulocationid", "hour_start").agg(
+        F.sum("trips").alias("trips"), sum_amount("total_amount")
     )

@@ -1,5 +1,6 @@
 """Streams give their batch results, although every batch is followed by a crash and replayed."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from flagfall.operators.partitioning import BY_PICKUP_MONTH
 from flagfall.sources.csv_archive import CsvArchive
 from flagfall.sources.dataset import Dataset
 from flagfall.streaming import reports, tables
-from flagfall.streaming.closed_hours import ClosedHourTotals
+from flagfall.streaming.closed_hours import Clock, ClosedHourTotals
 from flagfall.streaming.progress import Progress, watch_folder
 from tests.support import assert_matches_sql, make_trips, query, sorted_rows
 
@@ -114,11 +115,11 @@ def test_a_closed_hour_is_published_once_and_later_trips_are_diverted(spark, sto
         pickups = [f"2025-11-18 {time}" if time and len(time) == 5 else time for time in times]
         return make_trips(spark, *({"pickup_at": pickup} for pickup in pickups))
 
-    totals = ClosedHourTotals(store)
+    totals = ClosedHourTotals(store, quorum=3)
     batches = [
-        batch("07:10", "08:10", "2071-01-01", "10:59"),
-        batch("07:20", "08:20", "11:00", None),
-        batch("08:30", "09:00"),
+        batch("07:10", "08:10", "2071-01-01", "10:57", "10:58", "10:59"),
+        batch("07:20", "08:20", "11:00", "11:01", "11:02", None),
+        batch("08:30", "09:00", "09:01"),
     ]
     feed(batches, totals.start)
     account = totals.account()
@@ -129,7 +130,28 @@ def test_a_closed_hour_is_published_once_and_later_trips_are_diverted(spark, sto
         ("hour_closed", 7, 1, 12.0),
         ("hour_closed", 8, 1, 12.0),
         ("no_pickup", None, 1, 12.0),
-        ("open", 9, 1, 12.0),
-        ("open", 10, 1, 12.0),
-        ("open", 11, 1, 12.0),
+        ("open", 9, 2, 24.0),
+        ("open", 10, 3, 36.0),
+        ("open", 11, 3, 36.0),
     ]
+
+
+def test_one_wrong_clock_closes_no_hour_however_often_it_is_sent(spark, store):
+    def ordinary(first, count):
+        start = datetime(2025, 11, 2)
+        return [{"pickup_at": start + timedelta(minutes=10 * (first + n))} for n in range(count)]
+
+    wrong = [{"pickup_at": "2025-11-30 12:00"}]
+    totals = ClosedHourTotals(store)
+    for batch_id, trips in enumerate([ordinary(0, 50) + wrong, wrong * 500, ordinary(50, 28)]):
+        totals.write_batch(make_trips(spark, *trips), batch_id)
+    assert totals.late.read().isEmpty()
+    published = sorted_rows(totals.closed.read(), F.hour("hour_start"), "trips")
+    assert published == [(hour, 6) for hour in range(8)]
+
+
+def test_the_clock_waits_for_a_quorum_and_never_goes_back():
+    clock = Clock().after({"08": 1, "23": 1}, quorum=3)
+    assert clock.hour is None
+    clock = clock.after({"09": 1}, quorum=3)
+    assert clock == Clock("09") == clock.after({"01": 100}, quorum=3)
