@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.quoting import array_literal
 from flagfall.functions.wallclock import day_of
-from flagfall.operators.columns import own_names, without_nans
+from flagfall.operators.columns import without_nans
 from flagfall.operators.partitioning import clustered, with_pickup_partitions
 from flagfall.operators.zones import with_route
 from flagfall.schemas import ROUTE
@@ -34,13 +35,15 @@ def labelled_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Each trip once, with its number of ``copies`` and the first month that delivered it."""
     trip_columns = [name for name in trips.columns if name not in FILE_COLUMNS]
-    # Spark sorts to take a minimum of text, and sorts fastest on a first key that rarely repeats.
-    keys = dict.fromkeys([*own_names(trips, ["pickup_at"]), *trip_columns])
+    # Spark sorts all rows to take a minimum of text, so months compare by their place in a list.
+    months = trips.select("file_month").dropna().distinct().collect()
+    months = array_literal(sorted(month for (month,) in months), "string")
+    first_place = F.min(F.array_position(months, F.col("file_month")))
+    first_month = F.element_at(months, first_place.cast("int"))
     return (
         without_nans(trips)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("copies"), F.min("file_month").alias("first_file_month"))
-        .select(*trip_columns, "copies", "first_file_month")
+        .groupBy(*trip_columns)
+        .agg(F.count("*").alias("copies"), first_month.alias("first_file_month"))
     )
 
 

@@ -17,15 +17,13 @@ def largest_tip_dropoff_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame
 
     Ties go to the smallest dropoff label, then to the earliest pickup.
     """
-    candidate = F.struct((-F.col("tip_amount")).alias("order"), "pickup_at", "tip_amount")
-    best_per_route = (
+    earliest = (
         trips.dropna(subset=["pickup_at", "tip_amount"])
-        .groupBy(*ROUTE, month_start("pickup_at").alias("month"))
-        .agg(F.min(candidate).alias("best"))
-        .select(*ROUTE, "month", "best.tip_amount", "best.pickup_at")
+        .groupBy(*ROUTE, month_start("pickup_at").alias("month"), "tip_amount")
+        .agg(F.min("pickup_at").alias("pickup_at"))
     )
     order = [F.desc("tip_amount"), "dropoff_loc", "pickup_at"]
-    return first_per_key(with_route(best_per_route, zones), ["month", "pickup_loc"], order).select(
+    return first_per_key(with_route(earliest, zones), ["month", "pickup_loc"], order).select(
         month_label("month").alias("pickup_month"),
         "pickup_loc",
         "dropoff_loc",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import defaults
 from flagfall.operators.columns import with_common_names
-from flagfall.quality import billing, completeness, deliveries, keys, plausibility, zones
+from flagfall.quality import billing, completeness, deliveries, drift, keys, plausibility, zones
 from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.naming import ZONE_LOOKUP_PATH
@@ -40,6 +40,11 @@ def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.profile_trip_columns(Dataset(spark, data_dir).all_trips())
 
 
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each monthly file with the one before, to catch a changed unit, tariff or coding."""
+    return drift.monthly_file_drift(Dataset(spark, data_dir).all_trips())
+
+
 def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile monthly files with the calendar months in which their trips happened."""
     return completeness.out_of_month_trips(Dataset(spark, data_dir).all_trips())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.amounts import from_hundredths, hundredths
 from flagfall.functions.wallclock import month_label
 from flagfall.maintenance.resends import VERSION_TYPES, latest_resends
-from flagfall.operators.columns import without_nans
+from flagfall.operators.columns import row_hash, without_nans
 from flagfall.operators.joins import join_lookup
 from flagfall.schemas import TRIP_KEY
 from flagfall.sources.dataset import FILE_COLUMNS
@@ -18,21 +18,21 @@ def trip_key_conflicts(trips: DataFrame) -> DataFrame:
     """Per service and pickup month, how far the trip key is from being unique.
 
     A key is repeated if it has several rows, and conflicting if these differ, as a charge and its
-    reversal do. A merge by key would leave one row of either.
+    reversal do. A merge by key would leave one row of either. Rows are compared by a 64-bit hash,
+    so only the key and three numbers are shuffled.
     """
-    values = [name for name in trips.columns if name not in FILE_COLUMNS]
+    content = row_hash(name for name in trips.columns if name not in FILE_COLUMNS)
     return (
         without_nans(trips)
-        .groupBy(*values)
-        .agg(F.count("*").alias("copies"))
+        .select("service", *TRIP_KEY, content.alias("content"))
         .groupBy("service", *TRIP_KEY)
-        .agg(F.sum("copies").alias("trips"), F.count("*").alias("variants"))
+        .agg(F.count("*").alias("trips"), (F.min("content") != F.max("content")).alias("differ"))
         .groupBy("service", month_label("pickup_at").alias("pickup_month"))
         .agg(
             F.sum("trips").alias("trips"),
             F.count("*").alias("trip_keys"),
             F.count_if(F.col("trips") > 1).alias("repeated_keys"),
-            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+            F.count_if("differ").alias("conflicting_keys"),
         )
     )
 

@@ -31,14 +31,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """Sample tables with many nulls, repeated rows and repeated keys."""
+    if not data_folder("odd").exists():
+        pytest.skip("there is no folder of odd tables")
+    return str(data_folder("odd"))
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +65,7 @@ def empty_data(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["small_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="session", params=["small_data", "odd_data", "awkward_data", "empty_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)
 

@@ -1,11 +1,13 @@
-"""Worked examples of the reports whose plans differ most from their plain definitions."""
+"""Worked examples of the reports."""
 
 from datetime import date, datetime
+from math import nan
 
 import pytest
 
-from flagfall.plans import revenue, traffic
-from tests.support import make_trips, make_zones, sorted_rows
+from flagfall.maintenance.derived import distinct_trips
+from flagfall.plans import revenue, tips, traffic
+from tests.support import make_trips, make_zones, plan_of, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,84 @@ def test_a_null_borough_has_an_opposite_direction_too(spark, zones):
         ("A", None, 1),
         ("B", "B", 0),
     ]
+
+
+def test_a_zones_balance_starts_again_at_midnight(spark):
+    back = {"pulocationid": 2, "dolocationid": 1, "pickup_at": "2025-11-18 23:50"}
+    trips = make_trips(spark, {}, {"dolocationid": None}, {**back, "dropoff_at": "2025-11-19"})
+    assert sorted_rows(traffic.hourly_zone_balance(trips)) == [
+        (1, datetime(2025, 11, 18, 8), 2, 0, -2),
+        (1, datetime(2025, 11, 19, 0), 0, 1, 1),
+        (2, datetime(2025, 11, 18, 8), 0, 1, 1),
+        (2, datetime(2025, 11, 18, 23), 1, 0, 0),
+    ]
+
+
+def test_subtotals_are_told_from_null_names_by_their_depth(spark, zones):
+    trips = make_trips(spark, *({"pulocationid": zone} for zone in (2, 3, 4, 99)))
+    assert sorted_rows(revenue.revenue_subtotals(trips, zones)) == [
+        (0, None, None, None, 3, 36.0),
+        (1, "yellow", None, None, 3, 36.0),
+        (2, "yellow", None, None, 1, 12.0),
+        (2, "yellow", "B", None, 2, 24.0),
+        (3, "yellow", None, "c", 1, 12.0),
+        (3, "yellow", "B", "b", 1, 12.0),
+        (3, "yellow", "B", "d", 1, 12.0),
+    ]
+
+
+def test_demand_is_averaged_over_all_dates_of_a_weekday(spark):
+    sunday = {"pickup_at": "2025-11-30 23:59:59", "passenger_count": None}
+    trips = make_trips(spark, {}, {"passenger_count": 3}, sunday, {"pickup_at": "2025-12-01"})
+    demand = traffic.weekday_hour_demand(trips, date(2025, 11, 1), date(2025, 11, 30))
+    assert sorted_rows(demand) == [(1, 2, 8, 2, 4, 0.5), (1, 7, 23, 1, None, 0.2)]
+
+
+def test_tip_rates_weigh_trips_by_their_fare(spark, zones):
+    left_out = [{"fare_amount": 0.0}, {"tip_amount": -1.0}, {"tip_amount": nan}]
+    trips = make_trips(spark, {}, {"fare_amount": 30.0, "tip_amount": 0.0}, *left_out)
+    rates = tips.tip_rates_by_payment(trips, zones)
+    assert sorted_rows(rates) == [("yellow", "A", 1, 2, 1, 0.05, 2.0)]
+
+
+def test_a_distance_on_the_edge_of_two_bands_is_in_one(spark):
+    distances = [-1.0, 1.0, 1.01, 3.0, 10.0, 99.99, 100.0, 100.0, nan, None]
+    trips = make_trips(spark, *({"trip_distance": distance} for distance in distances))
+    bands = traffic.distance_band_counts(trips)
+    assert sorted_rows(bands, "band", "trips", "share") == [
+        ("from_100", 2, 0.2),
+        ("under_100", 1, 0.1),
+        ("unknown", 2, 0.2),
+        ("up_to_1", 2, 0.2),
+        ("up_to_10", 1, 0.1),
+        ("up_to_3", 2, 0.2),
+    ]
+
+
+def test_top_zones_break_ties_by_label_and_rank_unknown_revenue_last(spark, zones):
+    totals = [(1, None), (2, 5.0), (3, -1.0), (4, 2.0), (4, 3.0)]
+    trips = make_trips(spark, *({"pulocationid": z, "total_amount": t} for z, t in totals))
+    top = revenue.daily_top_pickup_zones(trips, zones)
+    assert sorted_rows(top, "place", "pickup_loc", "trips", "total_amount") == [
+        (1, "B | b", 1, 5.0),
+        (2, "B | d", 2, 5.0),
+        (3, " | c", 1, -1.0),
+    ]
+
+
+def test_equal_largest_tips_go_to_the_first_label_and_then_the_first_pickup(spark, zones):
+    rides = [(4, 9.0, 1), (2, 9.0, 3), (2, 9.0, 2), (1, 8.0, 1), (1, nan, 1), (99, 50.0, 1)]
+    changes = [
+        {"dolocationid": zone, "tip_amount": tip, "pickup_at": datetime(2025, 11, day)}
+        for zone, tip, day in rides
+    ]
+    largest = tips.largest_tip_dropoff_by_zone(make_trips(spark, *changes), zones)
+    assert "SortAggregate" not in plan_of(largest)
+    assert sorted_rows(largest) == [("2025-11", "A | a", "B | b", 9.0, datetime(2025, 11, 2))]
+
+
+def test_distinct_trips_name_their_first_month_without_a_sort(spark):
+    distinct = distinct_trips(make_trips(spark, {}, {"file_month": "2025-09"}, {"vendorid": 2}))
+    assert "Sort" not in plan_of(distinct)
+    found = sorted_rows(distinct, "vendorid", "copies", "first_file_month")
+    assert found == [(1, 2, "2025-09"), (2, 1, "2025-11")]
