@@ -8,6 +8,7 @@ weighs those. An insult thus counts the same in a sentence and at the end of a b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -32,42 +33,53 @@ _LEARNING_RATES = {"filters": 0.01, "filter_bias": 0.03, "weights": 0.01, "bias"
 _EMBEDDING_RATE = 0.2
 _WORD_DROPOUT = 0.2
 _WINDOWS_AT_ONCE = 2**15
+
+# All filters span the greatest width, and a narrower one keeps its further taps at zero.
 _SPAN = max(FILTER_WIDTHS)
+_TAPS = (np.arange(_SPAN) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None])[:, :, None]
 
 
+@dataclass
 class TextCnn:
-    """Fitted on construction, from texts and labels of 0 or 1. The same input gives the same model.
-
-    ``log_odds_shift`` is added to every logit. It undoes a sample that favours one class.
-    """
-
-    def __init__(self, texts: pa.Array, labels: np.ndarray, log_odds_shift: float = 0.0) -> None:
+    """The parameters. Row 0 of ``embeddings`` is zero, and row n + 1 belongs to ``hashes[n]``."""
+
+    hashes: np.ndarray
+    embeddings: np.ndarray
+    filters: np.ndarray
+    filter_bias: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: pa.Array, labels: np.ndarray) -> TextCnn:
+        """Learn from texts and their labels, 0 or 1. The same input gives the same network."""
         random = np.random.default_rng(0)
         batches = by_text_size(pa.table({"text": texts}).to_batches())
         hashed = [hashed_words(batch["text"], STEM_BYTES) for batch in batches]
-        self.hashes, leaning = _frequent_hashes([t for some in hashed for t in _split(*some)], labels)
+        hashes, leaning = _frequent_hashes([t for some in hashed for t in _split(*some)], labels)
 
         # Pooling passes a gradient to one window per filter, so from a random start a rare telling
         # word is hardly ever found. One dimension therefore starts from label counts, and every
         # filter starts by looking at it (Li et al., 2017).
-        self.embeddings = random.normal(0, 0.01, (len(self.hashes) + 1, DIMENSIONS)).astype("f4")
-        self.embeddings[1:, 0] = leaning
-        self.embeddings[0] = 0
-        widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
-        self._taps = (np.arange(_SPAN) < widths[:, None])[:, :, None]
-        filters = random.normal(0, 0.1, (len(widths), _SPAN, DIMENSIONS))
+        embeddings = random.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS))
+        embeddings[1:, 0] = leaning
+        embeddings[0] = 0
+        filters = random.normal(0, 0.1, (len(_TAPS), _SPAN, DIMENSIONS))
         filters[:, :, 0] += 1
-        self.filters = (filters * self._taps).astype("f4")
-        self.filter_bias = np.zeros(len(widths))
-        self.weights = np.full(len(widths), 1 / len(widths))
-        self.bias = np.log([(labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)])
-
+        network = cls(
+            hashes,
+            embeddings.astype("f4"),
+            (filters * _TAPS).astype("f4"),
+            filter_bias=np.zeros(len(filters)),
+            weights=np.full(len(filters), 1 / len(filters)),
+            bias=np.log([(labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)]),
+        )
         if 0 < labels.sum() < len(labels):
             rows = []
             while hashed:
-                rows += self._embedding_rows(*hashed.pop(0))
-            self._train(rows, labels, random)
-        self.bias += log_odds_shift
+                rows += network._embedding_rows(*hashed.pop(0))
+            network._train(rows, labels, random)
+        return network
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability of label 1. Null counts as empty."""
@@ -107,12 +119,14 @@ class TextCnn:
             "bias": errors.sum(keepdims=True),
             "weights": errors @ active,
             "filter_bias": by_filter.sum(axis=0),
-            "filters": np.einsum("tf,tfwd->fwd", by_filter, vectors) * self._taps,
+            "filters": np.einsum("tf,tfwd->fwd", by_filter, vectors) * _TAPS,
             "vectors": by_filter[:, :, None, None] * self.filters,
         }
 
-    def _train(self, rows: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
-        """RMSprop for the dense layers and plain steps for the embeddings, at rates that fade out."""
+    def _train(
+        self, rows: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+    ) -> None:
+        """RMSprop for the dense layers and plain steps for the embeddings, at fading rates."""
         squares = dict.fromkeys(_LEARNING_RATES, 1e-3)
         order = np.resize(random.permutation(len(rows)), (TRAINING_STEPS, BATCH_TEXTS))
         for step, batch in enumerate(order):
@@ -122,7 +136,8 @@ class TextCnn:
             fade = 1 - step / len(order)
             for name, rate in _LEARNING_RATES.items():
                 squares[name] = 0.95 * squares[name] + 0.05 * gradients[name] ** 2
-                getattr(self, name)[:] -= fade * rate * gradients[name] / (squares[name] ** 0.5 + 1e-2)
+                scaled = gradients[name] / (np.sqrt(squares[name]) + 1e-2)
+                getattr(self, name)[:] -= fade * rate * scaled
             change = fade * _EMBEDDING_RATE * gradients["vectors"][:, :, :, None]
             np.subtract.at(self.embeddings, windows, change.astype("f4"))
             self.embeddings[0] = 0
@@ -139,8 +154,8 @@ def _split(words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 def _frequent_hashes(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hashes of enough texts, and how likely each is a marker of label 1.
 
-    That weighs two accounts of its counts: a marker has label 1 in nine of ten texts, any other hash
-    as often as all hashes do, and one hash in a thousand is a marker.
+    That weighs two accounts of its counts: a marker has label 1 in nine of ten texts, any other
+    hash as often as all hashes do, and one hash in a thousand is a marker.
     """
     none = np.array([], np.uint32)
     distinct = [pc.unique(words.ravel()).to_numpy().copy() for words in texts]
@@ -151,5 +166,6 @@ def _frequent_hashes(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[n
     hits = np.searchsorted(marked, hashes, "right") - np.searchsorted(marked, hashes, "left")
     usual = (hits.sum() + 1) / (counts.sum() + 2)
     telling = 0.9 + 0.1 * usual
-    evidence = hits * np.log(telling / usual) + (counts - hits) * np.log((1 - telling) / (1 - usual))
+    misses = counts - hits
+    evidence = hits * np.log(telling / usual) + misses * np.log((1 - telling) / (1 - usual))
     return hashes, (1 + np.tanh((evidence - np.log(1_000)) / 2)) / 2

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +110,8 @@ def _training_sample(labels: DataFrame, max_texts_per_class: int) -> DataFrame:
     return F.broadcast(settle(clean.union(toxic).drop("lot"))[0])
 
 
-def _fetch_texts(docs: DataFrame, sample: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
-    """The sample's distinct texts with their label, in the order of their hashes, while they fit."""
+def _fetch_texts(docs: DataFrame, sample: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """The sample's distinct texts and their labels, taken in hash order while they fit."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts, _ = settle(
         texts.join(sample, "doc_id")
@@ -117,19 +119,30 @@ def _fetch_texts(docs: DataFrame, sample: DataFrame, max_texts: int, max_bytes:
         .groupBy(F.xxhash64("text").alias("hash"), "text")
         .agg(F.round(F.avg("toxic")).cast("long").alias("toxic"))
     )
-    sizes = texts.select("hash", F.octet_length("text").alias("size")).orderBy("hash").take(max_texts)
+    sizes = texts.select("hash", F.octet_length("text").alias("size")).sort("hash").take(max_texts)
     fitting = bisect_right(list(accumulate(row.size for row in sizes)), max_bytes)
     is_wanted = F.col("hash") <= (sizes[fitting - 1].hash if fitting else None)
-    return texts.where(is_wanted).toArrow().sort_by("hash")
+    return texts.where(is_wanted)
 
 
-def _fit(examples: pa.Table, labels: DataFrame) -> TextCnn:
-    """A network whose probabilities hold for the share of toxic texts among all labels."""
+def _fit(examples: DataFrame, labels: DataFrame) -> TextCnn:
+    """Fit in one task, which the sample's bounds allow; only the parameters come back.
 
-    def log_odds(toxic: int, rows: int) -> float:
+    The sample may favour one class, so the bias is then moved to the odds among all labels.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches).sort_by("hash")
+        network = TextCnn.fit(sample["text"], sample["toxic"].to_numpy())
+        yield pa.record_batch({"parameters": [pickle.dumps(vars(network))]})
+
+    def log_odds(labelled: DataFrame) -> float:
+        toxic, rows = labelled.agg(F.sum("toxic"), F.count("*")).first()
         return log((toxic + 0.5) / (rows - toxic + 0.5))
 
-    sampled = examples["toxic"].to_numpy()
-    overall = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    shift = log_odds(*overall) - log_odds(sampled.sum(), len(sampled))
-    return TextCnn(examples["text"], sampled, shift)
+    if examples.isEmpty():
+        return TextCnn.fit(pa.array([], pa.string()), np.array([], int))
+    (fitted,) = examples.coalesce(1).mapInArrow(fit, "parameters binary").collect()
+    network = TextCnn(**pickle.loads(fitted.parameters))
+    network.bias = network.bias + log_odds(labels) - log_odds(examples)
+    return network
