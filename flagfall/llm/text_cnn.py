@@ -30,7 +30,7 @@ TRAINING_STEPS = 600
 BATCH_TEXTS = 32
 
 _LEARNING_RATES = {"filters": 0.01, "filter_bias": 0.03, "weights": 0.01, "bias": 0.05}
-_EMBEDDING_RATE = 0.2
+_EMBEDDING_RATE = 3.0
 _WORD_DROPOUT = 0.2
 _WINDOWS_AT_ONCE = 2**15
 
