@@ -105,7 +105,8 @@ class Outline:
             self._push(tag, Subtree(tag, role, len(self.blocks)), role == "hidden")
         elif tag not in _EMPTY_OR_OUTER_TAGS and (tag == "a" or not attributes.endswith("/")):
             role = _role(tag, attributes)
-            self._push(tag, self._open[-1][1], role == "hidden" or role == "furniture" and tag != "a")
+            hides = role == "hidden" or (role == "furniture" and tag != "a")
+            self._push(tag, self._open[-1][1], hides)
 
     def _push(self, tag: str, block: Subtree, hides: bool) -> None:
         _, _, hidden, linked = self._open[-1]

@@ -1,40 +1,36 @@
 """Main text of web pages, by removing what the pages of one site have in common.
 
-Every block element is hashed with all that is in it. Spark counts on how many pages of its host each
-hash occurs, and the recurring subtrees are deleted. Counting cannot see what differs from page to
-page, such as comments, nor the template of a host with one page, so what the markup itself declares
-to be outside the article is dropped afterwards.
+Every block element is hashed with all that is in it. Spark counts on how many pages of its host
+each hash occurs, and the recurring subtrees are deleted. Counting cannot see what differs from page
+to page, such as comments, nor the template of a host with one page, so what the markup itself
+places outside the article is dropped afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from itertools import accumulate, compress
+from collections.abc import Mapping
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from flagfall.llm.frames import join_settled, join_side, settle
-from flagfall.llm.outline import Outline, Subtree
+from flagfall.llm.page import Page
 from flagfall.operators import joins
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
-# Where no article is declared, a block with more than this share of link text is a menu.
-_MENU_LINK_SHARE = 0.7
-
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3, site_share: float = 0.8) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the id, the url, ``text`` and what was removed.
 
     A subtree is template if ``min_pages`` pages of its host have it. Articles may share paragraphs,
     so inside one it must also be on ``site_share`` of the host's pages. Pages with the same article
-    count as one. ``template_chars`` and ``markup_chars`` say how much text counting removed, and how
-    much the markup did. White space in a block becomes one blank, and blocks are joined by newlines.
+    count as one. ``template_chars`` and ``markup_chars`` say how much text counting removed, and
+    how much the markup did. White space in a block becomes one blank, and blocks are joined by
+    newlines.
 
     Null or empty HTML gives an empty text, and long or broken HTML is read to its end. A page
     without a host shares no template. Repeated rows are all returned, and no rows give no rows.
@@ -63,7 +59,7 @@ def _hash_subtrees(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(result)
     def digests(html: pa.Array, sites: pa.Array) -> pa.Array:
-        rows = [_Page(page.as_py(), site.as_py()).digests() for page, site in zip(html, sites)]
+        rows = [Page(page.as_py(), site.as_py()).digests() for page, site in zip(html, sites)]
         return pa.array(rows, arrow_type)
 
     hashed = pages.select("key", "site", digests("html", "site").alias("digests"))
@@ -101,7 +97,7 @@ def _strip(pages: DataFrame, templates: Mapping[int, bool]) -> DataFrame:
     @F.arrow_udf(result)
     def main_text(html: pa.Array, sites: pa.Array, own: pa.Array) -> pa.Array:
         rows = [
-            _Page(page.as_py(), site).main_text(dict(listed) if listed else shared.value)
+            Page(page.as_py(), site).main_text(dict(listed) if listed else shared.value)
             for page, site, listed in zip(html, sites.to_pylist(), own.to_pylist())
         ]
         return pa.array(rows, arrow_type)
@@ -109,84 +105,3 @@ def _strip(pages: DataFrame, templates: Mapping[int, bool]) -> DataFrame:
     own = F.map_from_entries(F.col("own").cast("array<struct<digest long, site_wide boolean>>"))
     stripped = pages.select("page_id", "url", main_text("html", "site", own).alias("stripped"))
     return stripped.select("page_id", "url", "stripped.*")
-
-
-class _Page:
-    """An outline that knows which blocks are furniture and which belong to the article."""
-
-    def __init__(self, html: str | None, site: int | None) -> None:
-        outline = Outline(html or "", site or 0)
-        self.blocks, self.subtrees = outline.blocks, outline.subtrees
-        self.link_chars = outline.link_chars
-        is_title = self._covered(tree for tree in self.subtrees if tree.tag == "h1")
-        self._titles = [0, *accumulate(is_title)]
-
-        furniture = self._covered(self._furniture())
-        prose = [
-            0 if is_furniture else len(block) - links
-            for block, links, is_furniture in zip(self.blocks, self.link_chars, furniture)
-        ]
-        declared = self._declared_article(prose)
-        self.in_article = self._covered(declared or self._likeliest_article(prose))
-        if declared:
-            marks = zip(self.in_article, is_title, furniture)
-            self.is_text = [inside and (title or not other) for inside, title, other in marks]
-        else:
-            least = (len(block) * (1 - _MENU_LINK_SHARE) for block in self.blocks)
-            self.is_text = [chars >= needed for chars, needed in zip(prose, least)]
-
-    def digests(self) -> tuple[int, list[int], list[int]]:
-        article = "\n".join(compress(self.blocks, self.is_text)).encode(errors="replace")
-        inner = {tree.digest for tree, inside in self._placed_subtrees() if inside}
-        outer = {tree.digest for tree, inside in self._placed_subtrees() if not inside}
-        return xxhash.xxh3_64_intdigest(article) >> 1, list(inner - outer), list(outer)
-
-    def main_text(self, site_wide: Mapping[int, bool]) -> tuple[str, int, int]:
-        is_template = self._covered(
-            tree
-            for tree, inside in self._placed_subtrees()
-            if tree.digest in site_wide and (site_wide[tree.digest] or not inside)
-        )
-        kept = [b for b, text, gone in zip(self.blocks, self.is_text, is_template) if text > gone]
-        template_chars = sum(map(len, compress(self.blocks, is_template)))
-        markup_chars = sum(map(len, self.blocks)) - template_chars - sum(map(len, kept))
-        return "\n".join(kept), template_chars, markup_chars
-
-    def _furniture(self) -> Iterable[Subtree]:
-        """Declared furniture, except for a wrapper around the title and most of the page."""
-        chars = [0, *accumulate(map(len, self.blocks))]
-        for tree in self.subtrees:
-            if tree.role == "furniture":
-                has_most = 2 * _inside(tree, chars) > chars[-1]
-                if tree.tag == "header" or not (has_most and _inside(tree, self._titles)):
-                    yield tree
-
-    def _declared_article(self, prose: list[int]) -> list[Subtree]:
-        """The articles, or else the main element, unless they are mere teasers."""
-        chars = [0, *accumulate(prose)]
-        for role in ("article", "main"):
-            trees = [tree for tree in self.subtrees if tree.role == role and _inside(tree, chars)]
-            has_much = 4 * sum(_inside(tree, chars) for tree in trees) > chars[-1]
-            if has_much or any(_inside(tree, self._titles) for tree in trees):
-                return trees
-        return []
-
-    def _likeliest_article(self, prose: list[int]) -> list[Subtree]:
-        by_prose = sorted(self.subtrees, key=lambda tree: -sum(prose[p] for p in tree.paragraphs))
-        return by_prose[:1]
-
-    def _placed_subtrees(self) -> Iterable[tuple[Subtree, int]]:
-        article_blocks = [0, *accumulate(self.in_article)]
-        return ((tree, _inside(tree, article_blocks)) for tree in self.subtrees)
-
-    def _covered(self, trees: Iterable[Subtree]) -> list[bool]:
-        """Per block, whether one of the subtrees holds it."""
-        changes = [0] * (len(self.blocks) + 1)
-        for tree in trees:
-            changes[tree.first] += 1
-            changes[tree.end] -= 1
-        return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
-def _inside(tree: Subtree, running_total: list[int]) -> int:
-    return running_total[tree.end] - running_total[tree.first]
