@@ -37,7 +37,7 @@ def settle(frame: DataFrame) -> tuple[DataFrame, int]:
 def join_settled(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a narrow lookup: broadcast if it counts few, else salted."""
+    """Join rows whose keys may be hot to a narrow lookup: broadcast if small, else salted."""
     lookup, count = settle(lookup)
     return joins.join_lookup(rows, lookup, keys, how, nulls_match, narrow_rows=count)
 

@@ -91,7 +91,7 @@ def dedupe_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         F.size("removed").cast("long").alias("n_removed_chunks"),
         F.expr("aggregate(removed.lines, 0L, (sum, more) -> sum + more)").alias("n_removed_lines"),
-        F.zeroifnull(F.length("record.text") - F.length("text")).cast("long").alias("n_removed_chars"),
+        F.expr("coalesce(length(record.text) - length(text), 0L)").alias("n_removed_chars"),
     )
 
 
@@ -117,7 +117,9 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its class of near duplicates."""
     docs = read_table(spark, data_dir, "documents")
     return simhash.near_duplicate_classes(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
     )
 
 
@@ -134,7 +136,7 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's toxicity: ``predicted`` by the common threshold, ``flagged`` by its language's."""
+    """Each text's toxicity, ``predicted`` by one threshold and ``flagged`` by its language's."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels).select(

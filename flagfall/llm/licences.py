@@ -49,9 +49,9 @@ _NOT_WORDING = r"[^a-z0-9\n\p{L}\p{N}]+"
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, the ``digest`` of its entire text, its ``licence`` and its ``notices``.
 
-    ``catalogue`` has ``licence`` and ``text``. ``licence`` is set if the entire text is a known one.
-    ``notices`` lists the licences of which an entire line is a known text, such as "Released under
-    the MIT License". A licence that a sentence merely mentions is not reported.
+    ``catalogue`` has ``licence`` and ``text``. ``licence`` is set if the entire text is a known
+    one. ``notices`` lists the licences of which an entire line is a known text, such as "Released
+    under the MIT License". A licence that a sentence merely mentions is not reported.
 
     A text without wording, null or empty included, has a null digest and no findings. Long texts
     are digested whole. If licences share their wording, the first by name is reported. Repeated
@@ -136,4 +136,5 @@ def _digest(wording: Column) -> Column:
 
 def _table(spark: SparkSession, column: str, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     columns = (array_literal(values, "string") for values in zip(*pairs))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF("licence", column)
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns)))
+    return rows.toDF("licence", column)

@@ -1,8 +1,8 @@
 """Mix a corpus to target weights when documents belong to domains only by degree.
 
 A document with ``t`` tokens and posteriors ``p``, used at the rate ``r``, is expected to give
-``r * t * p[d]`` tokens to domain ``d``. Scaling each document by its likeliest domain would miss the
-targets, so one rate per document is fitted by least squares on the expected totals.
+``r * t * p[d]`` tokens to domain ``d``. Scaling each document by its likeliest domain would miss
+the targets, so one rate per document is fitted by least squares on the expected totals.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def plan_mixture(
 
     The classifier learns from ``examples`` (``text``, ``domain``), and tokens are words. Each
     domain's target is its share, by ``weights``, of ``budget`` tokens. The budget defaults to the
-    size of the corpus, or less if a domain is too scarce for that. ``copies`` is the rate rounded up
-    or down by lot, and ``frames.with_copies`` applies it.
+    size of the corpus, or less if a domain is too scarce for that. ``copies`` is the rate rounded
+    up or down by lot, and ``frames.with_copies`` applies it.
 
     A domain without examples gets no target, and the others share its weight. If no target remains,
     nothing is reweighted. Texts without words, null included, get the rate 0, and long ones count
@@ -71,8 +71,8 @@ def fit_rates(
 
     Accelerated projected gradient descent: tasks step and clip the rates of their own rows, and
     only one total per domain is gathered. Misses are weighted by the inverse overlap of the
-    domains, which makes a step of 1 safe and lets few steps suffice. Targets out of reach are met as
-    nearly as the bounds allow.
+    domains, which makes a step of 1 safe and lets few steps suffice. Targets out of reach are met
+    as nearly as the bounds allow.
     """
     has_tokens = F.col("tokens") > 0
 

@@ -180,7 +180,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: Column) -> Column:
 
 
 def _holdout_histogram(signals: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Good and bad texts per stratum, rule and grade. Copies are no new evidence: they count once."""
+    """Good and bad texts per stratum, rule and grade. Copies, being no new evidence, count once."""
     grades = [
         F.struct(
             F.lit(rule.name).alias("rule"),

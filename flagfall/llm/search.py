@@ -1,10 +1,10 @@
 """Exact top-k inner product search over integer vectors, pruned by segment statistics.
 
-Over a segment of ``n`` components with means ``m`` and deviations ``s``, the squared distance of two
-vectors is at least ``n * ((m1 - m2)**2 + (s1 - s2)**2)`` (Hwang et al., 2012). The score is half of
-``|q|**2 + |x|**2`` less the squared distance, so this lower bound on the distance is the upper bound
-``n * (m1 * m2 + s1 * s2)`` on the score. Shorter segments give tighter bounds, and only the pairs
-that survive all resolutions are scored exactly.
+Over a segment of ``n`` components with means ``m`` and deviations ``s``, the squared distance of
+two vectors is at least ``n * ((m1 - m2)**2 + (s1 - s2)**2)`` (Hwang et al., 2012). The score is
+half of ``|q|**2 + |x|**2`` less the squared distance, so this lower bound on the distance is the
+upper bound ``n * (m1 * m2 + s1 * s2)`` on the score. Shorter segments give tighter bounds, and only
+the pairs that survive all resolutions are scored exactly.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
     Left out are rows without an id or a vector, vectors with a null or non-finite component, and
-    those so large that a score might not fit 64 bits. Of rows with one id, the greatest vector stays.
+    those so large that a score might not fit 64 bits. Of rows with one id, the greatest vector
+    stays.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -53,11 +54,11 @@ def top_k(
     query_block: int = 1_024,
     candidate_block: int = 32_768,
 ) -> DataFrame:
-    """Per query, its ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` best hits: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs are as ``quantize`` gives them. They are dealt by id into blocks of about the given
-    numbers of rows, and a task searches one block of candidates for one block of queries. So neither
-    side is broadcast, and a vector that many rows share crowds no task.
+    numbers of rows, and a task searches one block of candidates for one block of queries. So
+    neither side is broadcast, and a vector that many rows share crowds no task.
 
     A query never finds its own id, and ties go to the smaller ``vec_id``. Shorter vectors, also
     empty ones, count as padded with zeros. A query with fewer than ``k`` candidates gets them all,
@@ -115,7 +116,7 @@ def search_tile(
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Segment means and deviations, scaled so that their inner product bounds that of the vectors."""
+    """Segment means and deviations, scaled so that their inner product bounds the score."""
     segments = vectors.astype(np.float64).reshape(len(vectors), vectors.shape[1] // length, length)
     statistics = np.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
     slack = np.sqrt(_SLACK) * np.linalg.norm(statistics, axis=1, keepdims=True)
@@ -143,9 +144,9 @@ class _Best:
 
 
 def _survivors(
-    query_levels: Sequence[np.ndarray], vectors: np.ndarray, lengths: Sequence[int], need: np.ndarray
+    query_levels: list[np.ndarray], vectors: np.ndarray, lengths: Sequence[int], need: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bounds reach ``need``. Each level takes only vectors that are still in one."""
+    """The pairs whose bounds reach ``need``. A level takes only vectors that are still in one."""
     rows, columns = np.arange(len(need)), np.arange(len(vectors))
     alive = np.ones((len(rows), len(columns)), bool)
     for statistics, length in zip(query_levels, lengths, strict=True):

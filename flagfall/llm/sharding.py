@@ -14,7 +14,7 @@ from itertools import count, groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import let, settle, uniform
+from flagfall.llm.frames import settle, uniform
 
 # Sampled keys per range. With the number of ranges, this bounds all that is collected.
 OVERSAMPLING = 8
@@ -35,9 +35,9 @@ def assign_shards(
     """Per row: the input ``record``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     ``key`` is an integer or a string, and slots follow key and ``doc_id``. A shard's total ``size``
-    is off the mean by at most ``tolerance`` of it, or by the largest record if that is more. Records
-    with equal keys stay together, unless their group alone is larger than that. Every record is
-    shuffled once, and a task sorts at most about ``max_range_size`` per range.
+    is off the mean by at most ``tolerance`` of it, or by the largest record if that is more.
+    Records with equal keys stay together, unless their group alone is larger than that. Every
+    record is shuffled once, and a task sorts at most about ``max_range_size`` per range.
 
     Null keys and ids sort first, and a null or non-positive size counts as 1. Rows equal in key and
     id stay together in any case, in consecutive slots. With few rows some shards are empty, and no
@@ -119,11 +119,12 @@ def _divide(span: Row, sample: Iterable[Row], unit: float) -> Iterator[Position]
             quantiles.append(row.position)
             filled = unit
     for key, doc_id in quantiles:
-        yield from [(key, doc_id)] if span.low.key == span.high.key else [(key, None), (key, _LAST_ID)]
+        ids = [doc_id] if span.low.key == span.high.key else [None, _LAST_ID]
+        yield from ((key, first_id) for first_id in ids)
 
 
 def _places(ranges: Sequence[Row], shards: int, total: int) -> list[dict[str, int] | None]:
-    """By range number, the shard in which the middle of the range falls, and its first slot there."""
+    """By range number, the shard in which the range's middle falls, and its first slot there."""
     places: list[dict[str, int] | None] = [None] * (ranges[-1].range + 1 if ranges else 0)
     before, slots = 0, [0] * shards
     for span in ranges:
@@ -137,7 +138,7 @@ def _places(ranges: Sequence[Row], shards: int, total: int) -> list[dict[str, in
 def _with_range(rows: DataFrame, splitters: Sequence[Position]) -> DataFrame:
     """Add ``range``, the number of splitters up to the row's position, by binary search."""
     position_type = rows.schema["position"].dataType.simpleString()
-    table = _constant(rows, [{"key": key, "id": doc_id} for key, doc_id in splitters], position_type)
+    table = _constant(rows, [{"key": key, "id": first} for key, first in splitters], position_type)
     strides = F.array(*(F.lit(2**bit) for bit in range(len(splitters).bit_length(), -1, -1)))
 
     def advance(passed: Column, stride: Column) -> Column:

@@ -136,14 +136,16 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _open_masks(open_bits: int, max_distance: int) -> list[int]:
-    """Split the open bits into blocks, and list each set of blocks that may hold all differences."""
+    """Split the open bits into blocks, and list the sets of them that may hold all differences."""
     bits = [1 << at if at < 63 else -(1 << at) for at in range(64) if open_bits >> at & 1]
     count = min(len(bits), max_distance + SHARED_BLOCKS)
     blocks = [sum(bits[block::count]) for block in range(count)]
     return [sum(differing) for differing in combinations(blocks, max_distance)]
 
 
-def _verify_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify_buckets(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Verify distances inside each bucket, and pass on at most one link per fingerprint."""
     for batch in batches:
         members = batch["members"].flatten().to_numpy()

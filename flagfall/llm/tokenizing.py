@@ -21,7 +21,8 @@ class Encoder:
     """Gives the ids of a ``tokenizers`` file, without special tokens added.
 
     Most of a corpus is a few frequent words. If the tokenizer drops white space and no token spans
-    it, as a probe shows, words are looked up rather than encoded again. Otherwise it gets whole texts.
+    it, as a probe shows, words are looked up rather than encoded again. Otherwise it gets whole
+    texts.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
