@@ -20,7 +20,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Cutoffs are certified per ``lang``, null being one. Repeated rows stay or go together.
     """
-    return quality.drop_rejected(docs, quality.judge(docs, jobs.read_table(spark, sf_dir, "labels")))
+    labels = jobs.read_table(spark, sf_dir, "labels")
+    return quality.drop_rejected(docs, quality.judge(docs, labels))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
