@@ -57,7 +57,7 @@ def join_lookup(
 
 
 def _is_small(lookup: DataFrame) -> bool:
-    """Whether the lookup has few rows and few bytes. Small source files prove that without a job."""
+    """Whether the lookup has few rows and bytes. Small source files prove that without a job."""
     if _comes_from_small_files(lookup):
         return True
     size = F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
