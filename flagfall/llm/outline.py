@@ -12,12 +12,15 @@ import xxhash
 # Every branch also ends with the page, so broken markup takes linear time.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+        | (script|style|title|textarea|noscript|iframe)(?=[\s/>])(?![^<>]*/>)
+            .*?(?:</\1[^>]*>?|\Z)
         | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
         | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" describe the surroundings of an element, not the element.
@@ -144,7 +147,7 @@ class Outline:
     def _add_text(self, text: str) -> None:
         _, _, hidden, linked = self._open[-1]
         if not hidden:
-            self._text.append(unescape(text))
+            self._text.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._linked += linked * len(self._text[-1].strip())
 
     def _end_block(self) -> None:

@@ -39,6 +39,8 @@ def unmarked_page(number, text):
         ("&lt;p&gt; &amp;lt; &#233;&#xE9;&eacute;&nbsp; 1 < 2", ["<p> &lt; ééé 1 < 2"]),
         ('<SCRIPT>x="</p>"</SCRIPT ><style>p{}</style><title>t</title>a<!-- <p>b -->c', ["ac"]),
         ("<p title='a>b' x=\"<\">a</i></div>b</p>c<ul><li>d<li>e</ul>", ["ab", "c", "d", "e"]),
+        ('<iframe src="/a"/>a<iframe>b</iframe>', ["a"]),
+        pytest.param(f"&#{'9' * 5_000};", ["\ufffd"], id="endless_reference"),
         ("<p><b>a<br><p>b</b>c</p>", ["a", "bc"]),
         ("<p>a<button>x</button><span hidden>y</span><svg/>b<p style='display: none'>z", ["ab"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<p", ["a", "b", "c", "d"]),
