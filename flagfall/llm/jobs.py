@@ -25,7 +25,7 @@ from flagfall.storage import Location
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
-# The domains of the mixture are languages, as reviewed documents show them.
+# The domains of the mixture are languages, as labelled documents show them.
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 MAX_DOMAIN_EXAMPLES = 20_000
 
@@ -57,7 +57,7 @@ def domain_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies, with a checksum in place of its ids."""
+    """Each piece of the documents: where it lies, its ids and their checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return packing.pack(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS).select(
         "doc_id",
@@ -68,6 +68,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "sequence_id",
         "offset",
         "size_class",
+        "ids",
     )
 
 
@@ -75,12 +76,17 @@ def mix_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the languages get their target shares of tokens."""
     docs = read_table(spark, data_dir, "documents")
     examples = domain_examples(docs, read_table(spark, data_dir, "labels"))
-    return mixing.plan_mixture(docs, examples, DOMAIN_WEIGHTS).drop("key")
+    posteriors = [
+        F.zeroifnull(F.try_element_at("posteriors", F.lit(domain))).alias(f"posterior_{domain}")
+        for domain in DOMAIN_WEIGHTS
+    ]
+    plan = mixing.plan_mixture(docs, examples, DOMAIN_WEIGHTS)
+    return plan.select("doc_id", "tokens", *posteriors, "rate", "copies")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all documents in training sequences with little padding."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def dedupe_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
