@@ -57,7 +57,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece in a sequence. Every row is packed; a null text is just its end mark."""
+    """The token ids, one row per piece. Every row is packed; a null text is just its end mark."""
     return jobs.packed_pieces(docs)
 
 
