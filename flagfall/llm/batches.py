@@ -17,12 +17,14 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``text``, so working arrays stay small."""
+    """The same rows in batches of about ``size`` bytes of ``text``, which keeps arrays small."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and Arrow would keep all that the task ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

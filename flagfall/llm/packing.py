@@ -1,12 +1,13 @@
 """Harmonic packing of tokenized documents into training sequences (Lee and Lee, 1985).
 
-A piece is of class ``k`` if ``k`` of its length fit into a sequence and ``k + 1`` do not. A sequence
-of that class holds exactly ``k`` pieces, so there is nothing to search and nothing to agree on: each
-task packs its own documents as they stream by, and no token is ever shuffled.
+A piece is of class ``k`` if ``k`` of its length fit into a sequence and ``k + 1`` do not. A
+sequence of that class holds exactly ``k`` pieces, so there is nothing to search and nothing to
+agree on: each task packs its own documents as they stream by, and no token is ever shuffled.
 """
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -46,8 +47,9 @@ def pack(
     sequence ``sequence_id``. Sequence ids are unique but not consecutive.
 
     A document is cut if it is longer than a sequence, or if its slot would waste more than
-    ``max_waste`` of its length. So padding stays below that share, plus ``classes`` ids per sequence
-    and one open sequence per task. The last class, of the shortest pieces, is laid end to end.
+    ``max_waste`` of its length. So padding stays below that share, plus ``classes`` ids per
+    sequence and one open sequence per task. The last class, of the shortest pieces, is laid end to
+    end.
 
     A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one without
     an id, and no rows give no rows. Tasks take their rows by id and text, so a task that runs again
@@ -141,7 +143,11 @@ class _Packer:
             self.filled += len(head)
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Piece]:
+def _tokenized(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
+) -> Iterator[_Piece]:
+    # Spark already runs one task per core, and each thread of the tokenizer has memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     end = np.array([end_id], "<u4")
     for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
