@@ -52,9 +52,7 @@ def record_counts(archive: CsvArchive, with_contents: bool = False) -> DataFrame
     On request, ``contents`` lists what each undeclared column holds, as ``csv_text.Content``.
     """
     outcome = F.when(is_good(archive), "good").when(_is_shaped(archive), "value").otherwise("shape")
-    undeclared = archive.per_layout(
-        lambda layout: array_literal(map(layout.position, layout.undeclared_names), "int")
-    )
+    records = archive.records().withColumn("outcome", outcome)
     figures = [
         F.count("*").alias("records"),
         F.expr("count_if(outcome = 'shape') AS bad_shape"),
@@ -62,11 +60,14 @@ def record_counts(archive: CsvArchive, with_contents: bool = False) -> DataFrame
         F.expr("min(IF(outcome = 'good', NULL, line_id)) AS first_bad_line_id"),
     ]
     if with_contents:
+        undeclared = archive.per_layout(
+            lambda layout: array_literal(map(layout.position, layout.undeclared_names), "int")
+        )
+        records = with_fields(records.withColumn("undeclared", undeclared))
         most = max((len(file.layout.undeclared_names) for file in archive.files), default=0)
         contents = (csv_text.content_of(f"get(fields, get(undeclared, {n}))") for n in range(most))
         figures.append(F.array(*map(F.bit_or, contents)).alias("contents"))
-    records = archive.records().withColumns({"outcome": outcome, "undeclared": undeclared})
-    return with_fields(records).groupBy("file_id").agg(*figures)
+    return records.groupBy("file_id").agg(*figures)
 
 
 def with_fields(records: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ class Verdict:
 
 def judge_files(archive: CsvArchive, infer_types: bool = True) -> list[Verdict]:
     """A verdict per file, in the archive's order, from one pass over all lines."""
+    infer_types = infer_types and any(file.layout.undeclared_names for file in archive.files)
     found = {row.file_id: row for row in record_counts(archive, infer_types).collect()}
 
     def verdict(file: CsvFile) -> Verdict:

@@ -26,7 +26,8 @@ class Location:
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # A dotted lookup would ask the JVM once for every part of the name.
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
