@@ -96,7 +96,7 @@ def dedupe_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
         "record.doc_id",
         "text",
         F.size("removed").cast("long").alias("n_removed_chunks"),
-        F.expr("aggregate(removed.lines, 0L, (sum, more) -> sum + more)").alias("n_removed_lines"),
+        line_chunks.count_lines(F.col("removed")).alias("n_removed_lines"),
         F.expr("coalesce(length(record.text) - length(text), 0L)").alias("n_removed_chars"),
     )
 

@@ -1,46 +1,47 @@
 """Remove runs of lines that the corpus repeats, wherever in a text they stand.
 
-Every gap between two lines gets a hash that rolls over the hashes of the lines around it, and a
-text is cut at the gaps whose hash is a local minimum. A cut thus depends on a few nearby lines
-only: apart from its edges, a shared passage falls into the same chunks in every text.
+Every gap between two non-blank lines gets a hash that rolls over the hashes of the lines around it.
+These hashes choose the boundaries of chunks in two ways, neither of which depends on a position:
+
+- A text is cut at each gap whose hash is a local minimum.
+- A chunk also ends where the next hash recurs in other documents than the last one, or in none.
+  Minima alone would leave the edges of a shared passage, and so all of a short one, in chunks with
+  unrelated lines. See Lu et al., "Frequency Based Chunking for Data De-Duplication" (2010).
+
+A shared passage thus falls into the same chunks in every text, and those are compared as bytes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import join_settled, keyed_records, let, positions, row_key, settle
 from flagfall.operators.ranking import first_per_key
+from flagfall.workspace import checkpoint
 
-# The rolling hash is a polynomial over so many lines, modulo a prime.
-WINDOW_LINES = 2
-_BASE = 1_000_003
-_PRIME = 2**31 - 1
+# A set of documents is named by the sum of their hashes, cut to so few bits that it can't overflow.
+_SHARER_BITS = 20
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """Per row: the input ``record``, its ``text`` without repeats, and the ``removed`` chunks.
 
-    Chunks have at least ``min_lines`` lines, and ``2 * min_lines - 1`` on average. Of the chunks
-    with equal bytes, the first by ``doc_id`` (null first) and line stays. Hashes only nominate
-    the chunks whose bytes are compared. ``removed`` lists ``first_line``, from 0, and ``lines``.
+    Of the chunks with equal bytes, the first by ``doc_id`` (null first) and line stays, so no line
+    vanishes from the corpus. Hashes only nominate the chunks whose bytes are compared. ``removed``
+    lists ``first_line``, from 0, and ``lines``; two neighbours may have one line in common.
 
-    A chunk with fewer than two non-blank lines always stays, so null, empty and one-line texts come
-    back as they are, however long. A later copy of a whole text comes back empty. Rows equal in id
-    and text are one document: all are returned and trimmed alike. No rows give no rows.
+    A chunk has at least ``min_lines`` non-blank lines, so null, empty and one-line texts come back
+    as they are, however long. By default a later copy of any other text keeps only its outer blank
+    lines. Rows equal in id and text are one document: all are returned and trimmed alike. No rows
+    give no rows.
     """
-    if min_lines < 2:
-        raise ValueError("a chunk needs at least two lines")
-    hashed = let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, min_lines))
-    chunks, _ = settle(docs.select(row_key(), "text").select("key", F.inline(hashed)))
-    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    suspects, _ = settle(join_settled(chunks, repeated, ["digest"], "left_semi"))
+    suspects, _ = settle(shared_chunks(docs, min_lines))
 
     def per_document(some_suspects: DataFrame) -> DataFrame:
-        spans = F.sort_array(F.collect_set("span")).alias("spans")
+        spans = F.sort_array(F.collect_list("span")).alias("spans")
         return some_suspects.groupBy("key").agg(spans).hint("shuffle_hash")
 
     # Both joins ask for whole records, so Spark shuffles them once and reads that shuffle twice.
@@ -60,74 +61,121 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def chunk_spans(lines: Column, min_lines: int) -> Column:
-    """The content-defined chunks of an array of lines, as ``first_line`` and ``lines``."""
-    count = F.size(lines)
+def shared_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """The ``key`` and ``span`` of each chunk all of whose rolling hashes recur in the corpus."""
+    if min_lines < 2:
+        raise ValueError("a chunk needs at least two lines")
+    hashed = checkpoint(docs.select(row_key(), _gaps(F.col("text")).alias("gaps")))
+    gaps = hashed.select("key", F.inline("gaps"))
+    sharers = F.sum(F.shiftrightunsigned(F.xxhash64("key"), 64 - _SHARER_BITS)).alias("sharers")
+    counts = gaps.groupBy("hash").agg(sharers, F.count("*").alias("count"))
+    shared = join_settled(gaps, counts.where("count > 1").drop("count"), ["hash"], "inner")
+
+    in_order = F.sort_array(F.collect_set(F.struct("above", "below", "hash", "sharers")))
+    passages = (
+        shared.groupBy("key")
+        .agg(in_order.alias("gaps"))
+        .select("key", F.explode(_passages(F.col("gaps"))).alias("gaps"))
+        .where(F.size("gaps") >= min_lines - 1)
+    )
+    return passages.select("key", F.explode(_cut_at_minima(F.col("gaps"), min_lines)).alias("span"))
+
+
+def count_lines(spans: Column) -> Column:
+    """How many different lines the sorted spans cover."""
+    own_lines = F.transform(
+        spans,
+        lambda s, at: F.least(s["lines"], F.get(spans, at + 1)["first_line"] - s["first_line"]),
+    )
+    return F.aggregate(own_lines, F.lit(0).cast("long"), lambda total, more: total + more)
 
-    def roll(hashes: Column) -> Column:
-        def before_line(at: Column) -> Column:
-            around = (F.get(hashes, at + step - WINDOW_LINES // 2) for step in range(WINDOW_LINES))
-            return reduce(lambda sum_, h: (sum_ * _BASE + h) % _PRIME, map(F.zeroifnull, around))
 
-        return F.transform(positions(count), before_line)
+def rolling_hash(above: Column, below: Column) -> Column:
+    """The cyclic polynomial of two line hashes, which keeps all 64 bits."""
+    return F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(below)
 
-    def local_minima(rolling: Column) -> Column:
-        def starts_chunk(at: Column) -> Column:
-            is_cut = at.between(min_lines, count - min_lines)
-            for step in range(1, min_lines):
-                is_cut &= rolling[at] < F.get(rolling, at - step)
-                is_cut &= rolling[at] <= F.get(rolling, at + step)
-            return (at == 0) | is_cut
 
-        return F.filter(positions(count), starts_chunk)
+def _gaps(text: Column) -> Column:
+    """Per gap, the numbers of the non-blank lines ``above`` and ``below`` it, and its ``hash``."""
 
-    def spans(starts: Column) -> Column:
-        def span(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(starts, number + 1), count)
-            return F.struct(start.alias("first_line"), (end - start).alias("lines"))
+    def unless_blank(line: Column, number: Column) -> Column:
+        hashed = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(r"\S"), hashed)
 
-        return F.transform(starts, span)
+    def gap(above: Column, below: Column) -> Column:
+        return F.struct(
+            above["number"].alias("above"),
+            below["number"].alias("below"),
+            rolling_hash(above["hash"], below["hash"]).alias("hash"),
+        )
 
-    line_hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), _PRIME))
-    return let(let(let(line_hashes, roll), local_minima), spans)
+    def between(lines: Column) -> Column:
+        return F.transform(positions(F.size(lines) - 1), lambda at: gap(lines[at], lines[at + 1]))
 
+    return let(F.array_compact(F.transform(F.split(text, "\n"), unless_blank)), between)
 
-def chunk_digest(content: Column) -> Column:
-    return F.xxhash64(content)
 
+def _passages(gaps: Column) -> Column:
+    """Divide a text's recurring gaps into runs that follow each other and have the same sharers."""
 
-def _hashed_chunks(lines: Column, min_lines: int) -> Column:
-    def is_multi_line(span: Column) -> Column:
-        return F.size(F.filter(_lines_of(lines, span), lambda line: line.rlike(r"\S"))) > 1
+    def starts_passage(at: Column) -> Column:
+        last, gap = F.get(gaps, at - 1), gaps[at]
+        return (at == 0) | (last["below"] != gap["above"]) | (last["sharers"] != gap["sharers"])
+
+    starts = F.filter(positions(F.size(gaps)), starts_passage)
+    return _map_ranges(starts, F.size(gaps), lambda start, end: _part(gaps, start, end))
 
-    return F.transform(
-        _with_contents(lines, F.filter(chunk_spans(lines, min_lines), is_multi_line)),
-        lambda c: F.struct(c["span"].alias("span"), chunk_digest(c["content"]).alias("digest")),
-    )
+
+def _cut_at_minima(gaps: Column, min_lines: int) -> Column:
+    """A passage's chunks as ``first_line`` and ``lines``: ``2 * min_lines - 1`` on average."""
+
+    def is_minimum(gap: Column, at: Column) -> Column:
+        # Near either end a neighbour is null, and so is the answer.
+        is_cut = F.lit(True)
+        for step in range(1, min_lines):
+            is_cut &= gap["hash"] < F.get(gaps, at - step)["hash"]
+            is_cut &= gap["hash"] <= F.get(gaps, at + step)["hash"]
+        return is_cut
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("first_line"), (end - start).alias("lines"))
+
+    starts = F.concat(F.array(gaps[0]["above"]), F.filter(gaps, is_minimum)["below"])
+    return _map_ranges(starts, F.element_at(gaps, -1)["below"] + 1, span)
 
 
 def _with_contents(lines: Column, spans: Column) -> Column:
     def with_content(span: Column) -> Column:
-        content = F.array_join(_lines_of(lines, span), "\n").cast("binary")
+        own_lines = _part(lines, span["first_line"], span["first_line"] + span["lines"])
+        content = F.array_join(own_lines, "\n").cast("binary")
         return F.struct(span.alias("span"), content.alias("content"))
 
     return F.transform(spans, with_content)
 
 
-def _lines_of(lines: Column, span: Column) -> Column:
-    return F.transform(positions(span["lines"]), lambda step: lines[span["first_line"] + step])
-
-
 def _without(text: Column, spans: Column) -> Column:
     """The lines before, between and after the spans, which are sorted."""
 
     def remaining(lines: Column) -> Column:
-        def gap(number: Column) -> Column:
+        def stretch(number: Column) -> Column:
             before, after = F.get(spans, number - 1), F.get(spans, number)
             start = F.zeroifnull(before["first_line"] + before["lines"])
-            end = F.coalesce(after["first_line"], F.size(lines))
-            return F.transform(positions(end - start), lambda step: lines[start + step])
+            return _part(lines, start, F.coalesce(after["first_line"], F.size(lines)))
 
-        return F.flatten(F.transform(positions(F.size(spans) + 1), gap))
+        return F.flatten(F.transform(positions(F.size(spans) + 1), stretch))
 
     return F.array_join(let(F.split(text, "\n"), remaining), "\n")
+
+
+def _map_ranges(starts: Column, end: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of each start and the next one, or of the last start and ``end``."""
+
+    def each_range(starts: Column) -> Column:
+        return F.transform(starts, lambda s, at: body(s, F.coalesce(F.get(starts, at + 1), end)))
+
+    return let(starts, each_range)
+
+
+def _part(items: Column, start: Column, end: Column) -> Column:
+    """``items[start:end]``. Inside a lambda, ``slice`` would copy the whole array for each part."""
+    return F.transform(positions(end - start), lambda step: items[start + step])

@@ -2,22 +2,28 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from flagfall.llm import jobs, line_chunks
-from flagfall.llm.frames import let
 from tests.llm.corpus import ODD_DOCUMENTS, assert_native, make_docs, prose
 from tests.support import plan_of, rows, sorted_rows
 
 
-def chunks_of(spark, texts, min_lines=2):
-    spans = let(F.split("text", "\n"), lambda lines: line_chunks.chunk_spans(lines, min_lines))
-    return [
-        [tuple(text.split("\n")[first : first + count]) for first, count in found]
-        for text, found in rows(make_docs(spark, enumerate(texts)), "text", spans)
-    ]
+def spans_of(spark, texts, min_lines=2):
+    chunks = line_chunks.shared_chunks(make_docs(spark, enumerate(texts)), min_lines)
+    spans = [[] for _ in texts]
+    for number, first, count in sorted(rows(chunks, "key.doc_id", "span.*")):
+        spans[number].append(range(first, first + count))
+    return spans
+
+
+def chunks_of(spark, text, min_lines):
+    """The chunks of a text that the corpus holds twice."""
+    spans, _ = spans_of(spark, [text, text], min_lines)
+    return [tuple(text.split("\n")[span.start : span.stop]) for span in spans]
 
 
 def deduped(spark, texts):
@@ -26,29 +32,33 @@ def deduped(spark, texts):
     return [text for _, text in sorted_rows(result, "record.doc_id", "text")]
 
 
-def plainly_deduped(spark, texts):
-    seen, results = set(), []
-    for chunks in chunks_of(spark, texts):
-        lines = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                lines += chunk
+def plainly_deduped(texts, spans_per_text):
+    """Each text without the spans whose lines came earlier, and how many lines it lost."""
+    seen = set()
+    for text, spans in zip(texts, spans_per_text, strict=True):
+        lines, gone = text.split("\n"), set()
+        for span in spans:
+            chunk = tuple(lines[span.start : span.stop])
+            if chunk in seen:
+                gone.update(span)
             seen.add(chunk)
-        results.append("\n".join(lines))
-    return results
+        yield "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
 
 
-def overlapping_texts():
+def assert_equals_a_single_pass_with_a_set(spark):
     rng = random.Random(3)
     lines = ["a", "A", "b", "b ", "c\r", "", " "]
-    return ["\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(150)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(150)]
+    texts += texts[:10]
+    expected = [text for text, _ in plainly_deduped(texts, spans_of(spark, texts))]
+    assert deduped(spark, texts) == expected != texts
 
 
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_cover_a_text_and_survive_a_shift(spark, min_lines):
     passage = prose(0, 4_000)
     texts = [passage, *(prose(n, 20 * n) + "\n" + passage for n in range(1, 6))]
-    original, *shifted = chunks_of(spark, texts, min_lines)
+    original, *shifted = (chunks_of(spark, text, min_lines) for text in texts)
     assert [line for chunk in original for line in chunk] == passage.split("\n")
     assert min(map(len, original)) >= min_lines
     assert len(original) == pytest.approx(200 / (2 * min_lines - 1), rel=0.25)
@@ -57,24 +67,51 @@ def test_chunks_cover_a_text_and_survive_a_shift(spark, min_lines):
 
 @pytest.mark.usefixtures("either_join")
 def test_the_result_equals_a_single_pass_with_a_set(spark):
-    texts = overlapping_texts()
-    assert deduped(spark, texts) == plainly_deduped(spark, texts) != texts
+    assert_equals_a_single_pass_with_a_set(spark)
 
 
 def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):
-    monkeypatch.setattr(line_chunks, "chunk_digest", lambda content: F.lit(0).cast("long"))
-    texts = overlapping_texts()
-    assert deduped(spark, texts) == plainly_deduped(spark, texts)
-
-
-def test_a_shared_passage_goes_and_the_lines_around_it_stay(spark):
-    passage, footer = prose(0, 1_000), "one common line"
-    texts = [f"{prose(n, 20 * n)}\n{passage}\n{prose(-n)}\n{footer}" for n in range(1, 5)]
-    first, *later = deduped(spark, texts)
-    assert first == texts[0]
-    for before, after in zip(texts[1:], later, strict=True):
-        removed = set(before.split("\n")) - set(after.split("\n"))
-        assert removed <= set(passage.split("\n")) and len(removed) >= 40
+    monkeypatch.setattr(line_chunks, "rolling_hash", lambda *hashes: F.lit(0).cast("long"))
+    assert_equals_a_single_pass_with_a_set(spark)
+
+
+def test_a_shared_passage_of_any_length_goes_and_the_lines_around_it_stay(spark):
+    texts, expected = [], []
+    for length in (2, 3, 4, 5, 6, 50):
+        passage = prose(length, 20 * length)
+        for n in range(1, 5):
+            before, after = prose((length, n), 20 * n), prose((length, -n)) + "\none common line"
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(texts[-1] if n == 1 else f"{before}\n{after}")
+    assert deduped(spark, texts) == expected
+
+
+def test_overlapping_quotes_of_a_copied_text_all_go(spark):
+    lines = prose(0, 240).split("\n")
+    source = "\n\n".join(lines)
+    quotes = ["\n\n".join(lines[start:end]) for start, end in [(0, 4), (3, 9), (5, 7), (10, 12)]]
+    texts = [source, source, *(f"quote {n}\n{quote}" for n, quote in enumerate(quotes))]
+    assert deduped(spark, texts) == [source, "", "quote 0", "quote 1", "quote 2", "quote 3"]
+
+
+def test_the_sample_documents_lose_every_pair_of_lines_from_an_earlier_one(spark, medium_data):
+    def pairs(text):
+        filled = [at for at, line in enumerate(text.split("\n")) if line.strip()]
+        return [range(above, below + 1) for above, below in pairwise(filled)]
+
+    def repeats_itself(text):
+        return len(set(pairwise(text.split("\n")))) < text.count("\n")
+
+    docs = jobs.read_table(spark, medium_data, "documents")
+    texts = [text for _, text in sorted(rows(docs, "doc_id", "text"))]
+    results = sorted(jobs.dedupe_line_chunks(spark, medium_data).collect())
+    expected = plainly_deduped(texts, map(pairs, texts))
+    for text, result, (rest, lost) in zip(texts, results, expected, strict=True):
+        # Pairs overlap and chunks do not, so a periodic stretch keeps more than its first pair.
+        if repeats_itself(text):
+            assert result.n_removed_lines <= lost
+        else:
+            assert (result.text, result.n_removed_lines) == (rest, lost)
 
 
 def test_the_texts_are_shuffled_once(spark, small_data):
