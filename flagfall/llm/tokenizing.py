@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -16,28 +18,43 @@ MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4_096
 _PROBE = "A probe, it's  12\twords\n\nor só: don't ! x y"
 
+# A plain word is Latin-1 letters and then punctuation, so normalising it only changes its case.
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
+# Byte-level vocabularies write the bytes that have no glyph as the characters from 256 on.
+_NO_GLYPH = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_STAND_INS = {byte: 256 + number for number, byte in enumerate(_NO_GLYPH)}
+
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` file, without special tokens added.
 
     Most of a corpus is a few frequent words. If the tokenizer drops white space and no token spans
     it, as a probe shows, words are looked up rather than encoded again. Otherwise it gets whole
-    texts.
+    texts. Normalising and splitting take most of the time for a new word, so a plain one goes
+    straight to the tokenizer's model, if a probe with every plain character gives the same ids.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._encode([_PROBE]), self._encode(_PROBE.split())
-        self._words_stand_alone = whole.flatten() == by_word.flatten()
-        self._words, self._ids = pa.array([], pa.large_string()), self._encode([])
+        by_word = chain.from_iterable(map(self._text_ids, _PROBE.split()))
+        self._words_stand_alone = self._text_ids(_PROBE) == list(by_word)
+        self._model_takes_plain_words = all(
+            self._plain_ids(letters, marks) == self._text_ids(letters + marks)
+            for letters in (_LETTERS, *_LETTERS)
+            for marks in ("", _MARKS, *_MARKS)
+        )
+        self._words, self._ids = pa.array([], pa.large_string()), _id_lists([])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids; none for a null text."""
         texts = texts.fill_null("").cast(pa.large_string())
         if not self._words_stand_alone:
-            return [self._encode([text.as_py()]).flatten().to_numpy() for text in texts]
+            return [np.array(self._text_ids(text.as_py()), "<u4") for text in texts]
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
         ids = self._look_up(distinct.dictionary).take(distinct.indices)
@@ -56,12 +73,30 @@ class Encoder:
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(w.to_pylist()) for w in calls)])
+        new_ids = (_id_lists(map(self._word_ids, some.to_pylist())) for some in calls)
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(rows)
 
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*ids), "<u4"))
+    def _word_ids(self, word: str) -> list[int]:
+        if self._model_takes_plain_words and (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._plain_ids(*plain.groups())
+        return self._text_ids(word)
+
+    def _plain_ids(self, letters: str, marks: str) -> list[int]:
+        model, symbols = self._tokenizer.model, letters.lower()
+        if not symbols.isascii():
+            symbols = symbols.encode().decode("latin-1").translate(_STAND_INS)
+        tokens = model.tokenize(symbols)
+        if marks:
+            tokens += model.tokenize(marks)
+        return [token.id for token in tokens]
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    lists = list(lists)
+    offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
+    return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*lists), "<u4"))

@@ -8,7 +8,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from flagfall.llm import packing, tokenizing
 from tests.llm.corpus import ODD_DOCUMENTS, make_docs, prose
@@ -66,6 +66,22 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
         assert encoded == plain_ids(texts, tokenizer_file(name))
 
 
+@pytest.mark.parametrize("normalizer", [None, normalizers.NFD(), normalizers.Replace("ß", "ss")])
+def test_plain_words_give_the_tokenizers_own_ids_whatever_it_normalises(normalizer, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "tokenizer.json")
+    if normalizer is not None:
+        tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizer])
+    tokenizer.save(path)
+    rng = random.Random(7)
+    characters = [chr(code) for code in range(32, 384)]
+    texts = [
+        "".join(rng.choices(characters, k=n % 5) + rng.choices(".,;:!?'", k=n % 3))
+        for n in range(6_000)
+    ]
+    encoded = [ids.tolist() for ids in tokenizing.Encoder(path).encode(pa.array(texts))]
+    assert encoded == plain_ids(texts, path)
+
+
 @pytest.mark.parametrize(("capacity", "classes"), [(2048, 16), (100, 5), (64, 1)])
 def test_each_class_fills_its_sequences_with_a_fixed_count(spark, documents, capacity, classes):
     docs = make_docs(spark, documents).repartition(3)
