@@ -9,6 +9,8 @@ These hashes choose the boundaries of chunks in two ways, neither of which depen
   unrelated lines. See Lu et al., "Frequency Based Chunking for Data De-Duplication" (2010).
 
 A shared passage thus falls into the same chunks in every text, and those are compared as bytes.
+A paragraph that was never wrapped is one long line. It counts as the several lines that it stands
+for, and so can be a chunk by itself; short lines such as headings never go alone.
 """
 
 from __future__ import annotations
@@ -22,23 +24,28 @@ from flagfall.llm.frames import join_settled, keyed_records, let, positions, row
 from flagfall.operators.ranking import first_per_key
 from flagfall.workspace import checkpoint
 
+LONG_LINE_WORDS = 50
+
 # A set of documents is named by the sum of their hashes, cut to so few bits that it can't overflow.
 _SHARER_BITS = 20
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
     """Per row: the input ``record``, its ``text`` without repeats, and the ``removed`` chunks.
 
     Of the chunks with equal bytes, the first by ``doc_id`` (null first) and line stays, so no line
     vanishes from the corpus. Hashes only nominate the chunks whose bytes are compared. ``removed``
     lists ``first_line``, from 0, and ``lines``; two neighbours may have one line in common.
 
-    A chunk has at least ``min_lines`` non-blank lines, so null, empty and one-line texts come back
-    as they are, however long. By default a later copy of any other text keeps only its outer blank
-    lines. Rows equal in id and text are one document: all are returned and trimmed alike. No rows
-    give no rows.
+    A chunk has at least ``min_lines`` non-blank lines, or is one line of over ``long_line_words``
+    words unless that is None. So null and empty texts and those of one short line come back as they
+    are. By default a later copy of any other text, however long, keeps only its outer blank lines.
+    Rows equal in id and text are one document: all are returned and trimmed alike. No rows give no
+    rows.
     """
-    suspects, _ = settle(shared_chunks(docs, min_lines))
+    suspects, _ = settle(shared_chunks(docs, min_lines, long_line_words))
 
     def per_document(some_suspects: DataFrame) -> DataFrame:
         spans = F.sort_array(F.collect_list("span")).alias("spans")
@@ -57,37 +64,35 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return records.join(per_document(repeats), "key", "left").select(
         "record",
         F.when(spans.isNull(), text).otherwise(_without(text, spans)).alias("text"),
-        F.coalesce(spans, F.array()).alias("removed"),
+        F.coalesce(_outermost(spans), F.array()).alias("removed"),
     )
 
 
-def shared_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def shared_chunks(
+    docs: DataFrame, min_lines: int = 2, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
     """The ``key`` and ``span`` of each chunk all of whose rolling hashes recur in the corpus."""
     if min_lines < 2:
         raise ValueError("a chunk needs at least two lines")
-    hashed = checkpoint(docs.select(row_key(), _gaps(F.col("text")).alias("gaps")))
+    hashed = checkpoint(docs.select(row_key(), _gaps(F.col("text"), long_line_words).alias("gaps")))
     gaps = hashed.select("key", F.inline("gaps"))
     sharers = F.sum(F.shiftrightunsigned(F.xxhash64("key"), 64 - _SHARER_BITS)).alias("sharers")
     counts = gaps.groupBy("hash").agg(sharers, F.count("*").alias("count"))
     shared = join_settled(gaps, counts.where("count > 1").drop("count"), ["hash"], "inner")
 
-    in_order = F.sort_array(F.collect_set(F.struct("above", "below", "hash", "sharers")))
-    passages = (
-        shared.groupBy("key")
-        .agg(in_order.alias("gaps"))
-        .select("key", F.explode(_passages(F.col("gaps"))).alias("gaps"))
-        .where(F.size("gaps") >= min_lines - 1)
+    gap, in_line = F.struct("above", "below", "hash", "sharers"), F.col("above") == F.col("below")
+    per_text = shared.groupBy("key").agg(
+        F.sort_array(F.collect_set(F.when(~in_line, gap))).alias("gaps"),
+        F.collect_set(F.when(in_line, F.array(gap))).alias("long_lines"),
     )
+    runs = F.filter(_passages(F.col("gaps")), lambda run: F.size(run) >= min_lines - 1)
+    passages = per_text.select("key", F.explode(F.concat(runs, "long_lines")).alias("gaps"))
     return passages.select("key", F.explode(_cut_at_minima(F.col("gaps"), min_lines)).alias("span"))
 
 
 def count_lines(spans: Column) -> Column:
-    """How many different lines the sorted spans cover."""
-    own_lines = F.transform(
-        spans,
-        lambda s, at: F.least(s["lines"], F.get(spans, at + 1)["first_line"] - s["first_line"]),
-    )
-    return F.aggregate(own_lines, F.lit(0).cast("long"), lambda total, more: total + more)
+    """How many different lines the spans cover."""
+    return F.size(F.array_distinct(_line_numbers(spans))).cast("long")
 
 
 def rolling_hash(above: Column, below: Column) -> Column:
@@ -95,12 +100,20 @@ def rolling_hash(above: Column, below: Column) -> Column:
     return F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(below)
 
 
-def _gaps(text: Column) -> Column:
-    """Per gap, the numbers of the non-blank lines ``above`` and ``below`` it, and its ``hash``."""
+def _gaps(text: Column, long_line_words: int | None) -> Column:
+    """Per gap, the numbers of the non-blank lines ``above`` and ``below`` it, and its ``hash``.
+
+    A long line also has a gap inside it, with itself on both sides.
+    """
+
+    def is_long(line: Column) -> Column:
+        if long_line_words is None:
+            return F.lit(False)
+        return line.rlike(rf"^\s*+(?:\S++\s++){{{long_line_words}}}+\S")
 
     def unless_blank(line: Column, number: Column) -> Column:
-        hashed = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
-        return F.when(line.rlike(r"\S"), hashed)
+        fields = {"number": number, "hash": F.xxhash64(line), "is_long": is_long(line)}
+        return F.when(line.rlike(r"\S"), F.struct(*(f.alias(name) for name, f in fields.items())))
 
     def gap(above: Column, below: Column) -> Column:
         return F.struct(
@@ -109,10 +122,13 @@ def _gaps(text: Column) -> Column:
             rolling_hash(above["hash"], below["hash"]).alias("hash"),
         )
 
-    def between(lines: Column) -> Column:
-        return F.transform(positions(F.size(lines) - 1), lambda at: gap(lines[at], lines[at + 1]))
+    def all_gaps(lines: Column) -> Column:
+        return F.concat(
+            F.transform(positions(F.size(lines) - 1), lambda at: gap(lines[at], lines[at + 1])),
+            F.transform(F.filter(lines, lambda line: line["is_long"]), lambda one: gap(one, one)),
+        )
 
-    return let(F.array_compact(F.transform(F.split(text, "\n"), unless_blank)), between)
+    return let(F.array_compact(F.transform(F.split(text, "\n"), unless_blank)), all_gaps)
 
 
 def _passages(gaps: Column) -> Column:
@@ -137,11 +153,26 @@ def _cut_at_minima(gaps: Column, min_lines: int) -> Column:
             is_cut &= gap["hash"] <= F.get(gaps, at + step)["hash"]
         return is_cut
 
-    def span(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("first_line"), (end - start).alias("lines"))
-
     starts = F.concat(F.array(gaps[0]["above"]), F.filter(gaps, is_minimum)["below"])
-    return _map_ranges(starts, F.element_at(gaps, -1)["below"] + 1, span)
+    return _map_ranges(starts, F.element_at(gaps, -1)["below"] + 1, _span)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("first_line"), (end - start).alias("lines"))
+
+
+def _line_numbers(spans: Column) -> Column:
+    def numbers(span: Column) -> Column:
+        return F.sequence(span["first_line"], span["first_line"] + span["lines"] - 1)
+
+    return F.flatten(F.transform(spans, numbers))
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans in order, without the long lines that lie in a larger one."""
+    several = F.filter(spans, lambda span: span["lines"] > 1)
+    alone = F.array_except(spans["first_line"], _line_numbers(several))
+    return F.sort_array(F.concat(several, F.transform(alone, lambda at: _span(at, at + 1))))
 
 
 def _with_contents(lines: Column, spans: Column) -> Column:
@@ -154,15 +185,11 @@ def _with_contents(lines: Column, spans: Column) -> Column:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The lines before, between and after the spans, which are sorted."""
+    """The lines that no span covers."""
 
     def remaining(lines: Column) -> Column:
-        def stretch(number: Column) -> Column:
-            before, after = F.get(spans, number - 1), F.get(spans, number)
-            start = F.zeroifnull(before["first_line"] + before["lines"])
-            return _part(lines, start, F.coalesce(after["first_line"], F.size(lines)))
-
-        return F.flatten(F.transform(positions(F.size(spans) + 1), stretch))
+        numbers = F.array_except(positions(F.size(lines)), _line_numbers(spans))
+        return F.transform(numbers, lambda number: lines[number])
 
     return F.array_join(let(F.split(text, "\n"), remaining), "\n")
 

@@ -12,6 +12,10 @@ from tests.llm.corpus import ODD_DOCUMENTS, assert_native, make_docs, prose
 from tests.support import plan_of, rows, sorted_rows
 
 
+def one_line(seed, words):
+    return prose(seed, words, per_line=words)
+
+
 def spans_of(spark, texts, min_lines=2):
     chunks = line_chunks.shared_chunks(make_docs(spark, enumerate(texts)), min_lines)
     spans = [[] for _ in texts]
@@ -26,8 +30,8 @@ def chunks_of(spark, text, min_lines):
     return [tuple(text.split("\n")[span.start : span.stop]) for span in spans]
 
 
-def deduped(spark, texts):
-    result = line_chunks.remove_repeated_chunks(make_docs(spark, enumerate(texts)))
+def deduped(spark, texts, **options):
+    result = line_chunks.remove_repeated_chunks(make_docs(spark, enumerate(texts)), **options)
     assert_native(result)
     return [text for _, text in sorted_rows(result, "record.doc_id", "text")]
 
@@ -47,7 +51,7 @@ def plainly_deduped(texts, spans_per_text):
 
 def assert_equals_a_single_pass_with_a_set(spark):
     rng = random.Random(3)
-    lines = ["a", "A", "b", "b ", "c\r", "", " "]
+    lines = ["a", "A", "b", "b ", "c\r", "", " ", one_line(0, 51)]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(150)]
     texts += texts[:10]
     expected = [text for text, _ in plainly_deduped(texts, spans_of(spark, texts))]
@@ -94,10 +98,31 @@ def test_overlapping_quotes_of_a_copied_text_all_go(spark):
     assert deduped(spark, texts) == [source, "", "quote 0", "quote 1", "quote 2", "quote 3"]
 
 
-def test_the_sample_documents_lose_every_pair_of_lines_from_an_earlier_one(spark, medium_data):
-    def pairs(text):
-        filled = [at for at, line in enumerate(text.split("\n")) if line.strip()]
-        return [range(above, below + 1) for above, below in pairwise(filled)]
+def test_a_repeated_line_goes_alone_only_if_it_has_over_fifty_words(spark):
+    short, long = f" {one_line(0, 50)} ", f"\t{one_line(1, 51)}"
+    texts = [f"{short}\nfirst\n{long}", f"{long}\nsecond\n{short}", long, short, f"{long} more"]
+    assert deduped(spark, texts) == [texts[0], f"second\n{short}", "", *texts[3:]]
+    assert deduped(spark, texts, long_line_words=None) == texts
+
+
+def test_a_long_line_in_a_removed_chunk_is_not_listed_again(spark):
+    inner, lone = one_line(0, 60), one_line(1, 60_000)
+    texts = [f"a\n{inner}\nb\nfirst\n{lone}", f"a\n{inner}\nb\nsecond\n{lone}", f"c\n{inner}"]
+    result = line_chunks.remove_repeated_chunks(make_docs(spark, enumerate(texts)))
+    lost = line_chunks.count_lines(F.col("removed"))
+    assert sorted_rows(result, "record.doc_id", "text", "removed", lost) == [
+        (0, texts[0], [], 0),
+        (1, "second", [(0, 3), (4, 1)], 4),
+        (2, "c", [(1, 1)], 1),
+    ]
+
+
+def test_the_sample_documents_lose_all_line_pairs_and_long_lines_seen_before(spark, medium_data):
+    def smallest_chunks(text):
+        words = [len(line.encode().split()) for line in text.split("\n")]
+        filled = [at for at, count in enumerate(words) if count]
+        long_lines = [range(at, at + 1) for at in filled if words[at] > 50]
+        return long_lines + [range(above, below + 1) for above, below in pairwise(filled)]
 
     def repeats_itself(text):
         return len(set(pairwise(text.split("\n")))) < text.count("\n")
@@ -105,7 +130,7 @@ def test_the_sample_documents_lose_every_pair_of_lines_from_an_earlier_one(spark
     docs = jobs.read_table(spark, medium_data, "documents")
     texts = [text for _, text in sorted(rows(docs, "doc_id", "text"))]
     results = sorted(jobs.dedupe_line_chunks(spark, medium_data).collect())
-    expected = plainly_deduped(texts, map(pairs, texts))
+    expected = plainly_deduped(texts, map(smallest_chunks, texts))
     for text, result, (rest, lost) in zip(texts, results, expected, strict=True):
         # Pairs overlap and chunks do not, so a periodic stretch keeps more than its first pair.
         if repeats_itself(text):
