@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import defaults
 from flagfall.operators.columns import with_common_names
-from flagfall.quality import billing, completeness, deliveries, drift, keys, plausibility, zones
+from flagfall.quality import (
+    arrivals,
+    billing,
+    completeness,
+    deliveries,
+    drift,
+    keys,
+    plausibility,
+    zones,
+)
 from flagfall.sinks.parquet import ParquetStore
 from flagfall.sources.dataset import Dataset
 from flagfall.sources.naming import ZONE_LOOKUP_PATH
@@ -87,6 +96,11 @@ def match_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.match_reversed_trips(Dataset(spark, data_dir).trips("yellow"))
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each vendor's trips reach the live feed, to choose when hours may close."""
+    return arrivals.arrival_delays(Dataset(spark, data_dir).feed())
+
+
 def trip_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often the trip key repeats, and how often its rows then differ."""
     return keys.trip_key_conflicts(Dataset(spark, data_dir).all_trips())

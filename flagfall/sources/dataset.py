@@ -35,6 +35,7 @@ TABLE_SCHEMAS = {
     "yellow_trips": f"file_id bigint, file_month string, {_YELLOW_TRIP}",
     "green_trips": f"file_id bigint, file_month string, {_GREEN_TRIP}",
     "green_resends": f"resend_id bigint, issued_at timestamp_ntz, {_GREEN_TRIP}",
+    "yellow_feed": f"message_id bigint, received_at timestamp_ntz, {_YELLOW_TRIP}",
     "taxi_zones": "locationid bigint, borough string, zone string, service_zone string",
     "source_files": """
         file_id bigint, path string, file_month string, is_zones boolean, header_line string,
@@ -71,6 +72,10 @@ class Dataset:
         """Both services' trips; a column that one service lacks is null for it."""
         return self.trips("yellow").unionByName(self.trips("green"), allowMissingColumns=True)
 
+    def feed(self) -> DataFrame:
+        """The live feed's yellow trips under common names, each with its ``received_at``."""
+        return with_common_names(self.table("yellow_feed"))
+
     def monthly_file(self, service: str, file_month: str) -> DataFrame:
         """The trips that were published for one month, with the columns of that file."""
         trips = self.table(f"{service}_trips")

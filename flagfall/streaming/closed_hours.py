@@ -57,7 +57,7 @@ class ClosedHourTotals:
 
     A trip goes to ``late`` with the reason ``hour_closed`` if it comes in a later batch than that,
     ``no_pickup`` if it has no pickup time, and ``clock_ahead`` if it claims to start after the
-    month its file was published for. Every trip is counted in exactly one place.
+    ``file_month`` it was published for. Every trip is counted in exactly one place.
     """
 
     def __init__(
@@ -72,21 +72,20 @@ class ClosedHourTotals:
         self._last_batch_note = store.folder / "_last_batch"
 
     def start(self, trips: DataFrame, progress: Progress) -> StreamingQuery:
-        """Start or resume on a stream of trips with common names and ``file_month``."""
+        """Start or resume on a stream of trips with common names."""
         return progress.start(trips, self.write_batch)
 
     def write_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Divert the batch's late trips, add the others to their hours, and publish what closed."""
         before = self._states[(batch_id - 1) % 2]
         still_open, clock = _read_state(before) if batch_id else (None, Clock())
-        is_ahead = month_label("pickup_at") > F.col("file_month")
         trips = without_nans(trips).withColumn(
             "reason",
             F.when(F.isnull("pickup_at"), "no_pickup")
-            .when(is_ahead, "clock_ahead")
-            .when(self._is_closed("pickup_at", clock), "hour_closed"),
+            .when(self._is_ahead(), "clock_ahead")
+            .when(self._is_late(clock), "hour_closed"),
         )
-        clock = clock.after(_votes(trips.where(~is_ahead)), self.quorum)
+        clock = self._advanced(clock, trips)
 
         pending = _as_totals(trips.where(F.isnull("reason")))
         hours = _summed(pending.unionByName(still_open) if batch_id else pending)
@@ -111,10 +110,53 @@ class ClosedHourTotals:
             .union(_summed(_as_totals(self.late.read(), "reason"), "reason"))
         )
 
+    def _is_ahead(self) -> Column:
+        return month_label("pickup_at") > F.col("file_month")
+
+    def _is_late(self, clock: Clock) -> Column:
+        return self._is_closed("pickup_at", clock)
+
+    def _advanced(self, clock: Clock, trips: DataFrame) -> Clock:
+        return clock.after(_votes(trips.where(~self._is_ahead())), self.quorum)
+
     def _is_closed(self, time: str, clock: Clock) -> Column:
         if clock.hour is None:
             return F.lit(False)
-        return F.col(time) < hour_start(F.lit(clock.hour).cast("timestamp_ntz") - self.grace)
+        return F.col(time) < self._first_open_hour(F.lit(clock.hour).cast("timestamp_ntz"))
+
+    def _first_open_hour(self, hour: Column) -> Column:
+        return hour_start(hour - self.grace)
+
+
+class FeedHourTotals(ClosedHourTotals):
+    """Closed hours for a live feed, whose trips carry ``received_at`` from a trusted clock.
+
+    The stream's clock is the hour of the latest arrival, so no meter has a say in it. A trip is
+    ``hour_closed`` if its hour was due when it arrived, and ``clock_ahead`` if it claims to start
+    more than ``max_lead`` after that. So only the hours within ``grace`` and ``max_lead`` of the
+    clock are ever open. As long as batches come in order of arrival, it does not matter where they
+    are cut; a batch out of order has more late trips, but reopens no hour.
+    """
+
+    def __init__(
+        self,
+        store: ParquetStore,
+        grace: timedelta = timedelta(hours=2),
+        max_lead: timedelta = timedelta(minutes=15),
+    ) -> None:
+        super().__init__(store, grace)
+        self.max_lead = max_lead
+
+    def _is_ahead(self) -> Column:
+        return F.col("pickup_at") > F.col("received_at") + self.max_lead
+
+    def _is_late(self, clock: Clock) -> Column:
+        was_due = F.col("pickup_at") < self._first_open_hour(hour_start("received_at"))
+        return was_due | super()._is_late(clock)
+
+    def _advanced(self, clock: Clock, trips: DataFrame) -> Clock:
+        latest = hour_start(F.max("received_at")).cast("string")
+        return Clock(*trips.agg(F.greatest(latest, F.lit(clock.hour))).first())
 
 
 def _read_state(state: Location) -> tuple[DataFrame, Clock]:

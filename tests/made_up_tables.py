@@ -63,6 +63,7 @@ _PICKUPS = [
     "2071-06-09 12:00:00",
 ]
 _DURATIONS = [-60, 0, 1, 59, 60, 600, 900, 3_600, 10_800, 10_801, 86_400, 86_401]
+_ARRIVALS = [-86_400, -901, -900, 0, 605, 605, 7_200, 8_999, 9_000, 10_799, 10_800, 86_400]
 _DISTANCES = [-1.0, -0.0, 0.0, 0.29, 1.0, 1.01, 2.0, 3.0, 3.0, 10.0, 99.99, 100.0, 3e5, NAN, None]
 _AMOUNTS = [0.0, -0.0, 0.1, 0.2, 0.29, 1.15, 5.75, -5.75, 8.2, 500.0, 1e7, NAN, None]
 _MONTHS = ["2025-10", "2025-11", "2025-11", "2025-12"]
@@ -107,6 +108,7 @@ def awkward() -> dict[str, list[dict]]:
         "yellow_trips": _trips(rng, "tpep", 900),
         "green_trips": green,
         "green_resends": _resends(rng, green),
+        "yellow_feed": _feed(rng),
         "taxi_zones": [dict(zip(zone_columns, zone, strict=True)) for zone in _ZONES],
         "source_files": files,
         "csv_lines": lines,
@@ -162,6 +164,17 @@ def _resends(rng: random.Random, green: list[dict]) -> list[dict]:
     return resends + resends[:30]
 
 
+def _feed(rng: random.Random) -> list[dict]:
+    """Messages of the days around a daylight-saving change; other pickups are wrong clocks."""
+    first, last = datetime(2025, 10, 31, 23), datetime(2025, 11, 2, 2)
+    messages = []
+    for message_id, trip in enumerate(_trips(rng, "tpep", 400)):
+        sent = min(max(trip.get("tpep_pickup_datetime") or first, first), last)
+        received_at = sent + timedelta(seconds=rng.choice(_ARRIVALS))
+        messages.append({**trip, "message_id": message_id, "received_at": received_at})
+    return messages
+
+
 def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
     green = {**GREEN.types, "ehail_fee": "double", "dispatch_note": "string"}
     drifted = {"airport_fee": "double", "odd.na`me": "bigint"}

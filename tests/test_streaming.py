@@ -10,8 +10,9 @@ from flagfall.definitions import with_steps
 from flagfall.operators.partitioning import BY_PICKUP_MONTH
 from flagfall.sources.csv_archive import CsvArchive
 from flagfall.sources.dataset import Dataset
+from flagfall.sources.local import local_frame
 from flagfall.streaming import reports, tables
-from flagfall.streaming.closed_hours import Clock, ClosedHourTotals
+from flagfall.streaming.closed_hours import Clock, ClosedHourTotals, FeedHourTotals
 from flagfall.streaming.progress import Progress, watch_folder
 from tests.support import assert_matches_sql, make_trips, query, sorted_rows
 
@@ -155,3 +156,46 @@ def test_the_clock_waits_for_a_quorum_and_never_goes_back():
     assert clock.hour is None
     clock = clock.after({"09": 1}, quorum=3)
     assert clock == Clock("09") == clock.after({"01": 100}, quorum=3)
+
+
+def messages(spark, *times):
+    """Trips of one day from ``(pickup, arrival)``."""
+
+    def at(time):
+        return time and datetime.fromisoformat(f"2026-03-08 {time}")
+
+    columns = "pickup_at timestamp_ntz, received_at timestamp_ntz"
+    trips = local_frame(spark, [tuple(map(at, pair)) for pair in times], columns)
+    return trips.withColumns({"pulocationid": F.lit(1), "total_amount": F.lit(12.0)})
+
+
+@pytest.mark.parametrize("cut", [0, 3])
+def test_the_arrival_time_decides_on_a_trip_wherever_batches_are_cut(spark, store, feed, cut):
+    times = [
+        ("02:10", "02:30"),
+        ("02:59", "04:59:59"),
+        (None, "04:59:59"),
+        ("02:59:59", "05:00"),
+        ("03:00", "05:00"),
+        ("05:15", "05:00"),
+        ("05:15:01", "05:00"),
+    ]
+    totals = FeedHourTotals(store)
+    feed([messages(spark, *times[:cut]), messages(spark, *times[cut:])], totals.start)
+    assert sorted_rows(totals.account(), "status", F.hour("hour_start"), "trips") == [
+        ("clock_ahead", 5, 1),
+        ("closed", 2, 2),
+        ("hour_closed", 2, 1),
+        ("no_pickup", None, 1),
+        ("open", 3, 1),
+        ("open", 5, 1),
+    ]
+
+
+def test_a_batch_out_of_order_reopens_no_hour(spark, store):
+    totals = FeedHourTotals(store)
+    batches = [[("02:10", "02:30"), ("09:00", "09:10")], [("02:20", "02:40")], [("02:30", "02:50")]]
+    for batch_id, times in enumerate(batches):
+        totals.write_batch(messages(spark, *times), batch_id)
+    account = sorted_rows(totals.account(), "status", F.hour("hour_start"), "trips")
+    assert account == [("closed", 2, 1), ("hour_closed", 2, 2), ("open", 9, 1)]
