@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.quoting import array_literal
 from flagfall.functions.wallclock import day_of
 from flagfall.operators.columns import without_nans
+from flagfall.operators.grouping import ROWS_PER_TASK, aggregate_small_groups
 from flagfall.operators.partitioning import clustered, with_pickup_partitions
 from flagfall.operators.zones import with_route
 from flagfall.schemas import ROUTE
@@ -32,7 +33,7 @@ def labelled_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
+def distinct_trips(trips: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each trip once, with its number of ``copies`` and the first month that delivered it."""
     trip_columns = [name for name in trips.columns if name not in FILE_COLUMNS]
     # Spark sorts all rows to take a minimum of text, so months compare by their place in a list.
@@ -40,10 +41,12 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     months = array_literal(sorted(month for (month,) in months), "string")
     first_place = F.min(F.array_position(months, F.col("file_month")))
     first_month = F.element_at(months, first_place.cast("int"))
-    return (
-        without_nans(trips)
-        .groupBy(*trip_columns)
-        .agg(F.count("*").alias("copies"), first_month.alias("first_file_month"))
+    return aggregate_small_groups(
+        without_nans(trips),
+        trip_columns,
+        F.count("*").alias("copies"),
+        first_month.alias("first_file_month"),
+        rows_per_task=rows_per_task,
     )
 
 
