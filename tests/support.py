@@ -10,6 +10,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from flagfall.definitions import with_steps
@@ -76,6 +77,22 @@ def data_files(table) -> set[str]:
     return set(table.read().inputFiles())
 
 
+def rows_that_watch(spark, folder):
+    """One task's rows: a ``part`` from 0 to 2, and the ``open_files`` below a folder at that time.
+
+    They are too many for the buffers between Python and Spark, so the last are made only after
+    Spark has taken in the first.
+    """
+
+    def batches(_):
+        parts = pa.array([number % 3 for number in range(50_000)])
+        for _ in range(30):
+            files = len(list(Path(folder).glob("**/_temporary/attempt_*/*/part-*")))
+            yield pa.record_batch({"part": parts, "open_files": pa.repeat(files, len(parts))})
+
+    return spark.range(1, numPartitions=1).mapInArrow(batches, "part bigint, open_files bigint")
+
+
 def plan_of(frame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")
