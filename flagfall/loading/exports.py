@@ -12,6 +12,7 @@ from flagfall.functions.amounts import sum_amount
 from flagfall.functions.wallclock import on_days
 from flagfall.operators.columns import own_names, with_month
 from flagfall.sinks.parquet import ParquetTable
+from flagfall.sinks.partitioned import write_partitioned
 from flagfall.sinks.swap import set_aside
 from flagfall.storage import Location
 from flagfall.workspace import Scratch
@@ -54,8 +55,7 @@ def export_year(trips: DataFrame, folder: Location, year: int) -> DataFrame:
 
     exported = stamped.limit(0).withColumn("output_name", F.lit(""))
     with Scratch(folder.spark, parent=folder) as scratch:
-        by_month = stamped.withColumn("output", F.col("month")).write.partitionBy("output")
-        by_month.parquet(scratch.folder.path)
+        write_partitioned(stamped.withColumn("output", F.col("month")), scratch.folder, ["output"])
         for month in range(1, 13):
             written, output = scratch.folder / f"output={month}", monthly_output(folder, month)
             if not written.exists():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flagfall.sinks.partitioned import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
-from tests.support import setting, sorted_rows, stop_before_call
+from tests.support import rows, rows_that_watch, setting, sorted_rows, stop_before_call
 
 
 def test_more_partitions_than_open_files_get_their_rows_in_one_file_each(spark, base):
@@ -47,3 +47,8 @@ def test_a_write_keeps_its_setting_when_an_earlier_one_ends(spark, base, monkeyp
         write_partitioned(spark.range(1), base / "second", [])
     assert seen == [str(MAX_OPEN_FILES)]
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_table_is_written_without_holding_a_tasks_rows(spark, store, tmp_path):
+    stored = store.save("trips", rows_that_watch(spark, tmp_path), ["part"])
+    assert rows(stored.agg(F.count("*"), F.max("open_files"))) == [(1_500_000, 3)]
