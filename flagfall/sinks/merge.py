append_unseen_trips: find stored trips in fewer passes

Symptom: Each offered file was read three or four times, and a few late trips had the fingerprints of whole stored months shuffled twice.
Evidence: Loading 3.07 million trips read 30.2 million rows in 41 scans and 84 stages, shuffled 536 MB and took 1390 CPU s/GB; the largest task held 122 MB.
Fix: One pass now counts a file and lists the fingerprints that need a search, which are broadcast when few. Its totals and those of the matches choose the join, so an empty table needs no search and a large resent file is compared in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1176 -> 669 s, shuffle 5.31 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 1074 -> 336 MB; at 6 GB of input CPU 5190 -> 2840 s, shuffle 33.40 -> 16.00 GB, spill 13.23 -> 0.00 GB, read 25.16 -> 18.92 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 1074 -> 551 MB; with hot keys, at 1 GB of input CPU 1176 -> 727 s, shuffle 5.37 -> 2.17 GB, spill 0.28 -> 0.00 GB, read 4.28 -> 3.05 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 952 -> 336 MB.

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.quoting import identifier
-from flagfall.operators.joins import join_lookup
+from flagfall.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from flagfall.operators.partitioning import clustered, in_partitions, in_partitions_of
 from flagfall.sinks.parquet import FILE, FINGERPRINT, ParquetTable
 from flagfall.workspace import Scratch
 
+# The smallest partitions, up to this size in all, are compared whole rather than searched first.
+MAX_UNSEARCHED_BYTES = 2**18
+
+# A stored row with more copies than this is a hot key, and is reduced to one before a join.
+MAX_COPIES = 100
+
+# A hash stands in for a file's long path in shuffles. A collision only has one more file read.
+_FILE_HASH = f"xxhash64({FILE})"
+
 
 def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Let each row replace all stored rows with its key (null matches null), or else insert it.
@@ -48,39 +58,103 @@ def append_unseen(
     """
     rows = table.admit(rows.withColumn(FINGERPRINT, F.lit(None).cast("bigint"))).drop(FINGERPRINT)
     offered = rows.withColumn(FINGERPRINT, F.xxhash64(*map(identifier, rows.columns)))
-    partitions = rows.groupBy(*table.partition_by).count().collect()
-    stored = table.scan().where(in_partitions(partitions, table.partition_by))
-    written = Observation()
-    with Scratch(rows.sparkSession) as scratch:
-        unseen = _not_among(offered, stored, scratch)
-        unseen = unseen if keep_copies else unseen.distinct()
-        table.append(unseen.observe(written, F.count("*").alias("rows")))
-    inserted = written.get["rows"]
-    return inserted, sum(partition[-1] for partition in partitions) - inserted
+    stored = table.scan()
+    if keep_copies and not stored.inputFiles():
+        return _append_counted(table, offered), 0
 
+    is_searched = _in_large_partitions(table)
+    searched_for = F.when(is_searched, F.col(FINGERPRINT)).alias(FINGERPRINT)
+    with Scratch(rows.sparkSession) as scratch:
+        # One pass counts the rows, and lists their partitions and the fingerprints to search for.
+        wanted, offer = scratch.store_observed(
+            offered.groupBy(*table.partition_by, searched_for).agg(F.count("*").alias("_rows")),
+            rows=F.zeroifnull(F.sum("_rows")),
+            partitions=F.collect_set(F.struct(*table.partition_by)),
+            fingerprints=F.count(FINGERPRINT),
+        )
+        stored = stored.where(in_partitions(offer["partitions"], table.partition_by))
+        are_few = offer["fingerprints"] <= MAX_BROADCAST_ROWS
+        matches = matching_fingerprints(wanted, stored, is_searched, are_few)
+        unseen = _not_among(offered, offer["rows"], stored, matches, scratch)
+        inserted = _append_counted(table, unseen if keep_copies else unseen.distinct())
+    return inserted, offer["rows"] - inserted
+
+
+def matching_fingerprints(
+    offered: DataFrame, stored: DataFrame, is_searched: Column | bool = True, are_few: bool = False
+) -> DataFrame:
+    """Per stored file, the fingerprints that are also offered, and null if it has rows without.
+
+    ``offered`` lists each fingerprint once. If they ``are_few``, they are broadcast and only the
+    matches are shuffled. A stored row for which ``is_searched`` is false counts as a match.
+    """
+    held = stored.select(
+        FINGERPRINT, F.expr(_FILE_HASH).alias("file_hash"), F.lit(is_searched).alias("is_searched")
+    )
+    wanted = offered.select(F.col(FINGERPRINT).alias("wanted"))
+    is_wanted = F.col(FINGERPRINT) == F.col("wanted")
+    is_match = is_wanted | F.isnull(FINGERPRINT) | ~F.col("is_searched")
+    if are_few:
+        found = held.join(F.broadcast(wanted), is_wanted, "left").where(is_match).distinct()
+    else:
+        found = held.distinct().join(wanted, is_wanted, "left").where(is_match)
+    return found.select(FINGERPRINT, "file_hash")
 
-def matching_fingerprints(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per stored file, the fingerprints that are also offered, and null if it has rows without."""
-    held = stored.select(FINGERPRINT, FILE).distinct()
-    wanted = offered.select(FINGERPRINT, F.lit(True).alias("is_offered")).distinct()
-    found = held.join(wanted, FINGERPRINT, "left")
-    return found.where(F.col("is_offered") | F.isnull(FINGERPRINT)).drop("is_offered")
 
+def _in_large_partitions(table: ParquetTable) -> Column:
+    """Whether a row falls in a partition that holds enough to be worth a search; never null.
 
-def _not_among(offered: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    A new month seldom does, since it is empty but for a few trips that came early.
+    """
+    sizes = table.partition_sizes()
+    ascending = sorted(sizes, key=sizes.get)
+    large = [
+        "/".join(filter(None, values))
+        for values, total in zip(ascending, accumulate(map(sizes.get, ascending)))
+        if total > MAX_UNSEARCHED_BYTES
+    ]
+    own_values = (F.col(name).cast("string") for name in table.partition_by)
+    return F.concat_ws("/", *own_values).isin(large)
+
+
+def _not_among(
+    offered: DataFrame, offered_rows: int, stored: DataFrame, matches: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The offered rows that equal no stored row. Only files with a match are read in full."""
-    matches = scratch.store(matching_fingerprints(offered, stored))
-    files = dict(matches.groupBy(FILE).agg(F.bool_or(F.isnull(FINGERPRINT))).collect())
-    if not files:
+    matches, found = scratch.store_observed(
+        matches,
+        rows=F.count("*"),
+        files=F.collect_set("file_hash"),
+        lacks_fingerprints=F.bool_or(F.isnull(FINGERPRINT)),
+    )
+    if not found["files"]:
         return offered
 
-    # Files that another writer added have no fingerprints, so any offered row may be in them.
-    wanted = (offered if any(files.values()) else matches).select(FINGERPRINT).distinct()
     columns = [identifier(name) for name in offered.columns if name != FINGERPRINT]
-    held = stored.where(F.col(FILE).isin(list(files))).select(
-        F.struct(*columns).alias("row"), F.xxhash64(*columns).alias(FINGERPRINT)
-    )
-    suspects = join_lookup(held, wanted, [FINGERPRINT], "left_semi")
-    seen = scratch.store(suspects.groupBy(FINGERPRINT).agg(F.collect_set("row").alias("_seen")))
+    touched = stored.where(F.expr(_FILE_HASH).isin(found["files"]))
+    held = touched.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias(FINGERPRINT))
     is_seen = F.array_contains("_seen", F.struct(*columns))
+    wanted, count = matches.select(FINGERPRINT), found["rows"]
+    if found["lacks_fingerprints"]:
+        # Files that another writer added have no fingerprints, so any offered row may be in them.
+        wanted, count = offered.select(FINGERPRINT).distinct(), None
+    elif count > max(MAX_BROADCAST_ROWS, offered_rows / 2) and _most_copies(touched) <= MAX_COPIES:
+        # A large delivery has come again. Picking its rows out first would take two more shuffles.
+        seen = held.select(FINGERPRINT, F.array("row").alias("_seen"))
+        return join_lookup(
+            offered, seen, [FINGERPRINT], "left_anti", only_if=is_seen, narrow_rows=count
+        )
+
+    suspects = join_lookup(held, wanted, [FINGERPRINT], "left_semi", narrow_rows=count)
+    seen = scratch.store(suspects.groupBy(FINGERPRINT).agg(F.collect_set("row").alias("_seen")))
     return join_lookup(offered, seen, [FINGERPRINT], "left_anti", only_if=is_seen)
+
+
+def _most_copies(stored: DataFrame) -> int:
+    return stored.groupBy(FINGERPRINT).count().agg(F.max("count")).first()[0]
+
+
+def _append_counted(table: ParquetTable, rows: DataFrame) -> int:
+    written = Observation()
+    table.append(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]

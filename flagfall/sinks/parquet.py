@@ -176,6 +176,23 @@ class ParquetTable:
         named = zip(self.partition_by, values, strict=True)
         return "/".join(f"{name}={spelled(value)}" for name, value in named)
 
+    def partition_sizes(self) -> dict[tuple[str | None, ...], int]:
+        """The bytes in each partition's folder, by its values as text. No file is opened."""
+
+        def value(folder: Location) -> str | None:
+            text = unquote(folder.name.partition("=")[2])
+            return None if text == _NULL_PARTITION else text
+
+        folders = {(): self.location} if self.location.visible_children() else {}
+        for _ in self.partition_by:
+            folders = {
+                (*values, value(inner)): inner
+                for values, folder in folders.items()
+                for inner in folder.visible_children()
+                if "=" in inner.name
+            }
+        return {values: folder.size() for values, folder in folders.items()}
+
     def file_path(self, uri: str) -> str:
         """The path, within the table, of a file as ``FILE`` names it."""
         return unquote("/".join(uri.split("/")[-len(self.partition_by) - 1 :]))

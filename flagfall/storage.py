@@ -45,6 +45,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def parquet_totals(self) -> tuple[int, int]:
         """A Parquet file's rows and uncompressed bytes, from its footer."""
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

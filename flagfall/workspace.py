@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flagfall.storage import Location
 
@@ -58,6 +58,12 @@ class Scratch:
         frame.write.options(**options).parquet(location.path)
         return self.folder.spark.read.schema(frame.schema).parquet(location.pattern)
 
+    def store_observed(self, frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """``store``, and these aggregates over all of the rows, taken as they are written."""
+        observation = Observation()
+        named = (total.alias(name) for name, total in totals.items())
+        return self.store(frame.observe(observation, *named)), observation.get
+
     @contextmanager
     def removed_on_error(self) -> Iterator[None]:
         """For a folder that must outlive the ``with`` block if that succeeds."""

@@ -93,6 +93,18 @@ def rows_that_watch(spark, folder):
     return spark.range(1, numPartitions=1).mapInArrow(batches, "part bigint, open_files bigint")
 
 
+def with_read_counter(frame):
+    """The same rows, and an accumulator that counts each whenever a job computes it."""
+    counter = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), counter
+
+
 def plan_of(frame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")
