@@ -6,11 +6,11 @@ from collections import defaultdict
 from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flagfall.operators.columns import require_same_rows
-from flagfall.sinks.parquet import FILE, ParquetTable
+from flagfall.operators.columns import count_and_checksum, require_same_rows
+from flagfall.sinks.parquet import FILE, ParquetTable, rows_per_file
 from flagfall.sources.local import local_lookup
 
 MAX_FILE_ROWS = 1_000_000
@@ -28,8 +28,7 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS, **partition
         raise ValueError(f"{min(unknown)} is not a partition column")
     table.finish_stopped_rewrite()
     stored = table.scan()
-    # One row per file, as many as Spark itself holds to plan a scan. Empty files have no count.
-    counted = {table.file_path(uri): (uri, n) for uri, n in stored.groupBy(FILE).count().collect()}
+    counted = {table.file_path(uri): (uri, n) for uri, n in rows_per_file(stored).items()}
     wanted = table.partition_path([partition.get(name) for name in table.partition_by]).split("/")
     wanted = {folder for name, folder in zip(table.partition_by, wanted) if name in partition}
 
@@ -46,16 +45,23 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS, **partition
         return
 
     old = stored.where(F.col(FILE).isin([uri for uri, _ in first_rows]))
+    old_rows, read = old.drop(FILE), Observation()
     # Rows are numbered through their partition, so that every new file but one is exactly full.
-    numbered = old.withColumn("_row", F.col("_metadata.row_index")).join(
+    numbered = old.withColumn("_row", F.col("_metadata.row_index"))
+    numbered = numbered.observe(read, *count_and_checksum(old_rows.columns)).join(
         local_lookup(stored.sparkSession, first_rows, f"{FILE} string, _first_row bigint"), FILE
     )
     new_file = F.expr(f"(_first_row + _row) DIV {max_file_rows}")
-    old_rows = old.drop(FILE)
+
+    def check(new: ParquetTable) -> None:
+        copied = require_same_rows(old_rows, new.scan().drop(FILE), read)
+        if copied != sum(counted[path][1] for path in replaced if path in counted):
+            raise RuntimeError(f"the copy of {copied} rows differs from the old files' footers")
+
     table.rewrite(
         replaced,
         numbered.repartition(*table.partition_by, new_file).drop(FILE, "_row", "_first_row"),
-        check=lambda new: require_same_rows(old_rows, new.scan().drop(FILE)),
+        check=check,
         maxRecordsPerFile=max_file_rows,
     )
 
@@ -63,7 +69,7 @@ def compact(table: ParquetTable, max_file_rows: int = MAX_FILE_ROWS, **partition
 def with_file_numbers(table: ParquetTable) -> DataFrame:
     """The table's rows with ``file_no``: which file of their partition holds them, from 1."""
     stored = table.scan()
-    files = _by_partition(uri for (uri,) in stored.select(FILE).distinct().collect())
+    files = _by_partition(rows_per_file(stored))
     numbers = [(uri, number) for uris in files.values() for number, uri in enumerate(uris, 1)]
     numbers = local_lookup(stored.sparkSession, numbers, f"{FILE} string, file_no int")
     return stored.join(numbers, FILE).drop(FILE)

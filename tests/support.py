@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import uuid
 from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
@@ -105,6 +106,18 @@ def with_read_counter(frame):
     return frame.mapInArrow(counted, frame.schema), counter
 
 
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def plan_of(frame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")

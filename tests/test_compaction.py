@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from flagfall.operators.columns import count_and_checksum, require_same_rows
 from flagfall.sinks.compaction import compact, with_file_numbers
 from flagfall.sinks.parquet import ParquetTable
 from flagfall.storage import Location
-from tests.support import data_files, sorted_rows, stop_before_call
+from tests.support import count_jobs, data_files, sorted_rows, stop_before_call
 
 FILE_ROWS = {"many": [3] * 8 + [7], "too large": [23], "in order": [10, 5, 4], None: [1, 1]}
 
@@ -70,6 +72,59 @@ def test_an_incomplete_copy_replaces_nothing(table):
     assert data_files(table) == files
 
 
+def test_a_copy_with_another_value_replaces_nothing(table):
+    class ChangesValues(ParquetTable):
+        def stage(self, rows, **options):
+            return super().stage(rows.withColumn("n", F.nullif("n", F.lit(23))), **options)
+
+    files = data_files(table)
+    with pytest.raises(RuntimeError, match="differs"):
+        compact(ChangesValues(table.location, table.partition_by), max_file_rows=10)
+    assert data_files(table) == files
+
+
+def test_files_that_the_scan_misses_are_not_replaced(table, monkeypatch):
+    plain, files = Location.uri.fget, data_files(table)
+    monkeypatch.setattr(Location, "uri", property(lambda file: f"other-{plain(file)}"))
+    with pytest.raises(RuntimeError, match="differs"):
+        compact(table)
+    assert data_files(table) == files
+
+
+def test_rows_that_were_observed_twice_do_not_fail_a_true_copy(spark):
+    original, read = spark.range(5), Observation()
+    original.union(spark.range(2)).observe(read, *count_and_checksum(["id"])).collect()
+    assert require_same_rows(original, original, read) == 5
+
+
+def test_only_the_copy_and_its_check_read_rows(spark, table):
+    # A broadcast, a shuffle and a write make the copy, and a two-step aggregate checks it.
+    assert count_jobs(spark, lambda: compact(table)) == 5
+    assert count_jobs(spark, lambda: compact(table)) == 0
+    assert count_jobs(spark, lambda: with_file_numbers(table)) == 0
+
+
+def test_odd_names_nulls_repeats_and_empty_files_keep_rows_and_numbers(spark, base):
+    table, name = ParquetTable(base / "a b%20[1]é#", ["part"]), "x y/%:é+"
+    stored = [(None, None), (None, None), (name, None), (name, None), (name, 1), (name, 1)]
+    frame = spark.createDataFrame(stored[::2], "part string, n bigint").coalesce(1)
+    table.admit(frame)
+    compact(table)
+    assert sorted_rows(with_file_numbers(table)) == []
+
+    table.append(frame)
+    table.append(frame)
+    folder = table.location / table.partition_path([name])
+    frame.drop("part").limit(0).write.parquet(folder.path, mode="append")
+    assert file_rows(table) == {None: [1, 1], name: [2, 2]}
+    compact(table)
+    assert sorted_rows(with_file_numbers(table)) == [(*row, 1) for row in stored]
+
+    frame.drop("part").limit(0).write.parquet((table.location / "part=none").path)
+    compact(table)
+    assert len(data_files(table)) == 2
+
+
 @pytest.mark.parametrize("moves", [0, 5, 17])
 def test_a_stopped_compaction_can_be_run_again(table, moves):
     rows = sorted_rows(table.read())
