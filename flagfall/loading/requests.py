@@ -78,7 +78,7 @@ def run_requests(
         outcome = load(request, base, store) if request.path in delivered else absent(request.path)
         if outcome.status != "loaded":
             return outcome.status, None
-        return outcome.status, store.table(request.target_table).read().count()
+        return outcome.status, store.table(request.target_table).row_count()
 
     def run_in_order(request_ids: list[int]) -> dict[int, tuple[str, int | None]]:
         return {request_id: run(requests[request_id]) for request_id in request_ids}

@@ -26,6 +26,9 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def row_count(self) -> int:
+        return self.read().count()
+
     def replace(self, rows: DataFrame) -> None:
         staging = CatalogTable(self.spark, self.database, f"staging_{uuid.uuid4().hex}").name
         rows.write.saveAsTable(staging, format="parquet")

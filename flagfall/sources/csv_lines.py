@@ -16,6 +16,9 @@ _SPOOL_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
 
 _SPLIT = ["part", "split_start"]
 
+# ``monotonically_increasing_id`` starts each task at a multiple of this.
+_POSITIONS_PER_TASK = 2**33
+
 
 def read_csv_lines(
     file: Location, profile: Profile, scratch: Scratch, file_id: int = 0
@@ -29,8 +32,8 @@ def read_csv_lines(
     No line is shuffled or sorted. Lines are numbered inside each input split and stored once, so
     the numbers hold when tasks are repeated; one offset per split then makes them dense.
     """
-    spooled = scratch.store(_scan(file), **_SPOOL_OPTIONS)
-    header, offsets = _header_and_offsets(spooled)
+    spooled, splits, known_lines = _spool(_scan(file), scratch)
+    header, offsets = _header_and_offsets(spooled, splits, known_lines)
 
     offset_schema = "part string, split_start bigint, first bigint, shift bigint"
     lines = (
@@ -55,19 +58,38 @@ def _scan(file: Location) -> DataFrame:
     )
 
 
-def _header_and_offsets(spooled: DataFrame) -> tuple[str | None, list[tuple]]:
-    """The header, and per split its first record's position and the shift to its index.
+def _spool(scan: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[tuple], dict[int, str]]:
+    """The stored lines, each split's first position and line count, and each task's first line.
 
     This collects one row per input split: as many as Spark itself holds to plan the scan.
     """
-    splits = sorted(spooled.groupBy(*_SPLIT).agg(F.min("position"), F.count("*")).collect())
+    opens_task = F.col("position") % _POSITIONS_PER_TASK == 0
+    spooled, noted = scratch.store_observed(
+        scan,
+        _SPOOL_OPTIONS,
+        lines=F.count("*"),
+        last_split=F.max("split_start"),
+        openings=F.collect_list(F.when(opens_task, F.struct("part", "position", "line"))),
+    )
+    openings = noted["openings"]
+    if noted["last_split"] == 0 and len(scan.inputFiles()) == 1:
+        # A file that is one split, as a gzip file is, has been counted already.
+        splits = [(openings[0].part, 0, openings[0].position, noted["lines"])]
+    else:
+        splits = sorted(spooled.groupBy(*_SPLIT).agg(F.min("position"), F.count("*")).collect())
+    return spooled, splits, {opening.position: opening.line for opening in openings}
+
+
+def _header_and_offsets(
+    spooled: DataFrame, splits: list[tuple], known_lines: dict[int, str]
+) -> tuple[str | None, list[tuple]]:
+    """The header, and per split its first record's position and the shift to its index."""
     part_starts = {part: start for part, _, start, _ in reversed(splits)}
-    opening = spooled.where(F.col("position").isin(set(part_starts.values())))
-    first_lines = {
-        part: line
-        for part, position, line in opening.select("part", "position", "line").collect()
-        if position == part_starts[part]
-    }
+    # Only a part that followed another within one task still has to be looked up.
+    if unknown := set(part_starts.values()) - known_lines.keys():
+        opening = spooled.where(F.col("position").isin(unknown))
+        known_lines = known_lines | dict(opening.select("position", "line").collect())
+    first_lines = {part: known_lines[start] for part, start in part_starts.items()}
 
     header = first_lines[min(first_lines)] if first_lines else None
     records_before, offsets = 0, []

@@ -10,10 +10,11 @@ import pytest
 from flagfall.loading.ingest import ingest
 from flagfall.operators.columns import leading_rows
 from flagfall.schemas import GREEN, YELLOW, ZONES
+from flagfall.sources.csv_lines import read_csv_lines
 from flagfall.sources.files import read_month, read_zones
 from flagfall.sources.naming import format_of, monthly_path, profile_of
 from flagfall.workspace import Scratch, shared_folder
-from tests.support import plan_of, rows, setting, sorted_rows, write_csv
+from tests.support import count_jobs, plan_of, rows, setting, sorted_rows, write_csv
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime"
 
@@ -70,6 +71,37 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path, base):
         assert sorted_rows(trips, "index", "VendorID") == [(n, n) for n in range(5)]
 
 
+@pytest.mark.parametrize("tasks", [1, 2, 6])
+def test_parts_keep_their_order_however_tasks_share_them(spark, tmp_path, base, tasks):
+    header = "LocationID,Zone"
+    parts = [[], ["", header, "1,a"], [header, ",", ",", "", "NA,b"], [""], ["1,a"], [header]]
+    for number, lines in enumerate(parts):
+        write_csv(tmp_path / "zones.csv" / f"part-{number}", *lines)
+    with setting(spark, "spark.sql.files.maxPartitionNum", tasks), Scratch(spark) as scratch:
+        zones = sorted_rows(read_zones(base / "zones.csv", scratch))
+    assert zones == [(0, 1, "a"), (1, None, None), (2, None, None), (3, None, "b"), (4, 1, "a")]
+
+
+def test_a_gzip_file_is_stored_and_numbered_in_one_job(spark, tmp_path, base):
+    write_csv(tmp_path / "trips.csv.gz", "", HEADER, "1", "", "1")
+    with Scratch(spark) as scratch:
+        jobs = count_jobs(spark, lambda: read_csv_lines(base / "trips.csv.gz", YELLOW, scratch))
+    assert jobs == 1
+
+
+def test_the_records_below_a_refused_header_are_not_checked(spark, tmp_path, base, table):
+    write_csv(tmp_path / "trips.csv", HEADER, "1")
+    assert count_jobs(spark, lambda: ingest(base, "trips.csv", table, GREEN)) == 1
+    assert not table.exists()
+
+
+@pytest.mark.parametrize("lines", [[], ["", ""]])
+def test_a_file_without_a_header_is_refused(tmp_path, base, table, lines):
+    write_csv(tmp_path / "zones.csv", *lines)
+    assert ingest(base, "zones.csv", table, ZONES).reason == "it has no line at all"
+    assert "lacks a time column" in ingest(base, "zones.csv", table, YELLOW).reason
+
+
 def test_windows_line_ends_and_a_byte_order_mark_are_not_data(tmp_path, base, table):
     (tmp_path / "zones.csv").write_bytes("\ufeffLocationID,Zone\r\n1,Quay\r\n".encode())
     ingest(base, "zones.csv", table, ZONES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.loading import backfill, deliveries, exports
 from flagfall.loading.ingest import ingest
-from flagfall.loading.requests import LoadRequest, read_requests, run_requests
+from flagfall.loading.requests import LoadRequest, load, read_requests, run_requests
 from flagfall.loading.star import load_and_answer
 from flagfall.quality.deliveries import validate_files
 from flagfall.schemas import YELLOW
@@ -16,7 +16,7 @@ from flagfall.sources.csv_archive import CsvArchive, CsvFile, Layout
 from flagfall.sources.dataset import TABLE_SCHEMAS
 from flagfall.sources.local import local_frame
 from flagfall.sources.naming import ZONE_LOOKUP_PATH, monthly_path
-from tests.support import data_files, make_trips, rows, sorted_rows, write_csv
+from tests.support import count_jobs, data_files, make_trips, rows, sorted_rows, write_csv
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime"
 
@@ -52,6 +52,18 @@ def test_requests_run_in_order_and_failures_stop_nothing(spark, tmp_path, base,
     assert rows(store.table(default).read(), "VendorID") == [(3,)]
 
 
+@pytest.mark.parametrize("records", [[], ["1", "1", ",,", "NA"]])
+def test_logging_a_targets_size_takes_no_job(spark, tmp_path, base, store, records):
+    request, logs = LoadRequest(), []
+    write_csv(tmp_path / request.path, HEADER, *records)
+
+    def run():
+        logs.append(run_requests({1: request}, base, [request.path], store))
+
+    assert count_jobs(spark, run) == count_jobs(spark, lambda: load(request, base, store))
+    assert rows(logs[0], "status", "row_count") == [("loaded", len(records))]
+
+
 def test_backfill_unites_drifting_columns_and_skips_bad_months(tmp_path, base, store):
     write_csv(tmp_path / monthly_path(2020, 11), f"{HEADER},note", "1,,,007")
     write_csv(tmp_path / monthly_path(2020, 12), f"meter,note,{HEADER}", "5,text,2")
